@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as dims
-from starmart.plans import facts, reports
+from starmart.plans import analytics, busy, facts, quality, reports
 from starmart.plans.versions import latest_incident_versions
 from starmart.sources.tables import Tables
 
@@ -190,3 +190,243 @@ def impression_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secondary impressions per primary impression."""
     return reports.impression_cooccurrence(_latest(Tables(spark, tables_dir)))
 
+
+
+# --------------------------------------------------------------------------- quality checks
+
+def _fact_vital(t: Tables) -> DataFrame:
+    return facts.fact_vital(_measurements(t))
+
+
+def _vitals_with_codes(t: Tables) -> DataFrame:
+    return analytics.with_type_codes(_fact_vital(t), dims.build_dim_vital_type(t.vital_type_catalog))
+
+
+def _procedures_with_codes(t: Tables) -> DataFrame:
+    dim = dims.build_dim_procedure(t.pcr_procedures)
+    return analytics.with_procedure_codes(facts.fact_procedure(t.pcr_procedures, dim), dim)
+
+
+def qa_chronology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Milestones recorded earlier than the preceding recorded milestone."""
+    return quality.qa_chronology(_latest(Tables(spark, tables_dir)))
+
+
+def qa_missing_pain_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trauma transports with no pain score recorded."""
+    t = Tables(spark, tables_dir)
+    return quality.qa_missing_pain_score(_latest(t), t.pcr_vitals, t.disposition_curation)
+
+
+def trauma_pain_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly pain-score compliance of trauma transports per unit."""
+    t = Tables(spark, tables_dir)
+    return quality.trauma_pain_compliance(_latest(t), t.pcr_vitals, t.disposition_curation)
+
+
+def qa_duplicate_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated measurements of one report, type and time before deduplication."""
+    return quality.qa_duplicate_vitals(_measurements(Tables(spark, tables_dir)))
+
+
+def qa_gcs_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GCS totals that differ from the sum of their components."""
+    return quality.qa_gcs_total_mismatch(_vitals_with_codes(Tables(spark, tables_dir)))
+
+
+def qa_unparsed_gcs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GCS texts that parse to no digit or keyword."""
+    return quality.qa_unparsed_gcs(Tables(spark, tables_dir).pcr_vitals)
+
+
+def qa_unrecognized_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yes/no values matching no recognised token."""
+    t = Tables(spark, tables_dir)
+    return quality.qa_unrecognized_flags(t.pcr_vitals, t.pcr_procedures)
+
+
+def qa_disposition_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transport disposition and destination that disagree."""
+    t = Tables(spark, tables_dir)
+    disp = dims.build_dim_disposition(t.pcr_incidents, t.disposition_curation)
+    return quality.qa_disposition_conflicts(_latest(t), disp)
+
+
+def qa_contact_contradictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'No patient contact' reports with a contact time or vital signs."""
+    t = Tables(spark, tables_dir)
+    return quality.qa_contact_contradictions(_latest(t), t.disposition_curation, _fact_vital(t))
+
+
+def qa_uncurated_dispositions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Automatically added disposition labels awaiting curation."""
+    t = Tables(spark, tables_dir)
+    disp = dims.build_dim_disposition(t.pcr_incidents, t.disposition_curation)
+    return quality.qa_uncurated_dispositions(disp, t.disposition_curation, _latest(t))
+
+
+def qa_orphan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vital-sign and procedure rows whose report has no staged incident."""
+    t = Tables(spark, tables_dir)
+    return quality.qa_orphan_records(t.pcr_vitals, t.pcr_procedures, t.pcr_incidents)
+
+
+def qa_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL and blank profile of every staging column."""
+    t = Tables(spark, tables_dir)
+    out = None
+    for name in ("pcr_incidents", "pcr_vitals", "pcr_procedures"):
+        part = quality.missing_value_profile(getattr(t, name), name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def qa_extreme_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response intervals outside the default bounds."""
+    return quality.qa_extreme_durations(_latest(Tables(spark, tables_dir)))
+
+
+def qa_events_outside_encounter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vital signs and procedures timed outside the call."""
+    t = Tables(spark, tables_dir)
+    return quality.qa_events_outside_encounter(_latest(t), t.pcr_vitals, t.pcr_procedures)
+
+
+def qa_null_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports with an unstamped version."""
+    return quality.qa_null_versions(Tables(spark, tables_dir).pcr_incidents)
+
+
+def export_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revision history per report, flagging versions that arrived late."""
+    return quality.export_revision_audit(Tables(spark, tables_dir).pcr_incidents)
+
+
+def code_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw codes that differ from their normalized form."""
+    return quality.code_variant_report(Tables(spark, tables_dir).pcr_incidents)
+
+
+def qa_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags per quality rule and month."""
+    t = Tables(spark, tables_dir)
+    latest = _latest(t)
+    disp = dims.build_dim_disposition(t.pcr_incidents, t.disposition_curation)
+    durations = quality.qa_extreme_durations(latest)
+    flags = {
+        "chronology": quality.qa_chronology(latest),
+        "missing_pain_score": quality.qa_missing_pain_score(latest, t.pcr_vitals,
+                                                            t.disposition_curation),
+        "conflicts": quality.qa_disposition_conflicts(latest, disp),
+        "contradictions": quality.qa_contact_contradictions(latest, t.disposition_curation,
+                                                            _fact_vital(t)),
+        "durations": durations.select("pcr_number",
+                                      F.concat(F.lit("duration_"), F.col("interval")).alias("rule")),
+    }
+    return quality.qa_flag_summary(latest, flags)
+
+
+def export_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows per staging table and export file."""
+    t = Tables(spark, tables_dir)
+    out = None
+    for name in ("pcr_incidents", "pcr_vitals", "pcr_procedures"):
+        part = quality.export_duplicate_audit(getattr(t, name), name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def missing_export_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days without an export, per staging table."""
+    t = Tables(spark, tables_dir)
+    out = None
+    for name in ("pcr_incidents", "pcr_vitals", "pcr_procedures"):
+        part = quality.missing_export_days(getattr(t, name), name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# --------------------------------------------------------------------------- vitals and procedures
+
+def first_vitals_per_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First measurement of each vital type per report."""
+    return analytics.first_vitals_per_report(_vitals_with_codes(Tables(spark, tables_dir)))
+
+
+def vitals_at_handoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last measurement of each type at or before transfer of care."""
+    t = Tables(spark, tables_dir)
+    return analytics.vitals_at_handoff(_vitals_with_codes(t), _latest(t))
+
+
+def vital_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change between consecutive numeric measurements."""
+    return analytics.vital_trends(_vitals_with_codes(Tables(spark, tables_dir)))
+
+
+def vital_type_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statistics of each numeric vital type."""
+    return analytics.vital_type_monthly_summary(_vitals_with_codes(Tables(spark, tables_dir)))
+
+
+def pain_score_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First versus last pain score per report."""
+    return analytics.pain_score_change(_vitals_with_codes(Tables(spark, tables_dir)))
+
+
+def approx_vital_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of each numeric vital type."""
+    return analytics.approx_vital_quantiles(_vitals_with_codes(Tables(spark, tables_dir)))
+
+
+def procedure_success_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Success rate of each procedure by performer role."""
+    return analytics.procedure_success_rates(_procedures_with_codes(Tables(spark, tables_dir)))
+
+
+def procedure_complications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complications per procedure."""
+    return analytics.procedure_complications(_procedures_with_codes(Tables(spark, tables_dir)))
+
+
+def procedures_per_impression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Procedures per primary impression."""
+    t = Tables(spark, tables_dir)
+    return analytics.procedures_per_impression(_procedures_with_codes(t), _latest(t))
+
+
+def crew_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, transports and procedures per crew member and month."""
+    t = Tables(spark, tables_dir)
+    latest = _latest(t)
+    dim = dims.build_dim_procedure(t.pcr_procedures)
+    return analytics.crew_workload(dims.provider_links(latest), latest,
+                                   facts.fact_procedure(t.pcr_procedures, dim))
+
+
+def unit_busy_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy seconds per unit and day, overlapping calls counted once."""
+    return busy.unit_busy_time(_latest(Tables(spark, tables_dir)))
+
+
+def peak_concurrent_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak number of simultaneously busy units per clock hour."""
+    return busy.peak_concurrent_units(_latest(Tables(spark, tables_dir)))
+
+
+# --------------------------------------------------------------------------- sketches
+
+def approx_response_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate response-time percentiles per unit and month."""
+    return analytics.approx_response_percentiles(
+        reports.with_intervals(_latest(Tables(spark, tables_dir))))
+
+
+def approx_distinct_reports_by_postal_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct reports per postal code and month."""
+    return analytics.approx_distinct_reports_by_postal_code(Tables(spark, tables_dir).pcr_incidents)
+
+
+def approx_top_dispatch_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispatch reasons with a large share of each month's calls."""
+    return analytics.top_dispatch_reasons(_latest(Tables(spark, tables_dir)))

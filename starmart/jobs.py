@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as dims
-from starmart.plans import analytics, busy, facts, quality, reports
+from starmart.operators import snapshots
+from starmart.plans import analytics, busy, facts, mart, quality, reports
 from starmart.plans.versions import latest_incident_versions
+from starmart.session import storage_root
+from starmart.sources import exports
 from starmart.sources.tables import Tables
 
 
@@ -430,3 +433,94 @@ def approx_distinct_reports_by_postal_code(spark: SparkSession, tables_dir: str)
 def approx_top_dispatch_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dispatch reasons with a large share of each month's calls."""
     return analytics.top_dispatch_reasons(_latest(Tables(spark, tables_dir)))
+
+
+# --------------------------------------------------------------------------- raw exports
+
+def land_raw_exports(spark: SparkSession, tables_dir: str, load_id: int = 1) -> DataFrame:
+    """Every raw export data record as untyped fields with file, line and load lineage."""
+    return exports.land_raw(Tables(spark, tables_dir).export_lines, load_id)
+
+
+def ingest_incident_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw incident records typed into the staged incident layout."""
+    return exports.ingest_exports(Tables(spark, tables_dir).export_lines, "incident_list")
+
+
+def ingest_vital_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw vital-sign records typed into the staged vitals layout."""
+    return exports.ingest_exports(Tables(spark, tables_dir).export_lines, "vitals")
+
+
+def ingest_procedure_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw procedure records typed into the staged procedure layout."""
+    return exports.ingest_exports(Tables(spark, tables_dir).export_lines, "procedures")
+
+
+def quarantine_export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records that typing rejects, with the first rule broken."""
+    return exports.quarantine_rejects(Tables(spark, tables_dir).export_lines)
+
+
+def check_export_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header drift of every export file against its staged layout."""
+    return exports.check_export_headers(Tables(spark, tables_dir).export_lines)
+
+
+# --------------------------------------------------------------------------- mart load
+
+def _mart_inputs(t: Tables) -> dict:
+    return dict(incidents=t.pcr_incidents, vitals=t.pcr_vitals, procedures=t.pcr_procedures,
+                curation=t.disposition_curation, catalog=t.vital_type_catalog)
+
+
+def promote_mart(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Load staging into a new validated mart version and publish it; rows per mart table.
+
+    ``mart_root`` defaults to ``<spark.checkpoint.dir>/mart``.
+    """
+    root = mart_root or f"{storage_root(spark)}/mart"
+    return mart.promote(spark, root, **_mart_inputs(Tables(spark, tables_dir)))
+
+
+def validate_mart_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constraint report of a freshly built mart: rows checked and violations per constraint."""
+    i = _mart_inputs(Tables(spark, tables_dir))
+    d = mart.materialize(mart.build_dimensions(i["incidents"], i["catalog"], i["curation"],
+                                               i["procedures"]))
+    f = mart.materialize(mart.build_facts(d, i["incidents"], i["vitals"], i["procedures"]))
+    return mart.validate({**d, **f})
+
+
+def publish_mart_snapshot(spark: SparkSession, tables_dir: str,
+                          mart_root: str | None = None) -> DataFrame:
+    """Publish a rebuilt mart as a new snapshot; lists each table's current and previous snapshot."""
+    root = mart_root or f"{storage_root(spark)}/mart"
+    before = snapshots.published_tables(spark, root)
+    counts = mart.promote(spark, root, **_mart_inputs(Tables(spark, tables_dir)))
+    after = snapshots.published_tables(spark, root)
+    rows = [(name, after[name], before.get(name)) for name in sorted(after)]
+    paths = spark.createDataFrame(rows, "table_name string, snapshot string, previous_snapshot string")
+    return paths.join(counts, "table_name")
+
+
+# --------------------------------------------------------------------------- lists and privacy
+
+def explode_delimited_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positioned items of the delimited list columns of all three staging tables."""
+    t = Tables(spark, tables_dir)
+    return quality.explode_delimited_lists(t.pcr_incidents, t.pcr_procedures, t.pcr_vitals)
+
+
+HASH_SECRET_CONF = "spark.starmart.hashSecret"
+
+
+def hash_identifiers(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Staged incidents with identifying columns replaced by keyed hashes.
+
+    The secret comes from the argument or the session setting
+    ``spark.starmart.hashSecret``; set it in production. Without either, a
+    fixed development secret is used, which gives stable but not private hashes.
+    """
+    secret = secret or spark.conf.get(HASH_SECRET_CONF, None) or "starmart-development-secret"
+    return quality.hash_identifiers(Tables(spark, tables_dir).pcr_incidents, secret)

@@ -1,8 +1,9 @@
 """Declared constraints as validation jobs.
 
-Each check returns the violating rows; ``summarize`` turns a set of checks
-into one row per constraint with rows examined and rows failing. A load
-refuses to publish while any count is non-zero.
+Each check marks every row of the checked table with ``_violates``; the
+violating rows are those marked true. ``summarize`` counts rows examined and
+rows failing per constraint, one aggregation per constraint with no extra
+jobs, and a load refuses to publish while any count is non-zero.
 """
 
 from __future__ import annotations
@@ -13,54 +14,81 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNull())
+FLAG = "_violates"
 
 
-def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values held by more than one row, with their row count (NULL keys excluded)."""
-    cond = None
+def _not_null_all(keys: Sequence[str]) -> Column:
+    cond = F.lit(True)
     for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return df.where(cond).groupBy(*keys).count().where(F.col("count") > 1)
+        cond = cond & F.col(k).isNotNull()
+    return cond
 
 
-def check_domain(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
-    """Rows whose value lies outside ``allowed``; NULL passes."""
-    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(*allowed))
+def flag_not_null(df: DataFrame, col: str) -> DataFrame:
+    return df.withColumn(FLAG, F.col(col).isNull())
 
 
-def check_predicate(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows where ``predicate`` is false (NULL passes)."""
-    return df.where(~predicate)
+def flag_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Marks rows whose non-NULL key value is held by more than one row."""
+    dup = (df.where(_not_null_all(keys)).groupBy(*keys).count().where(F.col("count") > 1)
+           .select(*keys, F.lit(True).alias("__dup")))
+    return (df.join(dup, list(keys), "left")
+            .withColumn(FLAG, F.coalesce(F.col("__dup"), F.lit(False))).drop("__dup"))
 
 
-def check_foreign_key(fact: DataFrame, col: str, dim: DataFrame, key: str) -> DataFrame:
-    """Fact rows whose non-NULL ``col`` matches no ``dim.key``."""
-    return (fact.where(F.col(col).isNotNull())
-            .join(dim.select(F.col(key).alias(col)).distinct(), col, "left_anti"))
+def flag_domain(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
+    """Marks values outside ``allowed``; NULL passes."""
+    c = F.col(col)
+    return df.withColumn(FLAG, c.isNotNull() & ~c.isin(*allowed))
+
+
+def flag_predicate(df: DataFrame, predicate: Column) -> DataFrame:
+    """Marks rows where ``predicate`` is false (NULL passes)."""
+    return df.withColumn(FLAG, F.coalesce(~predicate, F.lit(False)))
+
+
+def flag_foreign_key(fact: DataFrame, col: str, dim: DataFrame, key: str) -> DataFrame:
+    """Marks fact rows whose non-NULL ``col`` matches no ``dim.key``."""
+    keys = dim.select(F.col(key).alias(col)).distinct().withColumn("__found", F.lit(True))
+    return (fact.join(keys, col, "left")
+            .withColumn(FLAG, F.col(col).isNotNull() & F.col("__found").isNull()).drop("__found"))
 
 
 @dataclass
 class Constraint:
-    """A named check: ``name`` is 'kind:table.column'; ``violations`` and ``checked`` are DataFrames."""
+    """A named check: ``name`` is 'kind:table.column'; ``flagged`` marks violating rows."""
 
     name: str
-    checked: DataFrame
-    violations: DataFrame
+    flagged: DataFrame
+
+    @property
+    def violations(self) -> DataFrame:
+        return self.flagged.where(F.col(FLAG)).drop(FLAG)
 
 
 def summarize(constraints: Sequence[Constraint]) -> DataFrame:
     """One row per constraint: constraint_name, n_checked, n_violations."""
-    parts = []
+    out = None
     for c in constraints:
-        n_checked = c.checked.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(c.name).alias("constraint_name"), F.col("n").alias("n_checked"))
-        n_bad = c.violations.select(F.count(F.lit(1))).scalar()
-        parts.append(n_checked.withColumn("n_violations", n_bad))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        part = c.flagged.agg(F.count(F.lit(1)).alias("n_checked"),
+                             F.count_if(F.col(FLAG)).alias("n_violations")).select(
+            F.lit(c.name).alias("constraint_name"), "n_checked", "n_violations")
+        out = part if out is None else out.unionByName(part)
     return out
+
+
+# Row-returning forms, for callers that want the violating rows directly.
+def check_not_null(df: DataFrame, col: str) -> DataFrame:
+    return Constraint("", flag_not_null(df, col)).violations
+
+
+def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return Constraint("", flag_unique(df, keys)).violations
+
+
+def check_domain(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
+    return Constraint("", flag_domain(df, col, allowed)).violations
+
+
+def check_foreign_key(fact: DataFrame, col: str, dim: DataFrame, key: str) -> DataFrame:
+    return Constraint("", flag_foreign_key(fact, col, dim, key)).violations

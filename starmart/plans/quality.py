@@ -348,3 +348,38 @@ def missing_export_days(table: DataFrame, table_name: str) -> DataFrame:
     every = span.select(F.explode(inner).alias("d"))
     return (every.join(days, "d", "left_anti")
             .select(F.lit(table_name).alias("table_name"), F.col("d").alias("missing_date")))
+
+
+# --------------------------------------------------------------------------- lists and identifiers
+
+def explode_delimited_lists(incidents: DataFrame, procedures: DataFrame, vitals: DataFrame) -> DataFrame:
+    """Positioned items of the secondary impression, complication and GCS qualifier lists."""
+    from starmart.operators.reshape import explode_list
+
+    parts = [
+        (incidents, "secondary_impression_code_list", "last_modified", "secondary_impression"),
+        (procedures, "complication_list", "procedure_time", "complication"),
+        (vitals, "gcs_qualifier_list", "vital_taken_time", "gcs_qualifier"),
+    ]
+    out = None
+    for df, col, time_col, name in parts:
+        rows = explode_list(df.where(F.col(col).isNotNull()), col,
+                            [F.lit(name).alias("list_name"), "pcr_number",
+                             F.col(time_col).alias("event_time")])
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+# Identifying incident columns replaced by keyed hashes before data leaves the secure zone.
+IDENTIFYING_COLUMNS = ("incident_number", "crew_member_id_list", "scene_postal_code")
+
+
+def hash_identifiers(df: DataFrame, secret: str, cols=IDENTIFYING_COLUMNS) -> DataFrame:
+    """Replace identifying columns with the hex SHA-256 of secret + value (NULL stays NULL).
+
+    Equal values hash equally, so joins and counts on the hashed columns
+    still work; the originals and the secret appear nowhere in the output.
+    """
+    out = [F.sha2(F.concat(F.lit(secret), F.col(c)), 256).alias(c) if c in cols else F.col(c)
+           for c in df.columns]
+    return df.select(*out)

@@ -21,7 +21,8 @@ from starmart.operators.reshape import unpivot_structs
 from starmart.plans.dimensions import UNKNOWN_CODE
 from starmart.plans.versions import version_tiebreak
 from starmart.sources.schemas import (FACT_INCIDENT_COLUMNS, FACT_PROCEDURE_COLUMNS,
-                                      FACT_VITAL_COLUMNS, INCIDENT_STAGE_COLUMNS)
+                                      FACT_VITAL_COLUMNS, INCIDENT_STAGE_COLUMNS,
+                                      PROCEDURES_STAGE_COLUMNS)
 
 # --------------------------------------------------------------------------- incidents
 
@@ -257,7 +258,8 @@ def fact_procedure(procedures: DataFrame, dim_procedure: DataFrame) -> DataFrame
     keyed = base.join(dim_procedure.select(F.col("procedure_code").alias("__code"),
                                            "procedure_key"), "__code", "inner")
     chosen = top_one_per_key(keyed, PROCEDURE_KEY,
-                             [F.col("last_modified").desc(), *version_tiebreak()])
+                             [F.col("last_modified").desc(),
+                              *version_tiebreak(PROCEDURES_STAGE_COLUMNS)])
     return (chosen.withColumn("successful", boolean_token("successful"))
             .withColumn("prior_to_ems", boolean_token("prior_to_ems"))
             .select(*FACT_PROCEDURE_COLUMNS))

@@ -4,19 +4,27 @@ A report is exported again each time it is revised. Its latest version is
 the row with the greatest ``last_modified``; a row without a version stamp
 ranks above every stamped one (as a descending SQL sort with NULLs first
 does). Versions that tie are settled by the later export, then the greater
-export file name.
+export file name, then a digest of the row's content, so the choice never
+depends on how rows are partitioned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import latest_per_key
+from starmart.sources.schemas import INCIDENT_STAGE_COLUMNS
 
-def version_tiebreak() -> list:
-    """Order of tied versions: the later export wins, then the greater file name."""
-    return [F.col("exported_at").desc(), F.col("export_file").desc()]
+
+def row_digest(columns=INCIDENT_STAGE_COLUMNS) -> Column:
+    """MD5 of a row's values joined by '|' (NULLs skipped): a content tie-break."""
+    return F.md5(F.concat_ws("|", *[F.col(c).cast("string") for c in columns]))
+
+
+def version_tiebreak(columns=INCIDENT_STAGE_COLUMNS) -> list:
+    """Order of tied versions: the later export wins, then the greater file name, then content."""
+    return [F.col("exported_at").desc(), F.col("export_file").desc(), row_digest(columns).desc()]
 
 
 def latest_incident_versions(incidents: DataFrame, null_version: str = "newest") -> DataFrame:

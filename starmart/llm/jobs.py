@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.llm import packing, separators, token_codec
+from starmart.llm.contamination import benchmark_hits
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.shipping import send_package
 
@@ -16,3 +18,23 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and the one document of each group to keep."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and in which items."""
+    return benchmark_hits(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")).drop("hits", "items")
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document in training sequences of 2,048 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def encode_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all documents in compressed token files, and list what reading them back gives."""
+    return token_codec.round_trip(_table(spark, tables_dir, "documents"))
+
+
+def count_file_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, counted between separators in flat token files."""
+    return separators.count_tokens(_table(spark, tables_dir, "documents"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm import packing, separators, token_codec
 from starmart.llm.contamination import benchmark_hits
+from starmart.llm.divergence import quality
 from starmart.llm.near_duplicates import near_duplicates
+from starmart.llm.pseudonyms import pseudonymize
 from starmart.llm.shipping import send_package
 
 
@@ -38,3 +42,21 @@ def encode_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_file_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, counted between separators in flat token files."""
     return separators.count_tokens(_table(spark, tables_dir, "documents"))
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality(_table(spark, tables_dir, "documents")).select("doc_id", "quality.*")
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret in ``spark.starmart.pseudonymKey``; without one, a new one for this run.
+
+    Pseudonyms of different runs match only if they share the secret.
+    """
+    return spark.conf.get("spark.starmart.pseudonymKey", None) or secrets.token_hex(32)
+
+
+def pseudonymize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, with the personal data in their texts replaced by pseudonyms."""
+    return pseudonymize(_table(spark, tables_dir, "documents"), pseudonym_key(spark))

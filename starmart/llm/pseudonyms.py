@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.expressions import let, quoted
+
 ROUNDS = 10
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -39,11 +41,7 @@ CREDENTIAL = r"(?=[0-9A-Fa-f]*[A-Fa-f])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
 PERSONAL = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![0-9A-Za-z.+-])(?:{ADDRESS}|{DATE}|{NATIONAL_ID}|{PHONE}|{CARD}"
             rf"|{CREDENTIAL})")
 
-FIRST_DAY, DAYS = "1900-01-01", (319, 229)  # 319 * 229 = 73,051 - 2: see _date
-
-
-def _quoted(pattern: str) -> str:
-    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # to 2099-12-31 there are 73,049 = 17 * 4,297 days
 
 
 def _digest(kind: str, value: str) -> str:
@@ -57,26 +55,22 @@ def _permuted(kind: str, left: str, right: str, left_size: str, right_size: str)
             f"(s, i) -> named_struct('x', s.y, 'y', (s.x + {drawn}) % s.m, 'm', s.n, 'n', s.m))")
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that evaluates ``value`` once and uses it by name."""
-    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
-
-
 def _digits(kind: str, digits: str) -> str:
     """SQL that permutes a string of 2 to 19 digits among those of its length."""
     half, rest = f"cast(length({digits}) DIV 2 AS int)", f"(length({digits}) - cast(length({digits}) DIV 2 AS int))"
     power = "cast(rpad('1', {} + 1, '0') AS bigint)"
     network = _permuted(kind, f"cast(left({digits}, {half}) AS bigint)", f"cast(right({digits}, {rest}) AS bigint)",
                         power.format(half), power.format(rest))
-    return _let("p", network, f"concat(lpad(cast(p.x AS string), {half}, '0'), lpad(cast(p.y AS string), {rest}, '0'))")
+    return let("p", network, f"concat(lpad(cast(p.x AS string), {half}, '0'), lpad(cast(p.y AS string), {rest}, '0'))")
 
 
 def _refilled(shape: str, digits: str) -> str:
     """SQL that puts new digits into the places of the old ones, keeping all other characters."""
-    return (f"aggregate(sequence(1, length({shape})), named_struct('t', '', 'k', 1), (s, i) -> "
-            f"IF(substr({shape}, i, 1) BETWEEN '0' AND '9', "
-            f"named_struct('t', concat(s.t, substr({digits}, s.k, 1)), 'k', s.k + 1), "
-            f"named_struct('t', concat(s.t, substr({shape}, i, 1)), 'k', s.k)), s -> s.t)")
+    return let("f", digits, (
+        f"aggregate(sequence(1, length({shape})), named_struct('t', '', 'k', 1), (s, i) -> "
+        f"IF(substr({shape}, i, 1) BETWEEN '0' AND '9', "
+        f"named_struct('t', concat(s.t, substr(f, s.k, 1)), 'k', s.k + 1), "
+        f"named_struct('t', concat(s.t, substr({shape}, i, 1)), 'k', s.k)), s -> s.t)"))
 
 
 def _luhn(digits: str) -> str:
@@ -89,42 +83,67 @@ def _luhn(digits: str) -> str:
 def _card(m: str) -> str:
     body = "left(d, length(d) - 1)"
     last = f"cast((cast(right(d, 1) AS int) - {_luhn(body)} + 10 + {_luhn('e')}) % 10 AS string)"
-    return _let("d", f"regexp_replace({m}, '[^0-9]', '')",
-                _let("e", _digits("card", body), _refilled(m, f"concat(e, {last})")))
+    return let("d", f"regexp_replace({m}, '[^0-9]', '')",
+                let("e", _digits("card", body), _refilled(m, f"concat(e, {last})")))
 
 
 def _phone(m: str) -> str:
     """Permute the last ten digits; a country code stays."""
-    return _let("d", f"regexp_replace({m}, '[^0-9]', '')",
-                _let("e", f"concat(left(d, length(d) - 10), {_digits('phone', 'right(d, 10)')})", _refilled(m, "e")))
+    return let("d", f"regexp_replace({m}, '[^0-9]', '')",
+                let("e", f"concat(left(d, length(d) - 10), {_digits('phone', 'right(d, 10)')})", _refilled(m, "e")))
+
+
+def _national_id(m: str) -> str:
+    return let("d", f"replace({m}, '-', '')", _refilled(m, _digits("national id", "d")))
 
 
 def _address(m: str) -> str:
     part = "cast(split({}, '[.]')[{}] AS bigint)"
     network = _permuted("address", f"{part.format(m, 0)} * 256 + {part.format(m, 1)}",
                         f"{part.format(m, 2)} * 256 + {part.format(m, 3)}", "65536L", "65536L")
-    return _let("p", network, "concat_ws('.', p.x DIV 256, p.x % 256, p.y DIV 256, p.y % 256)")
+    return let("p", network, "concat_ws('.', p.x DIV 256, p.x % 256, p.y DIV 256, p.y % 256)")
 
 
 def _date(m: str) -> str:
     """Permute a day's number since 1900 and write it as before; text that is no day stays.
 
-    A slash date reads as day first, or else as month first.
+    A slash date reads as day first, or else as month first; each reading is a format of its own.
     """
     days = f"datediff(day, date '{FIRST_DAY}', {{}})"
     left, right = DAYS
     walk = _permuted("date", f"cast({days.format('v.day')} DIV {right} AS bigint)",
                      f"cast({days.format('v.day')} % {right} AS bigint)", f"{left}L", f"{right}L")
-    moved = _let("p", walk, f"date_format(date_add(date '{FIRST_DAY}', cast(p.x * {right} + p.y AS int)), v.form)")
+    moved = let("p", walk, f"date_format(date_add(date '{FIRST_DAY}', cast(p.x * {right} + p.y AS int)), v.form)")
     choices = ", ".join(f"named_struct('day', cast(try_to_timestamp({m}, '{f}') AS date), 'form', '{f}')"
                         for f in ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy"))
-    return _let("v", f"element_at(filter(array({choices}), x -> x.day IS NOT NULL), 1)", f"coalesce({moved}, {m})")
+    return let("v", f"try_element_at(filter(array({choices}), x -> x.day IS NOT NULL), 1)", f"coalesce({moved}, {m})")
 
 
 def _pseudonym(m: str) -> str:
-    is_ = lambda pattern: f"{m} rlike {_quoted('^(?:' + pattern + ')$')}"  # noqa
+    def is_(pattern: str) -> str:
+        return f"{m} rlike {quoted('^(?:' + pattern + ')$')}"
+
     return (f"CASE WHEN contains({m}, '@') THEN concat('p', left({_digest('email', f'lower({m})')}, 12), '@mail.invalid') "
             f"WHEN {is_(ADDRESS)} THEN {_address(m)} WHEN {is_(DATE)} THEN {_date(m)} "
-            f"WHEN {is_(NATIONAL_ID)} THEN {_refilled(m, _digits('national id', f'replace({m}, ' + repr('-') + ')'))} "
+            f"WHEN {is_(NATIONAL_ID)} THEN {_national_id(m)} "
             f"WHEN {is_(PHONE)} THEN {_phone(m)} WHEN {is_(CARD)} THEN {_card(m)} "
             f"ELSE left({_digest('credential', m)}, length({m})) END")
+
+
+def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
+    """Replace the personal data in a text column; all other columns and rows stay as they are.
+
+    ``key`` is the secret of the mapping. It reaches the tasks as the value of a subquery, so no
+    plan shows it. A null or empty text stays, and so does a text without personal data.
+    """
+    hidden = "key"
+    while hidden in docs.columns:
+        hidden += "_"
+    secret = docs.sparkSession.createDataFrame([(key,)], f"{hidden} string").scalar()
+    rebuilt = let("m", f"regexp_extract_all(`{column}`, {quoted(PERSONAL)}, 0)", (
+        f"array_join(zip_with(split(`{column}`, {quoted(PERSONAL)}), "
+        f"transform(m, v0 -> {_pseudonym('v0')}), (gap, new) -> concat(gap, coalesce(new, ''))), '')"))
+    rebuilt = rebuilt.replace("concat_ws('|', key,", f"concat_ws('|', `{hidden}`,")
+    found = f"`{column}` rlike '[0-9@]' AND `{column}` rlike {quoted(PERSONAL)}"
+    return (docs.withColumn(hidden, secret)
+            .withColumn(column, F.expr(f"CASE WHEN {found} THEN {rebuilt} ELSE `{column}` END")).drop(hidden))

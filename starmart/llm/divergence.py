@@ -60,12 +60,13 @@ def _word_mix(words: str) -> str:
 def _repeated_words(words: str) -> str:
     """Words inside a three-word window that occurs twice or more.
 
-    Windows are sorted by a hash that carries their position; neighbours with one hash are
-    compared word by word, and the places of equal ones are laid over each other.
+    If all windows have different hashes, there are none. Otherwise windows are sorted by a hash
+    that carries their position; neighbours with one hash are compared word by word, and the
+    places of equal ones are laid over each other.
     """
     low = (1 << _POSITION_BITS) - 1
-    keys = (f"IF(size({words}) < 3, array(), transform(sequence(0, size({words}) - 3), i -> "
-            f"(xxhash64({words}[i], {words}[i + 1], {words}[i + 2]) & {~low}L) | i))")
+    hashes = (f"IF(size({words}) < 3, cast(array() AS array<bigint>), transform(sequence(0, size({words}) - 3), "
+              f"i -> xxhash64({words}[i], {words}[i + 1], {words}[i + 2])))")
     here, there = f"cast(k & {low}L AS int)", f"cast(s[{{}}] & {low}L AS int)"
 
     def same(j: str) -> str:
@@ -73,11 +74,12 @@ def _repeated_words(words: str) -> str:
         return (f"((k ^ s[{j}]) & {~low}L) = 0 AND "
                 + " AND ".join(f"{words}[{here} + {d}] = {words}[{other} + {d}]" for d in range(3)))
 
-    places = (f"array_sort(transform(filter(transform(s, (k, j) -> IF((j > 0 AND {same('j - 1')}) OR "
-              f"(j < size(s) - 1 AND {same('j + 1')}), k, null)), k -> k IS NOT NULL), k -> {here}))")
+    places = (f"sort_array(transform(filter(s, (k, j) -> (j > 0 AND {same('j - 1')}) OR "
+              f"(j < size(s) - 1 AND {same('j + 1')})), k -> {here}))")
     covered = (f"aggregate({places}, named_struct('n', 0, 'to', 0), (a, p) -> "
                "named_struct('n', a.n + 3 - greatest(0, a.to - p), 'to', p + 3), a -> a.n)")
-    return let("s", f"array_sort(cast({keys} AS array<bigint>))", covered)
+    ordered = f"sort_array(transform(h, (x, i) -> (x & {~low}L) | i))"
+    return let("h", hashes, f"IF(size(array_distinct(h)) = size(h), 0, {let('s', ordered, covered)})")
 
 
 def _repeated_lines(text: str) -> str:
@@ -86,7 +88,7 @@ def _repeated_lines(text: str) -> str:
 
 def _shares(counts: Column) -> Column:
     total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, n: a + n)
-    return F.transform(counts, lambda n: n / F.greatest(total, F.lit(1)))
+    return F.transform(F.array(total), lambda t: F.transform(counts, lambda n: n / F.greatest(t, F.lit(1))))[0]
 
 
 def _distance(p: Column, q: Column) -> Column:
@@ -103,10 +105,9 @@ def language_references(docs: DataFrame) -> list[dict]:
     At most ``MAX_LANGUAGES`` references are made, for the most frequent values of lang.
     """
     text = "coalesce(text, '')"
-    mixes = docs.select("lang", F.slice(F.expr(_char_mix(text)), 1, 6).alias("chars"),
+    mixes = docs.where(F.length("text") >= MIN_CHARS).select("lang", F.slice(F.expr(_char_mix(text)), 1, 6).alias("chars"),
                         F.expr(let("v", _words(text), _word_mix("v"))).alias("words"))
-    shares = mixes.where(F.aggregate("chars", F.lit(0), lambda a, n: a + n) >= MIN_CHARS).select(
-        "lang", _shares(F.col("chars")).alias("chars"), "words")
+    shares = mixes.select("lang", _shares(F.col("chars")).alias("chars"), "words")
     found = shares.groupBy("lang").agg(
         F.count("*").alias("n"),
         F.array(*(F.percentile_approx(F.col("chars")[i], 0.5, 1000) for i in range(6))).alias("chars"),
@@ -135,10 +136,10 @@ def quality(docs: DataFrame, references: list[dict] | None = None) -> DataFrame:
         failed = (n < 50) | (100 * m["n_repeat_words"] > 50 * n)
         known = F.array(*(F.struct(F.array(*map(F.lit, r["chars"])).alias("chars"),
                                    F.array(*map(F.lit, r["words"])).alias("words")) for r in references))
-        char_shares, word_shares = _shares(chars), _shares(m["words"])
+        shares = F.struct(_shares(chars).alias("chars"), _shares(m["words"]).alias("words"))
 
-        def against(r: Column) -> Column:
-            char, word = _distance(char_shares, r["chars"]), _distance(word_shares, r["words"])
+        def against(r: Column, own: Column) -> Column:
+            char, word = _distance(own["chars"], r["chars"]), _distance(own["words"], r["words"])
             return F.struct((char + word).alias("both"), char.alias("char"), word.alias("word"))
 
         def verdict(best: Column) -> Column:
@@ -151,7 +152,8 @@ def quality(docs: DataFrame, references: list[dict] | None = None) -> DataFrame:
                 m["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"),
                 char.alias("char_distance"), word.alias("word_distance"), (~failed & ~far).alias("kept"))
 
-        best = F.array_min(F.transform(known, against)) if references else F.lit(None).cast(
+        best = F.transform(F.array(shares), lambda own: F.array_min(
+            F.transform(known, lambda r: against(r, own))))[0] if references else F.lit(None).cast(
             "struct<both:double,char:double,word:double>")
         return F.transform(F.array(best), verdict)[0]
 

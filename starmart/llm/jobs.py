@@ -6,9 +6,11 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import packing, separators, token_codec
+from starmart.llm import packing, separators, token_codec, web_archives
 from starmart.llm.contamination import benchmark_hits
 from starmart.llm.divergence import quality
+from starmart.llm.language_model import score_texts
+from starmart.llm.licenses import license_notices
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.pseudonyms import pseudonymize
 from starmart.llm.shipping import send_package
@@ -60,3 +62,18 @@ def pseudonym_key(spark: SparkSession) -> str:
 def pseudonymize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, with the personal data in their texts replaced by pseudonyms."""
     return pseudonymize(_table(spark, tables_dir, "documents"), pseudonym_key(spark))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_notices(_table(spark, tables_dir, "documents")).select("doc_id", "license.*")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all pages as web archives, and list the records that reading them back gives."""
+    return web_archives.round_trip(_table(spark, tables_dir, "pages"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from the documents themselves."""
+    return score_texts(_table(spark, tables_dir, "documents"))

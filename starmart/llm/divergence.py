@@ -116,16 +116,14 @@ def language_references(docs: DataFrame) -> list[dict]:
     return [{name: [x / (sum(r[name]) or 1) for x in r[name]] for name in ("chars", "words")} for r in rows]
 
 
-def quality(docs: DataFrame, references: list[dict] | None = None) -> DataFrame:
-    """Judge every document; adds one struct column ``quality`` to the rows of ``docs``.
-
-    ``docs`` needs text and lang; ``references`` default to those of ``docs`` itself. Fields:
-    n_words, word_chars, n_symbols, n_dup_lines (lines equal to an earlier one), n_repeat_words
-    (words in repeated three-word windows), base_failed (under 50 words, or more than half of them
-    repeated), char_distance and word_distance (null below the minimum length), kept. A null or
-    empty text has no words and fails.
+def quality_of(references: list[dict]) -> Column:
+    """Quality measures of the column text against language references, as a struct.
+
+    Fields: n_words, word_chars, n_symbols, n_dup_lines (lines equal to an earlier one),
+    n_repeat_words (words in repeated three-word windows), base_failed (under 50 words, or more
+    than half of them repeated), char_distance and word_distance (null below the minimum length),
+    kept. A null or empty text has no words and fails.
     """
-    references = language_references(docs) if references is None else references
     counts = let("t", "coalesce(text, '')", let("v", _words("t"), (
         "named_struct('n_words', cast(size(v) AS bigint), 'chars', " + _char_mix("t") + ", 'words', " + _word_mix("v")
         + ", 'n_dup_lines', cast(" + _repeated_lines("t") + " AS bigint), 'n_repeat_words', cast("
@@ -157,4 +155,13 @@ def quality(docs: DataFrame, references: list[dict] | None = None) -> DataFrame:
             "struct<both:double,char:double,word:double>")
         return F.transform(F.array(best), verdict)[0]
 
-    return docs.withColumn("quality", F.transform(F.array(F.expr(counts)), judged)[0])
+    return F.transform(F.array(F.expr(counts)), judged)[0]
+
+
+def quality(docs: DataFrame) -> DataFrame:
+    """Judge every document: doc_id and the fields of ``quality_of``.
+
+    ``docs`` needs doc_id, text and lang; the references come from all of its rows.
+    """
+    return (docs.select("doc_id", quality_of(language_references(docs)).alias("quality"))
+            .select("doc_id", "quality.*"))

@@ -48,7 +48,7 @@ def count_file_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
-    return quality(_table(spark, tables_dir, "documents")).select("doc_id", "quality.*")
+    return quality(_table(spark, tables_dir, "documents"))
 
 
 def pseudonym_key(spark: SparkSession) -> str:
@@ -66,7 +66,7 @@ def pseudonymize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
-    return license_notices(_table(spark, tables_dir, "documents")).select("doc_id", "license.*")
+    return license_notices(_table(spark, tables_dir, "documents"))
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,9 +81,9 @@ def _matches(templates: str, order: list[str]) -> str:
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
                     phrases: dict[str, str] | None = None) -> DataFrame:
-    """License labels of every document; adds one struct column ``license`` to the rows of ``docs``.
+    """License labels of every document.
 
-    ``docs`` needs text (null: empty). Fields: n_words; n_base (places of all phrases);
+    ``docs`` needs doc_id and text (null: empty). Returns doc_id; n_words; n_base (places of all phrases);
     first_word and last_word (their smallest and largest start in words, else null); base_labels
     (of the phrases) and labels (of phrases and templates), distinct, sorted and comma-joined;
     score (largest share of a template found in one block, 0 if none matches).
@@ -113,5 +113,5 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
         "'base_labels', array_join(sort_array(array_distinct(p.label)), ','), "
         "'labels', array_join(sort_array(array_union(p.label, m.label)), ','), "
         "'score', coalesce(array_max(m.share), 0D))")
-    return docs.withColumn("license", F.expr(let("t", "coalesce(text, '')", let("v", _words("t"), let(
-        "p", places, let("m", found, fields))))))
+    found = let("t", "coalesce(text, '')", let("v", _words("t"), let("p", places, let("m", found, fields))))
+    return docs.select("doc_id", F.expr(found).alias("license")).select("doc_id", "license.*")

@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field: a double-quoted field (a doubled quote stands for one quote), or
-# anything up to the next comma. Each match starts at the record start or a comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# anything up to the next comma. A comma put before the record starts the first field like all
+# others, so an empty first field is found too. Possessive repeats keep long fields off the stack.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -33,8 +34,7 @@ def csv_fields(line: Column) -> Column:
     quotes around a field are removed and a doubled quote inside becomes one.
     Text is otherwise kept as is (untrimmed, in its case).
     """
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
-    raw = F.when(line == F.lit(""), F.array(F.lit(""))).otherwise(raw)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
     def one(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')

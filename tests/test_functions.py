@@ -87,3 +87,27 @@ def test_numbers_with_spaces_and_rejects(spark):
     assert out == [42, None, None, None]
     out = one_col(spark, ["426.7", " 1 "], lambda c: parse_typed(c, "decimal(18,4)"))
     assert [float(x) for x in out] == [426.7, 1.0]
+
+
+def test_csv_fields_with_empty_first_field(spark):
+    assert one_col(spark, [",INC,a", ",", "", '"",x'], csv_fields) == [
+        [None, "INC", "a"], [None, None], [None], ["", "x"]]
+
+
+def test_csv_fields_with_very_long_quoted_fields(spark, tmp_path):
+    # Made-up records, stored first so that Spark evaluates the expression in its tasks.
+    texts = ["a," * 50_000, '""' * 50_000 + "b"]
+    spark.createDataFrame([(i, f'x,"{t}",y') for i, t in enumerate(texts)], "i int, line string").write.parquet(f"{tmp_path}/lines")
+    rows = spark.read.parquet(f"{tmp_path}/lines").orderBy("i").select(csv_fields(F.col("line"))).collect()
+    assert [r[0] for r in rows] == [["x", t.replace('""', '"'), "y"] for t in texts]
+
+
+def test_no_valid_export_record_is_lost(spark, sf001):
+    from starmart import jobs
+    lines = spark.read.parquet(f"{sf001}/export_lines.parquet").where("line_no > 0")
+    rejected = jobs.quarantine_export_rejects(spark, sf001)
+    accepted = sum(f(spark, sf001).count() for f in (
+        jobs.ingest_incident_exports, jobs.ingest_vital_exports, jobs.ingest_procedure_exports))
+    assert accepted + rejected.count() == lines.count()
+    # Records that split into as many fields as their header has are never rejected for their count.
+    assert rejected.where("reason = 'field_count'").join(lines, "line_id").where("line_text LIKE ',%'").count() == 0

@@ -36,7 +36,7 @@ class WindowSearch:
         self.size = size
         self.block = min(2, size)
         data = np.frombuffer(b"".join(windows), np.uint8)
-        bounds = np.concatenate([[0], np.cumsum([len(w) for w in windows])])
+        bounds = np.cumsum([0, *map(len, windows)])
         words = Words(data, bounds, NON_ALNUM).hashes.reshape(len(windows), size)
         keys = self._key(words, np.arange(self.block - 1, size))
         self.mask = np.uint64((1 << max(16, (4 * keys.size).bit_length())) - 1)

@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = space.save(_confirm(stars, sets), "star-links")
     grouped = connected_components(space, links, "stars")
 
-    more = space.save(_confirm(_pairs_across(space, members, grouped, sets), sets), "more-links")
+    more = space.save(_links_across(space, members, classes, grouped, sets), "more-links")
     grouped = connected_components(space, links.union(more), "all")
 
     named = (classes.where("copies > 1").select("set_1", "set_2", "id")
@@ -199,11 +199,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 
 
-def _pairs_across(space: Workspace, members: DataFrame, grouped: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs in one band bucket but in different groups that may still be linked.
+def _links_across(space: Workspace, members: DataFrame, classes: DataFrame, grouped: DataFrame,
+                  sets: DataFrame) -> DataFrame:
+    """Links between documents in one band bucket but in different groups.
 
     A document with many shingles found in no other candidate can't be similar to any; this
-    bound rules out most pairs of independently edited copies before they are formed.
+    bound rules out most pairs of independently edited copies. The others are compared on their
+    full sets inside the join, once and not in every bucket they share, so only links come out.
     """
     now = members.join(grouped, F.col("id") == F.col("node"), "left").select(
         *members.columns, F.coalesce("component", "id").alias("group"))
@@ -216,9 +218,12 @@ def _pairs_across(space: Workspace, members: DataFrame, grouped: DataFrame, sets
                .groupBy("id").agg(F.count("*").alias("private")))
     now = space.save(now.join(private, "id", "left").withColumn(
         "open", F.col("n") - F.coalesce("private", F.lit(0))).drop("private")
-        .where(f"100 * open >= {MIN_PERCENT} * n"), "members-open")
+        .where(f"100 * open >= {MIN_PERCENT} * n")
+        .join(classes.select("id", "bands"), "id").join(sets, "id"), "members-open")
     overlap = "least(x.open, y.open)"
     possible = f"100 * {overlap} >= {MIN_PERCENT} * (x.n + y.n - {overlap})"
     return (now.alias("x").join(now.alias("y"), F.expr(
-        f"x.band = y.band AND x.group < y.group AND {possible} AND {_may_link('x', 'y')}"))
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+        f"x.band = y.band AND x.group < y.group AND {possible} AND {_may_link('x', 'y')} "
+        "AND x.band = array_min(array_intersect(x.bands, y.bands)) "
+        f"AND {100 + MIN_PERCENT} * size(array_intersect(x.shingles, y.shingles)) >= {MIN_PERCENT} * (x.n + y.n)"))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))

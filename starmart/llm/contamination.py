@@ -47,7 +47,7 @@ class WindowSearch:
         order = np.argsort(keys[:, -1], kind="stable")
         self.suffixes, self.words = keys[order, -1], words[order]
         self.windows = [windows[i] for i in order]
-        self.item_counts = np.array([len(items[i]) for i in order])
+        self.item_counts = np.array([len(items[i]) for i in order], np.int64)
         self.item_starts = np.cumsum(self.item_counts) - self.item_counts
         self.items = np.array([x for i in order for x in items[i]], np.int64)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.plans import dimensions as dims
 from starmart.operators import snapshots
 from starmart.plans import analytics, busy, facts, mart, quality, reports
-from starmart.plans.versions import latest_incident_versions
+from starmart.plans.versions import latest_incident_versions, latest_versions_first_exported
 from starmart.session import storage_root
 from starmart.sources import exports
 from starmart.sources.tables import Tables
@@ -63,6 +63,11 @@ def build_provider_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.provider_links(_latest(Tables(spark, tables_dir)))
 
 
+def provider_dimension(spark: SparkSession, tables_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    """Crew members of all report versions with stable keys; ``stored`` members keep theirs."""
+    return dims.build_dim_provider(dims.crew_members(Tables(spark, tables_dir).pcr_incidents), stored)
+
+
 def assign_unit_keys_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit members with the export that first brought them and their stable key."""
     dim = dims.build_dim_unit(Tables(spark, tables_dir).pcr_incidents, keep_first_seen=True)
@@ -151,6 +156,13 @@ def transport_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.transport_outcome(_latest(t), disp)
 
 
+def unit_response_compliance(spark: SparkSession, tables_dir: str, target_s: int = 480) -> DataFrame:
+    """Monthly share of responses within a target time, per unit."""
+    incidents = Tables(spark, tables_dir).pcr_incidents
+    latest = latest_versions_first_exported(incidents, ["unit_code", *reports.INTERVALS["response_s"]])
+    return reports.unit_response_compliance(latest, dims.build_dim_unit(incidents), target_s)
+
+
 def hourly_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports by weekday and hour of the call."""
     return reports.hourly_demand_profile(_latest(Tables(spark, tables_dir)))

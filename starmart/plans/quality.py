@@ -378,8 +378,10 @@ def hash_identifiers(df: DataFrame, secret: str, cols=IDENTIFYING_COLUMNS) -> Da
     """Replace identifying columns with the hex SHA-256 of secret + value (NULL stays NULL).
 
     Equal values hash equally, so joins and counts on the hashed columns
-    still work; the originals and the secret appear nowhere in the output.
+    still work; the originals and the secret appear nowhere in the output. The
+    secret is the value of a subquery, so that no query plan shows it.
     """
-    out = [F.sha2(F.concat(F.lit(secret), F.col(c)), 256).alias(c) if c in cols else F.col(c)
+    hidden = df.sparkSession.createDataFrame([(secret,)], "secret string").scalar()
+    out = [F.sha2(F.concat(hidden, F.col(c)), 256).alias(c) if c in cols else F.col(c)
            for c in df.columns]
     return df.select(*out)

@@ -63,6 +63,24 @@ def response_percentiles_by_unit(latest: DataFrame) -> DataFrame:
         F.max(r).alias("max_s"))
 
 
+def unit_response_compliance(latest: DataFrame, dim_unit: DataFrame, target_s: int) -> DataFrame:
+    """Monthly share of responses within ``target_s`` seconds, per unit and its service level.
+
+    Negative response times are clock errors and don't count; a report without a unit code
+    counts under a NULL unit of UNKNOWN level.
+    """
+    response = whole_seconds(*INTERVALS["response_s"])
+    rows = latest.select(normalize_code("unit_code").alias("unit"), month_start("psap_call_time").alias("month"),
+                         response.alias("response_s")).where("response_s >= 0")
+    counted = rows.groupBy("unit", "month").agg(
+        F.count(F.lit(1)).alias("n_responses"),
+        F.count_if(F.col("response_s") <= target_s).alias("n_within_target"))
+    levels = dim_unit.select(F.col("unit_code").alias("unit"), "service_level")
+    return counted.join(levels, "unit", "left").select(
+        "unit", F.coalesce("service_level", F.lit("UNKNOWN")).alias("service_level"), "month",
+        "n_responses", "n_within_target", (F.col("n_within_target") / F.col("n_responses")).alias("share"))
+
+
 def hourly_demand_profile(latest: DataFrame) -> DataFrame:
     """Reports by weekday (1 = Monday) and hour of the call."""
     rows = latest.where(F.col("psap_call_time").isNotNull())

@@ -31,3 +31,10 @@ def latest_incident_versions(incidents: DataFrame, null_version: str = "newest")
     """One row per ``pcr_number``: its latest version, all staged and lineage columns kept."""
     return latest_per_key(incidents, ["pcr_number"], "last_modified", version_tiebreak(),
                           null_version=null_version)
+
+
+def latest_versions_first_exported(incidents: DataFrame, columns: list[str]) -> DataFrame:
+    """Latest version per report, of tied versions the one exported first; only ``columns`` are read."""
+    order = [F.col("exported_at").asc(), F.col("export_file").asc(), row_digest(columns).asc()]
+    needed = incidents.select("pcr_number", "last_modified", "exported_at", "export_file", *columns)
+    return latest_per_key(needed, ["pcr_number"], "last_modified", order)

@@ -4,6 +4,8 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+import hashlib
+import os
 from itertools import product
 
 import pytest
@@ -200,3 +202,36 @@ def test_raw_export_typing_and_quarantine(spark):
     head = exports.check_export_headers(el).collect()[0]
     assert head["has_bom"] and head["reordered"] and head["n_columns"] == 3
     assert "unit_code" in head["missing_columns"] and head["unexpected_columns"] == []
+
+
+def test_response_compliance_and_providers(spark, tmp_path):
+    from starmart import jobs
+    source = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/pcr_incidents.parquet").schema
+    day = dt.datetime(2025, 3, 1, 8)
+
+    def row(pcr, unit, seconds, version, export, crew):
+        values = dict.fromkeys(source.names)
+        values |= {"pcr_number": pcr, "unit_code": unit, "psap_call_time": day, "unit_dispatch_time": day,
+                   "dispatch_notified_time": day, "unit_enroute_time": day, "last_modified": version, "export_file": f"f{export}",
+                   "unit_arrival_time": day + dt.timedelta(seconds=seconds), "crew_member_id_list": crew,
+                   "exported_at": day + dt.timedelta(days=export)}
+        return tuple(values[c] for c in source.names)
+    rows = [row("1", "a12 ", 480, day, 2, "x|y"), row("1", "A12", 900, day, 3, "x, z"), row("2", "A12", 481, day, 1, None),
+            row("3", "A12", -5, day, 1, ""), row("4", None, 10, None, 1, "y|")]
+    spark.createDataFrame(rows, source).write.parquet(f"{tmp_path}/pcr_incidents.parquet")
+    found = {(r.unit, r.n_responses, r.n_within_target, r.share)
+             for r in jobs.unit_response_compliance(spark, str(tmp_path)).collect()}
+    assert found == {("A12", 2, 1, 0.5), (None, 1, 1, 1.0)}
+    members = jobs.provider_dimension(spark, str(tmp_path))
+    assert sorted(r.provider_id for r in members.collect()) == ["x", "y", "z"]
+    stored = spark.createDataFrame([(7, "y")], "provider_key bigint, provider_id string")
+    keys = {r.provider_id: r.provider_key for r in jobs.provider_dimension(spark, str(tmp_path), stored).collect()}
+    assert keys["y"] == 7 and len(set(keys.values())) == 3
+
+
+def test_hash_secret_is_in_no_plan(spark):
+    from starmart.plans.quality import hash_identifiers
+    frame = spark.createDataFrame([("a", None)], "incident_number string, scene_postal_code string")
+    out = hash_identifiers(frame, "made-up secret")  # invented for the test
+    assert out.first()[0] == hashlib.sha256(b"made-up secreta").hexdigest() and out.first()[1] is None
+    assert "made-up" not in out._jdf.queryExecution().toString()

@@ -14,6 +14,7 @@ from starmart.llm.words import spread
 
 VOCABULARY = "word_bpe_49k.json"
 MAX_WORDS = 600_000
+GROUP_WORDS = 16
 _PUNCTUATION = string.punctuation
 _encoders: dict[str, WordEncoder] = {}
 
@@ -36,6 +37,9 @@ class WordEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._reset()
 
     def _reset(self) -> None:
@@ -50,6 +54,15 @@ class WordEncoder(dict):
         return slot
 
     def _encode(self, pieces: list[str]) -> None:
+        """Encode distinct pieces; plain words go in groups, which the library handles faster."""
+        plain = [p for p in pieces if p.isascii() and p.isalpha()]
+        groups = [" ".join(plain[i:i + GROUP_WORDS]) for i in range(0, len(plain), GROUP_WORDS)]
+        ids = np.array([i for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False) for i in e.ids],
+                       np.uint32)
+        cuts = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(cuts) == len(plain):  # one word end each, so the cuts are the words'
+            self.bodies.update(zip(plain, np.split(ids, cuts[:-1])))
+            pieces = [p for p in pieces if p not in self.bodies]
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         self.bodies.update((p, np.array(e.ids, np.uint32)) for p, e in zip(pieces, found))
 

@@ -31,7 +31,7 @@ from starmart.llm.token_ids import encoded, tokenizer_file
 
 HEADER = struct.Struct("<4s5I")
 MAGIC = b"TKS1"
-BLOCK_TOKENS = 2048
+BLOCK_TOKENS = 512
 SEGMENT_TOKENS = 4 << 20
 SCALE_BITS = 18
 _LOW = np.uint64(1 << 31)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as dims
 from starmart.operators import snapshots
-from starmart.plans import analytics, busy, facts, mart, quality, reports
+from starmart.plans import analytics, busy, facts, history, mart, quality, reports
 from starmart.plans.versions import latest_incident_versions, latest_versions_first_exported
-from starmart.session import storage_root
+from starmart.session import new_work_dir
 from starmart.sources import exports
 from starmart.sources.tables import Tables
 
@@ -447,6 +447,22 @@ def approx_top_dispatch_reasons(spark: SparkSession, tables_dir: str) -> DataFra
     return analytics.top_dispatch_reasons(_latest(Tables(spark, tables_dir)))
 
 
+# --------------------------------------------------------------------------- case review
+
+def report_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of each report that changed between exports, with first and last value."""
+    return history.report_field_changes(Tables(spark, tables_dir).pcr_incidents)
+
+
+def report_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report's milestones, vital signs and procedures in time order, with gaps."""
+    t = Tables(spark, tables_dir)
+    members = dims.build_dim_procedure(t.pcr_procedures)
+    procedures = facts.fact_procedure(t.pcr_procedures, members).join(
+        members.withColumnRenamed("procedure_description", "member_description"), "procedure_key")
+    return history.report_timeline(t.pcr_incidents, _vitals_with_codes(t), procedures)
+
+
 # --------------------------------------------------------------------------- raw exports
 
 def land_raw_exports(spark: SparkSession, tables_dir: str, load_id: int = 1) -> DataFrame:
@@ -487,12 +503,14 @@ def _mart_inputs(t: Tables) -> dict:
 
 
 def promote_mart(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
-    """Load staging into a new validated mart version and publish it; rows per mart table.
+    """Load staging into a validated mart and publish it; rows per mart table.
 
-    ``mart_root`` defaults to ``<spark.checkpoint.dir>/mart``.
+    An existing mart at ``mart_root`` is merged into. Without ``mart_root`` a new mart
+    is built in a fresh folder under the shared storage folder.
     """
-    root = mart_root or f"{storage_root(spark)}/mart"
-    return mart.promote(spark, root, **_mart_inputs(Tables(spark, tables_dir)))
+    root = mart_root or new_work_dir(spark, "mart")
+    loaded = mart.promote(spark, root, **_mart_inputs(Tables(spark, tables_dir)))
+    return loaded.select("table_name", F.col("n_after").alias("n_rows"))
 
 
 def validate_mart_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -506,10 +524,10 @@ def validate_mart_constraints(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def publish_mart_snapshot(spark: SparkSession, tables_dir: str,
                           mart_root: str | None = None) -> DataFrame:
-    """Publish a rebuilt mart as a new snapshot; lists each table's current and previous snapshot."""
-    root = mart_root or f"{storage_root(spark)}/mart"
+    """Publish the loaded mart as a new snapshot; lists each table's current and previous snapshot."""
+    root = mart_root or new_work_dir(spark, "mart")
     before = snapshots.published_tables(spark, root)
-    counts = mart.promote(spark, root, **_mart_inputs(Tables(spark, tables_dir)))
+    counts = promote_mart(spark, tables_dir, root)
     after = snapshots.published_tables(spark, root)
     rows = [(name, after[name], before.get(name)) for name in sorted(after)]
     paths = spark.createDataFrame(rows, "table_name string, snapshot string, previous_snapshot string")

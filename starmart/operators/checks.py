@@ -1,9 +1,11 @@
 """Declared constraints as validation jobs.
 
-Each check marks every row of the checked table with ``_violates``; the
-violating rows are those marked true. ``summarize`` counts rows examined and
-rows failing per constraint, one aggregation per constraint with no extra
-jobs, and a load refuses to publish while any count is non-zero.
+A constraint counts the rows it examined and the rows that break it, and can
+list the latter. Row-level rules of one table (missing values, domains,
+normal forms) are counted together in one pass. Keys and references are
+grouped by value before anything else happens, so a value that fills much
+of the table is combined before it is shuffled or joined. A load refuses to
+publish while any count of violations is above zero.
 """
 
 from __future__ import annotations
@@ -14,81 +16,73 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FLAG = "_violates"
-
-
-def _not_null_all(keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return cond
 
+@dataclass
+class Constraint:
+    """``name`` is 'check:table.column'. ``broken`` is a row-level rule; other checks bring ``counts``."""
 
-def flag_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(FLAG, F.col(col).isNull())
+    name: str
+    table: DataFrame
+    violations: DataFrame
+    broken: Column | None = None
+    counts: DataFrame | None = None
 
 
-def flag_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Marks rows whose non-NULL key value is held by more than one row."""
-    dup = (df.where(_not_null_all(keys)).groupBy(*keys).count().where(F.col("count") > 1)
-           .select(*keys, F.lit(True).alias("__dup")))
-    return (df.join(dup, list(keys), "left")
-            .withColumn(FLAG, F.coalesce(F.col("__dup"), F.lit(False))).drop("__dup"))
+def row_rule(name: str, df: DataFrame, broken: Column) -> Constraint:
+    """A rule on single rows; ``broken`` is true for a violating row (NULL passes)."""
+    return Constraint(name, df, df.where(broken), broken=broken)
 
 
-def flag_domain(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
-    """Marks values outside ``allowed``; NULL passes."""
-    c = F.col(col)
-    return df.withColumn(FLAG, c.isNotNull() & ~c.isin(*allowed))
+def missing(col: str) -> Column:
+    return F.col(col).isNull()
 
 
-def flag_predicate(df: DataFrame, predicate: Column) -> DataFrame:
-    """Marks rows where ``predicate`` is false (NULL passes)."""
-    return df.withColumn(FLAG, F.coalesce(~predicate, F.lit(False)))
+def outside(col: str, allowed: Sequence[str]) -> Column:
+    """True for values not in ``allowed``; NULL passes."""
+    return ~F.col(col).isin(*allowed)
 
 
-def flag_foreign_key(fact: DataFrame, col: str, dim: DataFrame, key: str) -> DataFrame:
-    """Marks fact rows whose non-NULL ``col`` matches no ``dim.key``."""
-    keys = dim.select(F.col(key).alias(col)).distinct().withColumn("__found", F.lit(True))
-    return (fact.join(keys, col, "left")
-            .withColumn(FLAG, F.col(col).isNotNull() & F.col("__found").isNull()).drop("__found"))
+def unique(name: str, df: DataFrame, keys: Sequence[str]) -> Constraint:
+    """No two rows share a key without NULLs; each of the rows that do is a violation."""
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = complete & (F.col("__n") > 1)
+    return Constraint(name, df, df.join(sizes.where(repeated).drop("__n"), list(keys), "left_semi"),
+                      counts=_weighted(sizes, repeated))
 
 
-@dataclass
-class Constraint:
-    """A named check: ``name`` is 'kind:table.column'; ``flagged`` marks violating rows."""
+def references(name: str, df: DataFrame, col: str, parent: DataFrame, key: str) -> Constraint:
+    """Every non-NULL ``col`` is a ``key`` of ``parent``."""
+    known = parent.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
+    sizes = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+    found = sizes.join(known.withColumn("__found", F.lit(True)), col, "left")
+    return Constraint(name, df, df.where(F.col(col).isNotNull()).join(known, col, "left_anti"),
+                      counts=_weighted(found, F.col(col).isNotNull() & F.col("__found").isNull()))
 
-    name: str
-    flagged: DataFrame
 
-    @property
-    def violations(self) -> DataFrame:
-        return self.flagged.where(F.col(FLAG)).drop(FLAG)
+def _weighted(sizes: DataFrame, broken: Column) -> DataFrame:
+    """(n_checked, n_violations) from group sizes ``__n``."""
+    return sizes.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("n_checked"),
+                     F.coalesce(F.sum(F.when(broken, F.col("__n"))), F.lit(0)).alias("n_violations"))
 
 
 def summarize(constraints: Sequence[Constraint]) -> DataFrame:
     """One row per constraint: constraint_name, n_checked, n_violations."""
-    out = None
+    parts = [c.counts.select(F.lit(c.name).alias("constraint_name"), "n_checked", "n_violations")
+             for c in constraints if c.counts is not None]
+    by_table: dict[int, list[Constraint]] = {}
     for c in constraints:
-        part = c.flagged.agg(F.count(F.lit(1)).alias("n_checked"),
-                             F.count_if(F.col(FLAG)).alias("n_violations")).select(
-            F.lit(c.name).alias("constraint_name"), "n_checked", "n_violations")
-        out = part if out is None else out.unionByName(part)
+        if c.broken is not None:
+            by_table.setdefault(id(c.table), []).append(c)
+    for rules in by_table.values():
+        counted = rules[0].table.agg(F.count(F.lit(1)).alias("n"),
+                                     *[F.count_if(c.broken).alias(f"v{i}") for i, c in enumerate(rules)])
+        parts.append(counted.select(F.inline(F.array(*[
+            F.struct(F.lit(c.name).alias("constraint_name"), F.col("n").alias("n_checked"),
+                     F.col(f"v{i}").alias("n_violations")) for i, c in enumerate(rules)]))))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
-
-
-# Row-returning forms, for callers that want the violating rows directly.
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    return Constraint("", flag_not_null(df, col)).violations
-
-
-def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return Constraint("", flag_unique(df, keys)).violations
-
-
-def check_domain(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
-    return Constraint("", flag_domain(df, col, allowed)).violations
-
-
-def check_foreign_key(fact: DataFrame, col: str, dim: DataFrame, key: str) -> DataFrame:
-    return Constraint("", flag_foreign_key(fact, col, dim, key)).violations

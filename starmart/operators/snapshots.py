@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{8})(?:-r[0-9a-f]+)?$")
+COUNTS = ("n_before", "n_inserted", "n_updated", "n_unchanged", "n_after")
 
 
 def _fs_list(spark: SparkSession, root: str) -> list[tuple[str, bool]]:
@@ -95,28 +96,31 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame | None:
     return spark.read.parquet(found[max(found)]) if found else None
 
 
-def publish_manifest(spark: SparkSession, mart_root: str, version: int,
-                     tables: dict[str, str]) -> str:
-    """Record which snapshot of each table forms mart version ``version``; readers switch on it."""
-    rows = [(name, path) for name, path in sorted(tables.items())]
-    manifest = spark.createDataFrame(rows, "table_name string, path string").coalesce(1)
-    return write_snapshot(manifest, f"{mart_root.rstrip('/')}/_manifests", version)
+def manifest_root(mart_root: str) -> str:
+    return f"{mart_root.rstrip('/')}/_manifests"
+
+
+def publish_manifest(spark: SparkSession, mart_root: str, version: int, tables: dict[str, str],
+                     counts: dict[str, dict[str, int]]) -> str:
+    """Record which snapshot of each table forms mart version ``version``, and what the load did.
+
+    Readers switch to the version once its manifest is complete.
+    """
+    rows = [(version, name, path, *[counts[name][c] for c in COUNTS])
+            for name, path in sorted(tables.items())]
+    ddl = "load_id bigint, table_name string, path string, " + ", ".join(f"{c} bigint" for c in COUNTS)
+    manifest = spark.createDataFrame(rows, ddl).withColumn("loaded_at", F.current_timestamp())
+    return write_snapshot(manifest.coalesce(1), manifest_root(mart_root), version)
+
+
+def manifests(spark: SparkSession, mart_root: str) -> DataFrame:
+    """The manifests of every published mart version, one row per version and table."""
+    return spark.read.parquet(*complete_snapshots(spark, manifest_root(mart_root)).values())
 
 
 def published_tables(spark: SparkSession, mart_root: str) -> dict[str, str]:
     """Table name -> snapshot path of the latest published mart version (empty when none)."""
-    manifest = read_latest(spark, f"{mart_root.rstrip('/')}/_manifests")
+    manifest = read_latest(spark, manifest_root(mart_root))
     if manifest is None:
         return {}
     return {r["table_name"]: r["path"] for r in manifest.select("table_name", "path").collect()}
-
-
-def published_row_counts(spark: SparkSession, mart_root: str) -> DataFrame:
-    """(table_name, n_rows) of the latest published mart, counted from Parquet metadata."""
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
-             .select(F.lit(name).alias("table_name"), "n_rows")
-             for name, path in published_tables(spark, mart_root).items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

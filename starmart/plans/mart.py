@@ -1,34 +1,51 @@
-"""Building, validating and publishing the whole mart.
-
-``build_mart`` composes the dimension and fact builders lazily. ``promote``
-writes every table as a new snapshot, validates the written tables against
-the mart's declared constraints, and only then publishes a manifest naming
-them, so readers switch to the new mart all at once or not at all.
+"""Loading, validating and publishing the whole mart.
+
+``promote`` merges a batch of staged rows into the mart as last published, or
+builds the mart when there is none. Every table is written as a new
+snapshot, the written tables are checked against the mart's declared
+constraints, and only then a manifest naming them is published, so readers
+switch to the new mart all at once or not at all. The manifest also holds
+the load's statistics, so a load and its log lines appear together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import normalize_code
-from starmart.operators import checks
-from starmart.operators import snapshots
+from starmart.operators import checks, snapshots
+from starmart.operators.keys import extend_dimension
+from starmart.operators.merge import ACTION, insert_if_absent, merge_reduced
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
 from starmart.plans.versions import latest_incident_versions
-
-MART_TABLES = ("dim_unit", "dim_destination", "dim_disposition", "dim_vital_type", "dim_procedure",
-               "fact_incident", "fact_vital", "fact_procedure")
-DIMENSIONS = MART_TABLES[:5]
+from starmart.sources.schemas import FACT_INCIDENT_COLUMNS, FACT_PROCEDURE_COLUMNS
+
+DIMENSION_KEYS = {
+    "dim_unit": ("unit_key", ["unit_code"]),
+    "dim_destination": ("destination_key", ["destination_code"]),
+    "dim_disposition": ("disposition_key", ["source_type", "label_raw"]),
+    "dim_vital_type": ("vital_type_key", ["vital_type_code"]),
+    "dim_procedure": ("procedure_key", ["procedure_code"]),
+}
+FACT_KEYS = {
+    "fact_incident": ["pcr_number"],
+    "fact_vital": facts.VITAL_KEY,
+    "fact_procedure": facts.PROCEDURE_KEY,
+}
+STATISTICS = snapshots.COUNTS
 
 
 class ConstraintViolation(RuntimeError):
     """Raised when a built mart breaks a declared constraint; nothing is published."""
 
 
+# --------------------------------------------------------------------------- tables
+
 def build_dimensions(incidents: DataFrame, vitals_catalog: DataFrame, curation: DataFrame,
                      procedures: DataFrame) -> dict[str, DataFrame]:
+    """The five dimensions of an empty mart."""
     return {
         "dim_unit": dims.build_dim_unit(incidents),
         "dim_destination": dims.build_dim_destination(incidents),
@@ -38,8 +55,30 @@ def build_dimensions(incidents: DataFrame, vitals_catalog: DataFrame, curation:
     }
 
 
+def grow_dimensions(stored: dict[str, DataFrame], incidents: DataFrame, vitals_catalog: DataFrame,
+                    curation: DataFrame, procedures: DataFrame) -> dict[str, DataFrame]:
+    """The stored dimensions with the batch's new members.
+
+    Stored members keep their keys and their edited attributes; only
+    destination names and procedure descriptions are refreshed, by values that
+    are not NULL. Newly curated labels come in as curated.
+    """
+    curated = dims.curated_dispositions(curation).drop("disposition_key")
+    dispositions = extend_dimension(stored["dim_disposition"], curated, ["source_type", "label_raw"],
+                                    "disposition_key")
+    types = dims.build_dim_vital_type(vitals_catalog, stored["dim_vital_type"])
+    return {
+        "dim_unit": dims.build_dim_unit(incidents, stored["dim_unit"]),
+        "dim_destination": dims.build_dim_destination(incidents, stored["dim_destination"]),
+        "dim_disposition": dims.build_dim_disposition(incidents, curation, dispositions),
+        "dim_vital_type": insert_if_absent(stored["dim_vital_type"], types, ["vital_type_code"]),
+        "dim_procedure": dims.build_dim_procedure(procedures, stored["dim_procedure"]),
+    }
+
+
 def build_facts(d: dict[str, DataFrame], incidents: DataFrame, vitals: DataFrame,
                 procedures: DataFrame) -> dict[str, DataFrame]:
+    """The facts of one batch: one row per key."""
     latest = latest_incident_versions(incidents)
     return {
         "fact_incident": facts.fact_incident(latest, d["dim_unit"], d["dim_destination"],
@@ -49,48 +88,63 @@ def build_facts(d: dict[str, DataFrame], incidents: DataFrame, vitals: DataFrame
     }
 
 
+def merge_fact(name: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """A stored fact after newer rows of the batch won; adds ``_action``."""
+    if name == "fact_vital":
+        return facts.merge_vital_fact(stored, batch)
+    columns, fixed = {"fact_incident": (FACT_INCIDENT_COLUMNS, facts.INCIDENT_INSERT_ONLY),
+                      "fact_procedure": (FACT_PROCEDURE_COLUMNS, [])}[name]
+    keys = FACT_KEYS[name]
+    reduced = (batch.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("best"))
+               .withColumn("first", F.col("best")))
+    return merge_reduced(stored, reduced, keys, "last_modified", columns, fixed).select(
+        *columns, ACTION)
+
+
+def compare_members(stored: DataFrame, grown: DataFrame, key: str) -> DataFrame:
+    """Mark each member of a grown dimension as 'inserted', 'updated' or 'unchanged'."""
+    row = F.struct(*[F.col(c) for c in grown.columns])
+    old = stored.select(F.col(key), F.struct(*[F.col(c) for c in grown.columns]).alias("__old"))
+    action = (F.when(F.col("__old").isNull(), "inserted")
+              .when(F.col("__old").eqNullSafe(row), "unchanged").otherwise("updated"))
+    return grown.join(old, key, "left").select(*grown.columns, action.alias(ACTION))
+
+
+# --------------------------------------------------------------------------- constraints
+
 def mart_constraints(m: dict[str, DataFrame]) -> list[checks.Constraint]:
     """The declared constraints of the mart, one ``Constraint`` each."""
     out: list[checks.Constraint] = []
 
-    def add(kind: str, table: str, cols: list[str], flagged: DataFrame) -> None:
-        out.append(checks.Constraint(f"{kind}:{table}.{','.join(cols)}", flagged))
-
-    keys = {
-        "dim_unit": (["unit_key"], ["unit_code"]),
-        "dim_destination": (["destination_key"], ["destination_code"]),
-        "dim_disposition": (["disposition_key"], ["source_type", "label_raw"]),
-        "dim_vital_type": (["vital_type_key"], ["vital_type_code"]),
-        "dim_procedure": (["procedure_key"], ["procedure_code"]),
-    }
-    for table, (surrogate, natural) in keys.items():
-        df = m[table]
-        for c in surrogate + natural:
-            add("not_null", table, [c], checks.flag_not_null(df, c))
-        for key in (surrogate, natural):
-            add("unique", table, key, checks.flag_unique(df, key))
-    vital_key = ["pcr_number", "vital_type_key", "vital_taken_time"]
-    for c in vital_key + ["last_modified"]:
-        add("not_null", "fact_vital", [c], checks.flag_not_null(m["fact_vital"], c))
-    for table, key in (("fact_vital", vital_key), ("fact_incident", ["pcr_number"])):
-        add("unique", table, key, checks.flag_unique(m[table], key))
-    add("domain", "dim_unit", ["service_level"],
-        checks.flag_domain(m["dim_unit"], "service_level", dims.SERVICE_LEVELS))
-    add("domain", "dim_disposition", ["source_type"],
-        checks.flag_domain(m["dim_disposition"], "source_type", dims.SOURCE_TYPES))
-    add("domain", "dim_disposition", ["category"],
-        checks.flag_domain(m["dim_disposition"], "category", dims.DISPOSITION_CATEGORIES))
-    add("domain", "dim_vital_type", ["scale_family"],
-        checks.flag_domain(m["dim_vital_type"], "scale_family", dims.SCALE_FAMILIES))
-    add("normalized", "dim_unit", ["unit_code"],
-        checks.flag_predicate(m["dim_unit"], F.col("unit_code") == normalize_code("unit_code")))
-    fks = [("fact_incident", "unit_key", "dim_unit", "unit_key"),
-           ("fact_incident", "destination_key", "dim_destination", "destination_key"),
-           ("fact_incident", "transport_disp_key", "dim_disposition", "disposition_key"),
-           ("fact_incident", "unit_disp_key", "dim_disposition", "disposition_key"),
-           ("fact_vital", "vital_type_key", "dim_vital_type", "vital_type_key")]
-    for table, col, dim, key in fks:
-        add("foreign_key", table, [col], checks.flag_foreign_key(m[table], col, m[dim], key))
+    def rule(kind: str, table: str, col: str, broken: Column) -> None:
+        out.append(checks.row_rule(f"{kind}:{table}.{col}", m[table], broken))
+
+    def unique(table: str, key: list[str]) -> None:
+        out.append(checks.unique(f"unique:{table}.{','.join(key)}", m[table], key))
+
+    for table, (surrogate, natural) in DIMENSION_KEYS.items():
+        for c in [surrogate, *natural]:
+            rule("not_null", table, c, checks.missing(c))
+        unique(table, [surrogate])
+        unique(table, natural)
+    for c in [*facts.VITAL_KEY, "last_modified"]:
+        rule("not_null", "fact_vital", c, checks.missing(c))
+    unique("fact_vital", facts.VITAL_KEY)
+    unique("fact_incident", ["pcr_number"])
+    for table, col, allowed in (
+            ("dim_unit", "service_level", dims.SERVICE_LEVELS),
+            ("dim_disposition", "source_type", dims.SOURCE_TYPES),
+            ("dim_disposition", "category", dims.DISPOSITION_CATEGORIES),
+            ("dim_vital_type", "scale_family", dims.SCALE_FAMILIES)):
+        rule("domain", table, col, checks.outside(col, allowed))
+    rule("normalized", "dim_unit", "unit_code", F.col("unit_code") != normalize_code("unit_code"))
+    for table, col, dim, key in (
+            ("fact_incident", "unit_key", "dim_unit", "unit_key"),
+            ("fact_incident", "destination_key", "dim_destination", "destination_key"),
+            ("fact_incident", "transport_disp_key", "dim_disposition", "disposition_key"),
+            ("fact_incident", "unit_disp_key", "dim_disposition", "disposition_key"),
+            ("fact_vital", "vital_type_key", "dim_vital_type", "vital_type_key")):
+        out.append(checks.references(f"foreign_key:{table}.{col}", m[table], col, m[dim], key))
     return out
 
 
@@ -112,33 +166,64 @@ def materialize(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: df.checkpoint(eager=True) for name, df in tables.items()}
 
 
+# --------------------------------------------------------------------------- loads
+
+def _write(changes: DataFrame, table_root: str, load_id: int) -> tuple[str, dict[str, int]]:
+    """Write a table marked with ``_action``; the same pass counts what the load did to it."""
+    seen = Observation()
+    action = F.col(ACTION)
+    counted = changes.observe(seen, F.count(F.lit(1)).alias("n_after"),
+                              F.count_if(action == "inserted").alias("n_inserted"),
+                              F.count_if(action == "updated").alias("n_updated"))
+    path = snapshots.write_snapshot(counted.drop(ACTION), table_root, load_id)
+    n = seen.get
+    n["n_before"] = n["n_after"] - n["n_inserted"]
+    n["n_unchanged"] = n["n_before"] - n["n_updated"]
+    return path, n
+
+
 def promote(spark: SparkSession, mart_root: str, incidents: DataFrame, vitals: DataFrame,
             procedures: DataFrame, curation: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Load staging into a new mart version and publish it if every constraint holds.
+    """Merge staged rows into the mart and publish it if every constraint holds.
+
+    A stored fact row is replaced only by a strictly newer version, so loading
+    the same rows again changes nothing. Dimensions are written before the facts that look them
+    up, so lookups broadcast by file size. On a violation nothing is published
+    and the previous mart stays current; each attempt writes under a number no
+    earlier attempt used, so a refused or broken load can simply be run again.
+    Incidents without a report number are left out.
 
-    Dimensions are written before the facts that look them up, and facts
-    read the written dimensions, so lookups broadcast by file size. On a
-    violation nothing is published and the previous version stays current.
-    Returns (table_name, n_rows) of the published mart and appends one log
-    row per table to ``<mart_root>/_load_log``.
+    Returns one row per mart table: table_name and the load's ``STATISTICS``.
     """
-    version = snapshots.next_version(spark, f"{mart_root}/_manifests")
-    written: dict[str, str] = {}
-    d = build_dimensions(incidents, catalog, curation, procedures)
-    for name, df in d.items():
-        written[name] = snapshots.write_snapshot(df, f"{mart_root}/{name}", version)
-    stored = {name: spark.read.parquet(path) for name, path in written.items()}
-    f = build_facts(stored, incidents, vitals, procedures)
-    for name, df in f.items():
-        written[name] = snapshots.write_snapshot(df, f"{mart_root}/{name}", version)
+    roots = {name: f"{mart_root.rstrip('/')}/{name}" for name in [*DIMENSION_KEYS, *FACT_KEYS]}
+    load_id = max(snapshots.next_version(spark, root)
+                  for root in [snapshots.manifest_root(mart_root), *roots.values()])
+    incidents = incidents.where(F.col("pcr_number").isNotNull())
+    stored = {name: spark.read.parquet(path)
+              for name, path in snapshots.published_tables(spark, mart_root).items()}
+    grow = (incidents, catalog, curation, procedures)
+    grown = grow_dimensions(stored, *grow) if stored else build_dimensions(*grow)
+    written, counts = {}, {}
+
+    def write(name: str, changes: DataFrame) -> None:
+        written[name], counts[name] = _write(changes, roots[name], load_id)
+
+    for name, df in grown.items():
+        write(name, compare_members(stored[name], df, DIMENSION_KEYS[name][0]) if stored
+              else df.withColumn(ACTION, F.lit("inserted")))
+    current = {name: spark.read.parquet(path) for name, path in written.items()}
+    for name, df in build_facts(current, incidents, vitals, procedures).items():
+        write(name, merge_fact(name, stored[name], df) if stored
+              else df.withColumn(ACTION, F.lit("inserted")))
     mart = {name: spark.read.parquet(path) for name, path in written.items()}
-    summary = validate(mart).collect()
-    failed = [r["constraint_name"] for r in summary if r["n_violations"]]
+    failed = [r["constraint_name"] for r in validate(mart).where("n_violations > 0").collect()]
     if failed:
-        raise ConstraintViolation(f"mart version {version} not published: {failed}")
-    snapshots.publish_manifest(spark, mart_root, version, written)
-    counts = snapshots.published_row_counts(spark, mart_root)
-    log = counts.select(F.lit(version).cast("bigint").alias("load_id"), "table_name", "n_rows",
-                        F.current_timestamp().alias("loaded_at"))
-    log.write.mode("append").parquet(f"{mart_root}/_load_log")
-    return counts
+        raise ConstraintViolation(f"load {load_id} not published: {failed}")
+    snapshots.publish_manifest(spark, mart_root, load_id, written, counts)
+    return load_log(spark, mart_root).where(F.col("load_id") == load_id).select(
+        "table_name", *STATISTICS)
+
+
+def load_log(spark: SparkSession, mart_root: str) -> DataFrame:
+    """One row per published load and table: load_id, loaded_at, table_name, path, ``STATISTICS``."""
+    return snapshots.manifests(spark, mart_root)

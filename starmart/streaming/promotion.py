@@ -179,3 +179,37 @@ def chronology_alerts(spark: SparkSession, source_dir: str, sink_dir: str,
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(sink_dir)
+
+
+# Lowest and highest allowed value per measure; None leaves that side open.
+VITAL_RANGES = {"spo2": (90, None), "sbp": (90, None), "resp_rate": (10, 29)}
+
+
+def out_of_range_vitals(vitals: DataFrame, ranges: dict[str, tuple[int | None, int | None]]) -> DataFrame:
+    """One row per measurement outside its allowed range (bounds are inside it)."""
+    def breach(code: str, low: int | None, high: int | None):
+        value = F.col(code)
+        side = F.when(value < F.lit(low), "low").when(value > F.lit(high), "high")
+        return F.struct(F.lit(code).alias("vital_type_code"), value.cast("int").alias("value"),
+                        side.alias("breach"))
+
+    rows = vitals.where(F.col("pcr_number").isNotNull() & F.col("vital_taken_time").isNotNull())
+    return rows.select("pcr_number", "vital_taken_time", F.inline(F.array(*[
+        breach(code, *bounds) for code, bounds in ranges.items()]))).where(F.col("breach").isNotNull())
+
+
+def vital_alerts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
+                 ranges: dict[str, tuple[int | None, int | None]] | None = None) -> DataFrame:
+    """Alerts on vital signs outside their range as exports arrive, each emitted once.
+
+    Corrections to another value outside the range alert again; one into the
+    range withdraws nothing. The state holds one entry per alert, never per measurement.
+    """
+    alerts = out_of_range_vitals(_source(spark, source_dir, VITALS_STAGE_DDL),
+                                 ranges or VITAL_RANGES).dropDuplicates(
+        ["pcr_number", "vital_taken_time", "vital_type_code", "value"])
+    q = (alerts.writeStream.format("parquet").option("path", sink_dir)
+         .option("checkpointLocation", checkpoint).outputMode("append")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(alerts.schema).parquet(sink_dir)

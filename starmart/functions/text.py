@@ -102,10 +102,6 @@ def split_list(c: str | Column, delimiters: str = LIST_DELIMITERS) -> Column:
     return F.filter(items, lambda x: x != F.lit(""))
 
 
-def first_chars(c: str | Column, n: int) -> Column:
-    return F.substring(col_(c), 1, n)
-
-
 def postal_code(c: str | Column) -> Column:
     """Five-character postal code from a trimmed scene postal code; NULL for blank or '00000'."""
     five = F.substring(F.trim(col_(c)), 1, 5)

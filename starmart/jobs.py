@@ -8,6 +8,8 @@ to the driver.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -549,8 +551,8 @@ def hash_identifiers(spark: SparkSession, tables_dir: str, secret: str | None =
     """Staged incidents with identifying columns replaced by keyed hashes.
 
     The secret comes from the argument or the session setting
-    ``spark.starmart.hashSecret``; set it in production. Without either, a
-    fixed development secret is used, which gives stable but not private hashes.
+    ``spark.starmart.hashSecret``. Without either, each call makes its own, so
+    its hashes match each other but not those of other calls.
     """
-    secret = secret or spark.conf.get(HASH_SECRET_CONF, None) or "starmart-development-secret"
+    secret = secret or spark.conf.get(HASH_SECRET_CONF, None) or secrets.token_hex(32)
     return quality.hash_identifiers(Tables(spark, tables_dir).pcr_incidents, secret)

@@ -32,13 +32,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str,
     v = F.col(version)
     first = v.desc_nulls_first() if null_version == "newest" else v.desc_nulls_last()
     return top_one_per_key(df, keys, [first, *tiebreak])
-
-
-def distinct_members(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """Distinct values of the given expressions (a partial aggregate runs before the shuffle)."""
-    return df.select(*[e.alias(n) for n, e in exprs.items()]).distinct()
-
-
-def pick_max_label(df: DataFrame, key: str, label: str) -> DataFrame:
-    """One label per key: the greatest non-NULL label in binary order, NULL if none."""
-    return df.groupBy(key).agg(F.max(label).alias(label))

@@ -22,14 +22,6 @@ def unpivot_structs(df: DataFrame, ids: Sequence[str], measures: Sequence[tuple[
     return df.select(*ids, F.inline(present))
 
 
-def stack_tagged_columns(df: DataFrame, tagged: dict[str, str], tag_col: str,
-                         value_col: str, keep: Sequence[str] = ()) -> DataFrame:
-    """UNION ALL of several columns, each row tagged with its column's tag, in one scan."""
-    items = F.array(*[F.struct(F.lit(tag).alias(tag_col), F.col(c).alias(value_col))
-                      for tag, c in tagged.items()])
-    return df.select(*keep, F.inline(items))
-
-
 def explode_list(df: DataFrame, list_col: str | Column, keep: Sequence[str | Column],
                  pos_col: str = "pos", item_col: str = "item") -> DataFrame:
     """One row per non-empty trimmed item of a delimited list, with its 1-based position."""

@@ -186,9 +186,10 @@ def qa_orphan_records(vitals: DataFrame, procedures: DataFrame, incidents: DataF
     known = incidents.select("pcr_number").distinct()
 
     def orphans(df: DataFrame, source: str) -> DataFrame:
-        return (df.where(F.col("pcr_number").isNotNull()).select("pcr_number")
-                .join(known, "pcr_number", "left_anti")
+        # Counted first: a report number on very many rows joins as one row.
+        return (df.where(F.col("pcr_number").isNotNull())
                 .groupBy("pcr_number").agg(F.count(F.lit(1)).alias("n_rows"))
+                .join(known, "pcr_number", "left_anti")
                 .select(F.lit(source).alias("source"), "pcr_number", "n_rows"))
     return orphans(vitals, "vitals").unionByName(orphans(procedures, "procedures"))
 
@@ -207,7 +208,7 @@ def missing_value_profile(df: DataFrame, table_name: str) -> DataFrame:
     return (wide.select(F.lit(table_name).alias("table_name"), F.col("__n").alias("n_rows"),
                         F.inline(items))
             .select("table_name", "column_name", "n_rows", "n_null", "n_blank",
-                    (F.col("n_null") / F.col("n_rows")).alias("null_rate")))
+                    F.try_divide("n_null", "n_rows").alias("null_rate")))
 
 
 # --------------------------------------------------------------------------- durations

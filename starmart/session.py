@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,9 +64,3 @@ def storage_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A folder no earlier run used, under the storage root."""
     return f"{storage_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder for a plain filesystem path (URIs are left to Hadoop)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)

@@ -143,10 +143,3 @@ def quarantine_rejects(export_lines: DataFrame) -> DataFrame:
                 .select("line_id", "export_file", "line_no", "reason", "column_name", "raw_value"))
         out = part if out is None else out.unionByName(part)
     return out
-
-
-def export_file_time(file_col: Column) -> Column:
-    """Midnight of the YYYYMMDD date in an export file name, as the export time of its rows."""
-    pattern = r"_(\d{4})(\d{2})(\d{2})\."
-    part = [F.regexp_extract(file_col, pattern, i).try_cast("int") for i in (1, 2, 3)]
-    return F.try_make_timestamp_ntz(part[0], part[1], part[2], F.lit(0), F.lit(0), F.lit(0))

@@ -30,8 +30,8 @@ CHUNK_TOKENS = 3 << 20
 FOLDS, HELD_OUT_FOLD = 7, 2
 MAX_BUCKET = 48
 EM_STEPS = 60
-END = np.uint64(0x1D8E4E27C47D124F)
 _STEP, _PAIR = np.uint64(0x2545F4914F6CDD1D), np.uint64(1)
+END = np.uint64(0x1D8E4E27C47D124F) & ~_PAIR  # as all words, without the bit that marks pairs
 
 
 def held_out(doc_id) -> bool:
@@ -97,7 +97,7 @@ def _ask(folder: str, range_bits: int):
         held, size = [], 0
         for batch in batches:
             for start, end, words in blocks(batch.column(1), SPACE):
-                hashes = np.insert(words.hashes & ~_PAIR, words.first[1:], END & ~_PAIR)
+                hashes = np.insert(words.hashes & ~_PAIR, words.first[1:], END)
                 held.append((batch.column(0).slice(start, end - start).to_pylist(),
                              words.first + np.arange(len(words.first)), hashes))
                 size += len(hashes)
@@ -156,7 +156,7 @@ def _evidence(n: int, v: int):
             ratio = count / total * (v + 1)
             ratios.append(np.where(count > 0, np.round(4 * np.log2(np.maximum(ratio, 1e-30))), -999))
         cells, place = np.unique(np.stack([_bucket(context), *ratios], 1), axis=0, return_inverse=True)
-        weight = np.bincount(place.reshape(-1), seen[at], len(cells))
+        weight = np.bincount(place.reshape(-1), seen[at], len(cells)).astype(float)  # without training tokens it counts in integers
         return pa.table({"bucket": cells[:, 0].astype(np.int64), "pair": cells[:, 1], "word": cells[:, 2], "weight": weight})
     return run
 

@@ -214,6 +214,17 @@ def test_language_model(docs, empty):
     assert score_texts(empty).count() == 0
 
 
+def test_language_model_scores_do_not_depend_on_partitions(docs):
+    one, many = (by_id(score_texts(docs.repartition(n, "doc_id")), "score") for n in (1, 7))
+    assert one == {i: pytest.approx(s) for i, s in many.items()}
+
+
+def test_language_model_of_blank_texts(spark):
+    rows = [(i, t) for i, t in enumerate([None, "", " \n"] * 4)]
+    scored = by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string")), "n_tokens", "score")
+    assert len(scored) == 12 and all(n == 1 and s < 0 for n, s in scored.values())
+
+
 PAGES = [(3, "http://a/", "<p>é" + "x" * 100), (1, "http://b/ä\n", "<p>é" + "x" * 100), (2, None, None), (4, "u", "short"),
          (5, "u", "short"), (None, "u", "<p>é" + "x" * 100), (1, "http://b/", "<p>é" + "x" * 100)]
 

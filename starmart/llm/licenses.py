@@ -1,10 +1,12 @@
 """Find license notices in documents by an exact set-similarity search against templates.
 
-A block (line) matches a template when it holds at least ``MIN_CONTAINED`` of the template's
-distinct words. Templates are ordered by how often each word occurs in the corpus, rarest first.
+A block matches a template when it holds at least ``MIN_CONTAINED`` of the template's distinct
+words. Blocks are all lines and, as notices are often wrapped, all runs of words a quarter longer
+than the template, across lines. Templates are ordered by how often each word occurs in the corpus, rarest first.
 That order gives three exact filters before the sets are compared: a matching block must hold
 one of the template's few rarest words (prefix), have enough words (length), and have enough
-words left after the first common one (position).
+words left after the first common one (position). Runs are compared only in texts that hold enough of a
+template's words, and only from one of these words on.
 
 Next to that, exact phrases are counted. Words are runs of ASCII digits, ASCII letters (A-Z
 lower-cased) and all characters beyond ASCII.
@@ -35,6 +37,7 @@ TEMPLATES = [
     ("cc", "Licensed under CC BY 4.0."),
 ]
 _BREAK = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
+_WORD = "[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -55,13 +58,14 @@ def word_frequencies(docs: DataFrame, words: list[str]) -> dict[str, int]:
 
 
 def _template_array(templates: list[tuple[str, str]], frequencies: dict[str, int]) -> str:
-    """SQL array of the templates: words rarest first, the prefix to look for, the words needed."""
+    """SQL array of the templates: words rarest first, the prefix to look for, the words needed, a run's length."""
     rows = []
     for label, text in templates:
         words = sorted(template_words(text), key=lambda w: (frequencies.get(w, 0), w))
         need = math.ceil(MIN_CONTAINED * len(words) - 1e-9)
+        span = math.ceil(1.25 * len(re.findall(_WORD, text)))
         rows.append(f"named_struct('label', {quoted(label)}, 'words', array({listed(words)}), "
-                    f"'prefix', array({listed(words[:len(words) - need + 1])}), 'need', {need})")
+                    f"'prefix', array({listed(words[:len(words) - need + 1])}), 'need', {need}, 'span', {span})")
     return f"array({', '.join(rows)})"
 
 
@@ -79,6 +83,15 @@ def _matches(templates: str, order: list[str]) -> str:
     return f"flatten(transform(split(t, '\\n'), l -> {let('a', f'array_distinct({_words("l")})', of_block)}))"
 
 
+def _wrapped_matches(templates: str) -> str:
+    """SQL of the (label, containment) pairs that runs of the words ``v`` reach."""
+    starts = "filter(sequence(1, size(v)), i -> array_contains(x.words, v[i - 1]))"
+    most = f"array_max(transform({starts}, i -> size(array_intersect(x.words, slice(v, i, x.span)))))"
+    one = let("n", most, "IF(n < x.need, null, named_struct('label', x.label, 'share', n / size(x.words)))")
+    return (f"filter(transform(filter({templates}, x -> size(array_intersect(x.words, v)) >= x.need), x -> {one}), "
+            "m -> m IS NOT NULL)")
+
+
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
                     phrases: dict[str, str] | None = None) -> DataFrame:
     """License labels of every document.
@@ -106,7 +119,7 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     places = ("filter(transform(filter(transform(v, (w, i) -> IF(w IN (" + listed(ends) + "), i, null)), i -> i IS NOT NULL), "
               f"i -> named_struct('at', i, 'label', CASE {' '.join(tests)} END)), p -> p.label IS NOT NULL)")
     none = "cast(array() AS array<struct<label:string,share:double>>)"
-    found = f"IF(arrays_overlap(v, array({listed(prefixes)})), {_matches(array, order)}, {none})"
+    found = f"IF(arrays_overlap(v, array({listed(prefixes)})), concat({_matches(array, order)}, {_wrapped_matches(array)}), {none})"
     fields = (
         "named_struct('n_words', cast(size(v) AS bigint), 'n_base', cast(size(p) AS bigint), "
         "'first_word', cast(array_min(p.at) AS bigint), 'last_word', cast(array_max(p.at) AS bigint), "

@@ -175,6 +175,17 @@ def test_license_phrases_and_notices(spark):
         4: (0, 0, None, None, "", ""), 5: (14, 0, None, None, "", "bsd"), 6: (9, 2, 2, 7, "apache,gpl", "apache,gpl")}
 
 
+def test_wrapped_license_notices(spark):
+    notices = [
+        ("bsd", "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided"),
+        ("mpl", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"),
+        ("mit", "Permission is hereby granted, free of charge,\nto any person obtaining\na copy of this software and"),
+        ("", "Redistribution and use in\n" + "source " * 20 + "\nand binary forms, with or without modification, are permitted")]
+    rows = [(i, f"{sentence(i, 60)}\n{text}\n{sentence(i, 60)}") for i, (_, text) in enumerate(notices)]
+    found = by_id(license_notices(spark.createDataFrame(rows, "doc_id long, text string")), "labels")
+    assert found == {i: label for i, (label, _) in enumerate(notices)}
+
+
 def test_pseudonyms_keep_formats_and_link_equal_values(spark):
     # All personal data here is made up for the test.
     rows = [(1, "card 4111 1111 1111 1111, again 4111111111111111.", "a"), (2, "+1 (212) 555-0123 or 10.0.0.7", "b"),

@@ -7,11 +7,14 @@ get equal pseudonyms in every document. Without the key the mapping can't be und
 =============  ===============================================  ==============================
 kind           found as                                         permuted over
 =============  ===============================================  ==============================
-card           13 to 19 digits, single spaces or hyphens        all digits but the last, which
-               allowed between groups of four                   keeps its distance to the
-                                                                Luhn check digit
-phone          optional +country code, three digits, three      the ten digits
-               digits, four digits, usual separators
+card           13 to 19 digits with a right Luhn check digit,   all digits but the last, which
+               in one run or in groups of 4-4-4-1 to 7, 4-6-5   is the new check digit
+               or 4-6-4 with single spaces or hyphens
+phone          ten digits in groups of 3-3-4, or in one run     the digits after the country
+               that is a North American number; + and a         code or the French leading 0
+               country code with 7 to 11 digits, usual
+               separators allowed; 0 and nine digits in pairs,
+               as in France
 national id    3-2-4 digits with hyphens                        the nine digits
 address        IPv4 with numbers up to 255                      all 2^32 addresses
 date           YYYY-MM-DD or DD/MM/YYYY or MM/DD/YYYY           the days from 1900 to 2099
@@ -35,8 +38,14 @@ OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])"
 DATE = r"(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2})(?![0-9])"
 NATIONAL_ID = r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-CARD = r"(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{1,7}|[0-9]{13,19})(?![0-9A-Fa-f])"
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+FRENCH = r"0[1-9](?:[ .-][0-9]{2}){4}(?![0-9]|[.-][0-9])"
+_DIGIT = r"(?:(?:[ ./-]|[ ]?\(|\)[ ]?)?[0-9])"
+PHONE = (r"(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+         r"|[2-9][0-9]{2}[2-9][0-9]{6}(?![0-9A-Za-z]|[.,-][0-9])"
+         rf"|\+(?:33{_DIGIT}{{9}}|{COUNTRY}{_DIGIT}{{7,11}})(?![0-9A-Za-z]|[./-][0-9])|{FRENCH})")
+CARD = (r"(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{1,7}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})"
+        r"(?![0-9A-Fa-f])")
 CREDENTIAL = r"(?=[0-9A-Fa-f]*[A-Fa-f])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
 PERSONAL = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![0-9A-Za-z.+-])(?:{ADDRESS}|{DATE}|{NATIONAL_ID}|{PHONE}|{CARD}"
             rf"|{CREDENTIAL})")
@@ -81,16 +90,20 @@ def _luhn(digits: str) -> str:
 
 
 def _card(m: str) -> str:
+    """Permute a card number; digits that fail the Luhn check are no card and stay."""
     body = "left(d, length(d) - 1)"
-    last = f"cast((cast(right(d, 1) AS int) - {_luhn(body)} + 10 + {_luhn('e')}) % 10 AS string)"
+    moved = let("e", _digits("card", body), _refilled(m, f"concat(e, cast({_luhn('e')} AS string))"))
     return let("d", f"regexp_replace({m}, '[^0-9]', '')",
-                let("e", _digits("card", body), _refilled(m, f"concat(e, {last})")))
+               f"IF(cast(right(d, 1) AS int) = {_luhn(body)}, {moved}, {m})")
 
 
 def _phone(m: str) -> str:
-    """Permute the last ten digits; a country code stays."""
+    """Permute the digits after the country code, or after the leading 0 of a French number."""
+    pattern = quoted(rf"^(?:[+]({COUNTRY})|(?={FRENCH}$)(0))")
+    code = f"concat(regexp_extract({m}, {pattern}, 1), regexp_extract({m}, {pattern}, 2))"
+    rest = let("r", "substr(d, length(c) + 1)", _digits("phone", "r"))
     return let("d", f"regexp_replace({m}, '[^0-9]', '')",
-                let("e", f"concat(left(d, length(d) - 10), {_digits('phone', 'right(d, 10)')})", _refilled(m, "e")))
+               let("c", code, let("e", f"concat(c, {rest})", _refilled(m, "e"))))
 
 
 def _national_id(m: str) -> str:

@@ -204,6 +204,21 @@ def test_pseudonyms_keep_formats_and_link_equal_values(spark):
     assert re.fullmatch(r"on \d{4}-\d\d-\d\d, not 2024-02-30", text[3]) and "2024-02-29" not in text[3]
 
 
+def test_pseudonyms_of_phones_and_cards_in_other_formats(spark):
+    # All numbers here are made up for the test.
+    hidden = ["+12125550123", "2125550123", "+33 1 99 00 12 34", "01 99 00 12 34", "+49 30 23125 123", "3782 822463 10005",
+              "+44 (20) 7946 0018", "378282246310005"]
+    kept = ["1700000000000", "4111111111111112", "4111 1111 1111 1112", "1700000000", "3.2125550123"]
+    rows = [(i, f"see {x} 2024.") for i, x in enumerate(hidden + kept)]
+    new = by_id(pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "made-up secret"), "text")
+    for i, x in enumerate(hidden):
+        shape = re.sub("[0-9]", "[0-9]", re.sub("([+().])", r"\\\1", x))
+        assert new[i] != rows[i][1] and re.fullmatch(rf"see {shape} 2024\.", new[i]), (x, new[i])
+    assert [new[i + len(hidden)] for i in range(len(kept))] == [t for _, t in rows[len(hidden):]]
+    assert new[0][4:6] == "+1" and new[0][6:16] == new[1][4:14]
+    assert new[2].startswith("see +33 ") and new[2][8:20] == new[3][5:17] and new[4].startswith("see +49 ")
+
+
 def test_separators_across_blocks(spark, docs, empty):
     ids, bounds = encoder(tokenizer_file()).encode(TEXTS, None)
     assert by_id(count_tokens(docs), "n_tokens") == dict(enumerate(np.diff(bounds).tolist()))

@@ -14,6 +14,7 @@ from starmart.llm.licenses import license_notices
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.pseudonyms import pseudonymize
 from starmart.llm.shipping import send_package
+from starmart.llm.token_ids import with_checksums
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,8 +33,8 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every document in training sequences of 2,048 tokens."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"))
+    """Place of every document in training sequences of 2,048 tokens, with checksums of its tokens."""
+    return with_checksums(packing.pack_documents(_table(spark, tables_dir, "documents")))
 
 
 def encode_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ raises the sum of squared fills; sequences that run empty disappear.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import Workspace
-from starmart.llm.token_ids import encoded, tokenizer_file
+from starmart.llm.token_ids import encoded, id_lists, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 20_000
@@ -102,20 +101,22 @@ def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> np.ndarray:
 def _pieces(path: str, capacity: int, last: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, bounds in encoded(batches, path, last):
-            rows = [(i, p, at - a, min(capacity, b - at), zlib.crc32(ids[at:min(at + capacity, b)]))
+            rows = [(i, p, at - a, min(capacity, b - at))
                     for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
                     for p, at in enumerate(range(a, b, capacity))]
-            doc, piece, start, length, crc = (pa.array(x, pa.int64()) for x in zip(*rows))
-            yield pa.RecordBatch.from_arrays([doc_ids.take(doc), piece.cast(pa.int32()), start, length, crc],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+            doc, piece, start, length = (pa.array(x, pa.int64()) for x in zip(*rows))
+            lists = id_lists(ids, np.concatenate([[0], np.cumsum(length.to_numpy())]))
+            yield pa.RecordBatch.from_arrays([doc_ids.take(doc), piece.cast(pa.int32()), start, length, lists],
+                                             ["doc_id", "piece", "start", "length", "ids"])
     return run
 
 
-def _pack_group(rows: pd.DataFrame) -> pd.DataFrame:
-    lengths = rows["length"].to_numpy()
-    rows["sequence_id"] = (rows["part"].to_numpy(np.int64) << 32) + pack(lengths)
-    rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
-    return rows.drop(columns="part")
+def _pack_group(rows: pa.Table) -> pa.Table:
+    lengths = rows.column("length").to_numpy()
+    sequence = (rows.column("part").to_numpy() << 32) + pack(lengths)
+    offset = pd.Series(lengths).groupby(sequence).cumsum().to_numpy() - lengths
+    return (rows.drop_columns("part").append_column("sequence_id", pa.array(sequence, pa.int64()))
+            .append_column("offset", pa.array(offset, pa.int64())))
 
 
 def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = SEQUENCE_TOKENS,
@@ -124,13 +125,12 @@ def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = SEQ
 
     ``docs`` needs doc_id and text; other columns are ignored. A document's tokens are the ids of
     its whole text (null: empty), then the id ``last``. Returns one row per piece: doc_id, piece
-    (from 0), start (tokens of the document before it), length, ids_crc32 (of the ids as
-    little-endian 32-bit integers), sequence_id and offset (place in the sequence). Repeated rows
-    are packed each.
+    (from 0), start (tokens of the document before it), length, ids (its tokens), sequence_id and
+    offset (place in the sequence). Repeated rows are packed each.
     """
     space = Workspace(docs.sparkSession, "packing")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+    columns = f"doc_id {kind}, piece int, start long, length long, ids array<int>"
     pieces = space.save(docs.select("doc_id", "text").mapInArrow(
         _pieces(path or tokenizer_file(), capacity, last), columns), "pieces")
     full = pieces.where(F.col("length") == capacity).select(
@@ -138,5 +138,5 @@ def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = SEQ
     rest = pieces.where(F.col("length") < capacity)
     groups = max(1, -(-rest.count() // GROUP_PIECES))
     dealt = rest.withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    packed = dealt.groupBy("part").applyInPandas(_pack_group, f"{columns}, sequence_id long, offset long")
+    packed = dealt.groupBy("part").applyInArrow(_pack_group, f"{columns}, sequence_id long, offset long")
     return full.union(packed)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import Workspace, open_store
-from starmart.llm.token_ids import encoded, tokenizer_file
+from starmart.llm.token_ids import encoded, id_lists, tokenizer_file, with_checksums
 
 HEADER = struct.Struct("<4s5I")
 MAGIC = b"TKS1"
@@ -166,18 +166,18 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names, lengths, ids = decode(file.read(row["size"]))
             ends = np.cumsum(lengths, dtype=np.int64)
             starts = ends - lengths
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.int64()), pa.array(row["before"] + starts), pa.array(lengths.astype(np.int64)),
-                 pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+                 id_lists(ids, np.concatenate([[0], ends]))], ["doc_id", "start", "n_tokens", "ids"])
 
 
 def read_token_files(segments: DataFrame) -> DataFrame:
-    """Decode segments in parallel: doc_id, start (tokens before it in all files), n_tokens, ids_crc32."""
+    """Decode segments in parallel: doc_id, start (tokens before it in all files), n_tokens, ids."""
     return segments.repartition("file", "at").mapInArrow(
-        _read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+        _read, "doc_id long, start long, n_tokens long, ids array<int>")
 
 
 def round_trip(docs: DataFrame, path: str | None = None, last: int = 1) -> DataFrame:
-    """Store ``docs`` (doc_id, text; null text: empty) in token files and list what they hold."""
-    return read_token_files(write_token_files(docs, Workspace(docs.sparkSession, "token-codec"), path, last))
+    """Store ``docs`` (doc_id, text; null text: empty) in token files and list what they hold, with checksums."""
+    return with_checksums(read_token_files(
+        write_token_files(docs, Workspace(docs.sparkSession, "token-codec"), path, last)))

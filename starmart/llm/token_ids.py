@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import string
+import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from starmart.llm.words import spread
 
@@ -130,3 +132,24 @@ def encoded(batches: Iterator[pa.RecordBatch], path: str, last: int | None,
             if size >= block_chars or i == len(texts):
                 yield batch.column(0).slice(start, i - start), *tool.encode(texts[start:i], last)
                 start, size = i, 0
+
+
+def id_lists(ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """The ids between each two bounds as one list."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
+
+
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = batch.schema.get_field_index("ids")
+        lists = batch.column(at)
+        bounds, ids = lists.offsets.to_pylist(), lists.values.to_numpy()
+        sums = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
+        yield batch.set_column(at, "ids_crc32", sums)
+
+
+def with_checksums(frame: DataFrame) -> DataFrame:
+    """Replace the lists in column ids by ids_crc32, of the ids as little-endian 32-bit integers."""
+    columns = ", ".join("ids_crc32 long" if f.name == "ids" else f"`{f.name}` {f.dataType.simpleString()}"
+                        for f in frame.schema)
+    return frame.mapInArrow(_checksums, columns)

@@ -134,7 +134,7 @@ def test_packing_places_every_token_once(docs, empty):
     for doc, part in rows.sort_values("piece").groupby("doc_id"):
         own = ids[bounds[doc]:bounds[doc + 1]]
         assert part["length"].sum() == len(own)
-        assert [zlib.crc32(own[a:a + n]) for a, n in zip(part["start"], part["length"])] == part["ids_crc32"].tolist()
+        assert [own[a:a + n].tolist() for a, n in zip(part["start"], part["length"])] == [list(x) for x in part["ids"]]
     ends = rows.groupby("sequence_id")["length"].cumsum()
     assert (ends - rows["length"] == rows["offset"]).all() and ends.max() <= 2048
     assert rows["sequence_id"].nunique() == math.ceil(len(ids) / 2048)
@@ -153,6 +153,9 @@ def test_token_files_round_trip(docs, empty):
     want = {i: (int(a), int(b - a), zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))}
     assert by_id(token_codec.round_trip(docs), "start", "n_tokens", "ids_crc32") == want
     assert token_codec.round_trip(empty).count() == 0
+    files = token_codec.write_token_files(docs, Workspace(docs.sparkSession, "test-token-files"))
+    assert by_id(token_codec.read_token_files(files), "ids") == {
+        i: ids[a:b].tolist() for i, (a, b) in enumerate(zip(bounds, bounds[1:]))}
 
 
 def test_token_segments_notice_damage():

@@ -117,6 +117,7 @@ def write_archives(pages: DataFrame, space: Workspace) -> DataFrame:
 
     Of pages with equal payloads of at least 100 bytes, the one with the smallest page_id is a
     full response and the others are revisits of it. Pages without an id are always responses.
+    If one page_id has several payloads, a revisit's digest tells which response it refers to.
     """
     store, where = open_store(f"{space.path}/archives")
     store.create_dir(where)
@@ -124,8 +125,8 @@ def write_archives(pages: DataFrame, space: Workspace) -> DataFrame:
     large = pages.where((F.octet_length("html") >= MIN_REVISIT_BYTES) & F.col("page_id").isNotNull())
     first = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = (large.select("page_id", "digest").join(first, "digest").where("page_id <> refers_to")
-                .select("page_id", "refers_to").distinct())
-    return space.save(pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "digest", "refers_to")
+                .select("page_id", "digest", "refers_to").distinct())
+    return space.save(pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "refers_to")
                       .mapInArrow(_write(f"{space.path}/archives"), "file string, n_records long"), "packages")
 
 

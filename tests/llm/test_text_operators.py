@@ -267,6 +267,17 @@ def test_web_archives_round_trip(spark):
     assert web_archives.round_trip(frame.limit(0)).count() == 0
 
 
+def test_archives_keep_all_payloads_of_one_page(spark):
+    a, b, c = ("<p>" + x * 100 for x in "abc")
+    frame = spark.createDataFrame([(1, "u", a), (2, "u", b), (3, "u", a), (3, "u", b), (3, "u", c)],
+                                  "page_id long, url string, html string")
+    found = web_archives.round_trip(frame).select("page_id", "payload_digest", "record_type", "refers_to").collect()
+    digest = {x: hashlib.sha256(x.encode()).hexdigest() for x in (a, b, c)}
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (1, digest[a], "response", None), (2, digest[b], "response", None), (3, digest[a], "revisit", 1),
+        (3, digest[b], "revisit", 2), (3, digest[c], "response", None)], key=str)
+
+
 def test_zip_directories_with_64_bit_fields(tmp_path):
     with zipfile.ZipFile(tmp_path / "a.zip", "w") as z:
         z.writestr("packed", "p" * 99, zipfile.ZIP_DEFLATED)

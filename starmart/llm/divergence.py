@@ -2,9 +2,11 @@
 
 Each document gets two histograms: characters by class, and the most common words of the
 supported languages against all other words. A language reference is the median class mix and
-the pooled common-word mix of the corpus's own documents in that language; the median ignores
-junk as long as most documents are text. The Jensen-Shannon distance to the nearest reference
-decides. Short texts give noisy histograms, so each distance has a minimum length.
+the pooled common-word mix of the corpus's own documents in that language that pass the base
+rules; the median ignores junk as long as most documents are text. The Jensen-Shannon distance to
+the reference of a document's own language decides. A language that is unknown or has too few
+documents has no reference; its documents are held against the nearest of all references. Short
+texts give noisy histograms, so each distance has a minimum length.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ MAX_CHAR_DISTANCE = 0.16
 MAX_WORD_DISTANCE = 0.45
 MIN_CHARS = 200
 MIN_WORDS = 100
-MAX_LANGUAGES = 64
+MIN_DOCUMENTS = 20
 _WHITE = "[ \\t-\\r]+"
 _POSITION_BITS = 24
 
@@ -99,30 +101,41 @@ def _distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
-def language_references(docs: DataFrame) -> list[dict]:
+def language_references(docs: DataFrame) -> dict[str, dict]:
     """The usual character and common-word mix of each language, from all documents of ``docs``.
 
-    At most ``MAX_LANGUAGES`` references are made, for the most frequent values of lang.
+    Only documents past the base rules count, and a language needs ``MIN_DOCUMENTS`` of them.
     """
     text = "coalesce(text, '')"
-    mixes = docs.where(F.length("text") >= MIN_CHARS).select("lang", F.slice(F.expr(_char_mix(text)), 1, 6).alias("chars"),
+    passed = let("v", _words(text), f"size(v) >= 50 AND 100 * {_repeated_words('v')} <= 50 * size(v)")
+    usable = docs.where((F.col("lang") != "") & (F.length("text") >= MIN_CHARS)).where(passed)
+    mixes = usable.select("lang", F.slice(F.expr(_char_mix(text)), 1, 6).alias("chars"),
                         F.expr(let("v", _words(text), _word_mix("v"))).alias("words"))
     shares = mixes.select("lang", _shares(F.col("chars")).alias("chars"), "words")
     found = shares.groupBy("lang").agg(
         F.count("*").alias("n"),
         F.array(*(F.percentile_approx(F.col("chars")[i], 0.5, 1000) for i in range(6))).alias("chars"),
         F.array(*(F.sum(F.col("words")[i]) for i in range(len(COMMON_WORDS) + 1))).alias("words"))
-    rows = found.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()
-    return [{name: [x / (sum(r[name]) or 1) for x in r[name]] for name in ("chars", "words")} for r in rows]
+    return {r["lang"]: {name: [x / (sum(r[name]) or 1) for x in r[name]] for name in ("chars", "words")}
+            for r in found.where(F.col("n") >= MIN_DOCUMENTS).collect()}
 
 
-def quality_of(references: list[dict]) -> Column:
-    """Quality measures of the column text against language references, as a struct.
+def _known(references: dict[str, dict]) -> Column:
+    """The references as a constant map."""
+    def shares(values: list[float]) -> str:
+        return f"array({', '.join(f'{x!r}D' for x in values)})"
+    return F.expr("map(" + ", ".join(
+        f"{quoted(lang)}, named_struct('chars', {shares(r['chars'])}, 'words', {shares(r['words'])})"
+        for lang, r in references.items()) + ")")
+
+
+def quality_of(references: dict[str, dict]) -> Column:
+    """Quality measures of the column text against the reference of the column lang, as a struct.
 
     Fields: n_words, word_chars, n_symbols, n_dup_lines (lines equal to an earlier one),
     n_repeat_words (words in repeated three-word windows), base_failed (under 50 words, or more
-    than half of them repeated), char_distance and word_distance (null below the minimum length),
-    kept. A null or empty text has no words and fails.
+    than half of them repeated), char_distance and word_distance (null below the minimum length or
+    without any reference), kept. A null or empty text has no words and fails.
     """
     counts = let("t", "coalesce(text, '')", let("v", _words("t"), (
         "named_struct('n_words', cast(size(v) AS bigint), 'chars', " + _char_mix("t") + ", 'words', " + _word_mix("v")
@@ -132,8 +145,6 @@ def quality_of(references: list[dict]) -> Column:
     def judged(m: Column) -> Column:
         n, chars = m["n_words"], F.slice(m["chars"], 1, 6)
         failed = (n < 50) | (100 * m["n_repeat_words"] > 50 * n)
-        known = F.array(*(F.struct(F.array(*map(F.lit, r["chars"])).alias("chars"),
-                                   F.array(*map(F.lit, r["words"])).alias("words")) for r in references))
         shares = F.struct(_shares(chars).alias("chars"), _shares(m["words"]).alias("words"))
 
         def against(r: Column, own: Column) -> Column:
@@ -150,9 +161,14 @@ def quality_of(references: list[dict]) -> Column:
                 m["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"),
                 char.alias("char_distance"), word.alias("word_distance"), (~failed & ~far).alias("kept"))
 
-        best = F.transform(F.array(shares), lambda own: F.array_min(
-            F.transform(known, lambda r: against(r, own))))[0] if references else F.lit(None).cast(
-            "struct<both:double,char:double,word:double>")
+        if references:
+            known = _known(references)
+            language = F.try_element_at(known, F.col("lang"))
+            fitting = F.when(language.isNotNull(), F.array(language)).otherwise(F.map_values(known))
+            best = F.transform(F.array(shares), lambda own: F.array_min(
+                F.transform(fitting, lambda r: against(r, own))))[0]
+        else:
+            best = F.lit(None).cast("struct<both:double,char:double,word:double>")
         return F.transform(F.array(best), verdict)[0]
 
     return F.transform(F.array(F.expr(counts)), judged)[0]

@@ -128,6 +128,16 @@ def test_symbols_between_words_are_no_text(spark):
     assert not found.pop(99) and all(found.values())
 
 
+def test_rare_languages_make_no_reference(spark):
+    rows = [(i, sentence(i, 200), "en") for i in range(20)]
+    # Made up for the test: symbols inside the words, under languages that few documents have.
+    rows += [(100 + i, sentence(100 + i, 200).replace(" ", "#$% "), lang) for i, lang in enumerate(["xx", None, ""])]
+    rows += [(200, sentence(200, 200), "yy"), (201, sentence(201, 200), None)]
+    found = by_id(quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")), "kept", "base_failed")
+    assert not any(failed for _, failed in found.values())
+    assert {i for i, (kept, _) in found.items() if not kept} == {100, 101, 102}
+
+
 def test_packing_places_every_token_once(docs, empty):
     ids, bounds = encoder(tokenizer_file()).encode(TEXTS, 0)
     rows = pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])

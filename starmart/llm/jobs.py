@@ -5,14 +5,18 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm import packing, separators, token_codec, web_archives
+from starmart.llm.alignment import aligned_tokens
 from starmart.llm.contamination import benchmark_hits
 from starmart.llm.divergence import quality
+from starmart.llm.embedding_join import similar_vectors
 from starmart.llm.language_model import score_texts
 from starmart.llm.licenses import license_notices
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.pseudonyms import pseudonymize
+from starmart.llm.ranked_search import rank_documents
 from starmart.llm.shipping import send_package
 from starmart.llm.token_ids import with_checksums
 
@@ -78,3 +82,20 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model score of every document, learned from the documents themselves."""
     return score_texts(_table(spark, tables_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    found = aligned_tokens(_table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def group_similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of nearly equal embeddings, and the one of each group to keep."""
+    return similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

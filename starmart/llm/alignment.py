@@ -37,8 +37,8 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 # A cut that no token crosses: one space between two characters that are no white space.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
-BLOCK_CHARS = 12_000_000
-MAX_WORDS = 600_000
+BLOCK_CHARS = 6_000_000
+MAX_WORDS = 400_000
 _SHIFT = 20
 _aligners: dict[tuple[str, str], WordAligner] = {}
 
@@ -250,6 +250,7 @@ def group_texts(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray,
 def _finish(highest: np.ndarray):
     """Results of a block's documents; ``highest``: for every id of the first tokenizer, its best count."""
     def run(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        _aligners.clear()  # this worker may have aligned words before; it needs the memory now
         is_table = pc.is_null(rows["words"])
         table = {name: c[0].values.to_numpy() for name, c in
                  zip(rows.column_names, rows.filter(is_table).columns) if name not in ("block", "doc_id", "words")}

@@ -531,8 +531,8 @@ def publish_mart_snapshot(spark: SparkSession, tables_dir: str,
     before = snapshots.published_tables(spark, root)
     counts = promote_mart(spark, tables_dir, root)
     after = snapshots.published_tables(spark, root)
-    rows = [(name, after[name], before.get(name)) for name in sorted(after)]
-    paths = spark.createDataFrame(rows, "table_name string, snapshot string, previous_snapshot string")
+    rows = [(name, after[name].slices, before[name].slices if before else None) for name in sorted(after)]
+    paths = spark.createDataFrame(rows, "table_name string, snapshot map<string,string>, previous_snapshot map<string,string>")
     return paths.join(counts, "table_name")
 
 

@@ -169,6 +169,38 @@ def merge_reduced(state: DataFrame, reduced: DataFrame, keys: Sequence[str], ver
     return j.select(*out, action.alias(ACTION))
 
 
+def changed_rows(stored: DataFrame | None, reduced: DataFrame, keys: Sequence[str], version: str,
+                 row_cols: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
+    """The rows that a newer-wins merge inserts or replaces, by the rules of ``merge_reduced``.
+
+    Only these come out: keys and ``row_cols`` as they are after the merge, ``_action`` ('inserted'
+    or 'updated') and ``old``, the stored row (a struct; NULL for new keys, absent without ``stored``).
+    The stored table is on the outer side of no join, so a small batch is broadcast to it; the
+    changed rows are checkpointed, so later steps start from them alone.
+    """
+    keys = list(keys)
+    first_null = F.col(f"first.{version}").isNull()
+    inserted = F.lit(True)
+    rows = reduced
+    if stored is not None:
+        best, old = F.col(f"best.{version}"), F.col(f"old.{version}")
+        matched = reduced.select(*keys).join(stored.select(*keys, F.struct("*").alias("old")), keys)
+        found = reduced.join(matched, keys, "left").where(F.col("old").isNull() | F.coalesce(best > old, F.lit(False)))
+        rows = found.checkpoint()
+        inserted = F.col("old").isNull()
+    out = []
+    for c in row_cols:
+        if c in keys:
+            continue
+        new = F.col(f"first.{c}") if c in insert_only else F.when(
+            first_null, F.col(f"first.{c}")).otherwise(F.col(f"best.{c}"))
+        if stored is not None:
+            new = F.when(inserted, new).otherwise(F.col(f"old.{c}" if c in insert_only else f"best.{c}"))
+        out.append(new.alias(c))
+    action = F.when(inserted, "inserted").otherwise("updated").alias(ACTION)
+    return rows.select(*keys, *out, action, *(["old"] if stored is not None else []))
+
+
 def batch_actions(rows: DataFrame, keys: Sequence[str], version: str, batch: str,
                   row_cols: Sequence[str], tiebreak: Sequence[Column] = ()) -> DataFrame:
     """What each batch did to each key when ordered batches are merged newer-wins.

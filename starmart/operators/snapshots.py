@@ -4,13 +4,16 @@ A table is a folder of numbered snapshot folders (``v00000001`` ...). A
 snapshot is complete once Spark's commit has written its ``_SUCCESS``
 marker; readers take the highest complete snapshot, so a half-written one
 is never seen and the previous one stays readable. Several tables publish
-together through a numbered manifest written last. This is a small helper
+together through a numbered manifest written last. A large table may lie in
+slices, of which a new version rewrites some and takes over the others. This is a small helper
 around folder naming, not a transaction log: it assumes one writer.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,17 +103,42 @@ def manifest_root(mart_root: str) -> str:
     return f"{mart_root.rstrip('/')}/_manifests"
 
 
-def publish_manifest(spark: SparkSession, mart_root: str, version: int, tables: dict[str, str],
+@dataclass
+class StoredTable:
+    """Where one table of a published version lies: a folder per slice, and its columns as DDL.
+
+    ``changes`` is the folder of the rows that the load changed; None if the load built the table
+    or left it alone. A table that isn't sliced has one slice named ''.
+    """
+
+    layout: str
+    slices: dict[str, str]
+    changes: str | None = None
+
+    def read(self, spark: SparkSession, slices: Collection[str] | None = None, layout: str | None = None) -> DataFrame:
+        """Rows of all or some slices; columns that ``layout`` has and the files lack are NULL."""
+        paths = [path for name, path in self.slices.items() if slices is None or name in slices]
+        layout = layout or self.layout
+        return spark.read.schema(layout).parquet(*paths) if paths else spark.createDataFrame([], layout)
+
+
+def written_slices(spark: SparkSession, path: str) -> dict[str, str]:
+    """Slice name -> folder, of a table written with ``partitionBy('slice')``."""
+    return {name.split("=", 1)[1]: f"{path}/{name}" for name, _ in _fs_list(spark, path) if name.startswith("slice=")}
+
+
+def publish_manifest(spark: SparkSession, mart_root: str, version: int, tables: dict[str, StoredTable],
                      counts: dict[str, dict[str, int]]) -> str:
-    """Record which snapshot of each table forms mart version ``version``, and what the load did.
+    """Record which folders form mart version ``version``, and what the load did.
 
     Readers switch to the version once its manifest is complete.
     """
-    rows = [(version, name, path, *[counts[name][c] for c in COUNTS])
-            for name, path in sorted(tables.items())]
-    ddl = "load_id bigint, table_name string, path string, " + ", ".join(f"{c} bigint" for c in COUNTS)
+    rows = [(version, name, t.layout, t.slices, t.changes, *[counts[name][c] for c in COUNTS])
+            for name, t in sorted(tables.items())]
+    ddl = ("load_id bigint, table_name string, layout string, slices map<string,string>, changes string, "
+           + ", ".join(f"{c} bigint" for c in COUNTS))
     manifest = spark.createDataFrame(rows, ddl).withColumn("loaded_at", F.current_timestamp())
-    return write_snapshot(manifest.coalesce(1), manifest_root(mart_root), version)
+    return write_once(manifest.coalesce(1), manifest_root(mart_root), version)
 
 
 def manifests(spark: SparkSession, mart_root: str) -> DataFrame:
@@ -118,9 +146,15 @@ def manifests(spark: SparkSession, mart_root: str) -> DataFrame:
     return spark.read.parquet(*complete_snapshots(spark, manifest_root(mart_root)).values())
 
 
-def published_tables(spark: SparkSession, mart_root: str) -> dict[str, str]:
-    """Table name -> snapshot path of the latest published mart version (empty when none)."""
-    manifest = read_latest(spark, manifest_root(mart_root))
-    if manifest is None:
+def published_tables(spark: SparkSession, mart_root: str, version: int | None = None) -> dict[str, StoredTable]:
+    """The tables of a published mart version, by default the latest (empty when there is none)."""
+    found = complete_snapshots(spark, manifest_root(mart_root))
+    if not found:
         return {}
-    return {r["table_name"]: r["path"] for r in manifest.select("table_name", "path").collect()}
+    manifest = spark.read.parquet(found[version or max(found)])
+    return {r["table_name"]: StoredTable(r["layout"], r["slices"], r["changes"]) for r in manifest.collect()}
+
+
+def read_published(spark: SparkSession, mart_root: str, version: int | None = None) -> dict[str, DataFrame]:
+    """Table name -> rows of a published mart version, by default the latest."""
+    return {name: t.read(spark) for name, t in published_tables(spark, mart_root, version).items()}

@@ -52,12 +52,12 @@ def seed_dim_unit(spark: SparkSession) -> DataFrame:
 
 def build_dim_unit(incidents: DataFrame, dim: DataFrame | None = None,
                    keep_first_seen: bool = False) -> DataFrame:
-    """Discover units, recompute every member's service level and keep stored keys and notes."""
+    """Discover units and classify the new ones; stored members stay as they are."""
     spark = incidents.sparkSession
     dim = seed_dim_unit(spark) if dim is None else dim
     grown = extend_dimension(dim, unit_members(incidents), ["unit_code"], "unit_key",
                              _first_seen_order("unit_code"))
-    grown = grown.withColumn("service_level", service_level(F.col("unit_code")))
+    grown = grown.withColumn("service_level", F.coalesce("service_level", service_level(F.col("unit_code"))))
     cols = ddl_columns(DIM_UNIT_DDL) + ([FIRST_SEEN] if keep_first_seen else [])
     return grown.select(*cols)
 

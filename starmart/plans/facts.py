@@ -9,6 +9,8 @@ dimension is broadcast unconditionally.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from starmart.operators.merge import (batch_actions, fold_into_empty, merge_redu
                                       reduce_batches)
 from starmart.operators.reshape import unpivot_structs
 from starmart.plans.dimensions import UNKNOWN_CODE
-from starmart.plans.versions import version_tiebreak
+from starmart.plans.versions import latest_versions_first_exported, row_digest, version_tiebreak
 from starmart.sources.schemas import (FACT_INCIDENT_COLUMNS, FACT_PROCEDURE_COLUMNS,
                                       FACT_VITAL_COLUMNS, INCIDENT_STAGE_COLUMNS,
                                       PROCEDURES_STAGE_COLUMNS)
@@ -90,7 +92,7 @@ def incident_row_columns() -> list[str]:
 def reduce_incident_batches(keyed_rows: DataFrame, batch: str = "exported_at") -> DataFrame:
     """Per report, the candidates of a run of ordered export batches (see ``reduce_batches``)."""
     return reduce_batches(keyed_rows, ["pcr_number"], "last_modified", batch,
-                          incident_row_columns(), [F.col("export_file")])
+                          incident_row_columns(), [F.col("export_file"), row_digest(INCIDENT_COPIED)])
 
 
 def merge_incident_batches(keyed_rows: DataFrame, state: DataFrame | None = None,
@@ -115,7 +117,23 @@ def merge_incident_batches(keyed_rows: DataFrame, state: DataFrame | None = None
 def incident_batch_actions(keyed_rows: DataFrame, batch: str = "exported_at") -> DataFrame:
     """Per (report, batch): whether the batch inserted, updated or left the report unchanged."""
     return batch_actions(keyed_rows, ["pcr_number"], "last_modified", batch,
-                         incident_row_columns(), [F.col("export_file")])
+                         incident_row_columns(), [F.col("export_file"), row_digest(INCIDENT_COPIED)])
+
+
+def incident_candidates(incidents: DataFrame, by_export: bool = False,
+                        tiebreak: Sequence[Column] = ()) -> DataFrame:
+    """What a merge needs of each report in a batch: its ``first`` and ``best`` version (see ``reduce_batches``).
+
+    The batch counts as one export, of whose tied versions the one exported first counts. With
+    ``by_export`` it is several exports, merged in order of ``exported_at``; of tied versions in one
+    of them, that with the greatest ``tiebreak`` counts.
+    """
+    rows = incidents.where(F.col("pcr_number").isNotNull())
+    if by_export:
+        return reduce_batches(rows, ["pcr_number"], "last_modified", "exported_at", INCIDENT_COPIED,
+                              [*tiebreak, row_digest(INCIDENT_COPIED)])
+    latest = latest_versions_first_exported(rows, [c for c in INCIDENT_COPIED if c not in ("pcr_number", "last_modified")])
+    return latest.select("pcr_number", F.struct(*INCIDENT_COPIED).alias("best")).withColumn("first", F.col("best"))
 
 
 # --------------------------------------------------------------------------- vitals
@@ -247,8 +265,12 @@ def merge_vital_fact(state: DataFrame, batch_fact: DataFrame) -> DataFrame:
 PROCEDURE_KEY = ["pcr_number", "procedure_key", "procedure_time"]
 
 
-def fact_procedure(procedures: DataFrame, dim_procedure: DataFrame) -> DataFrame:
-    """One row per (report, procedure, time): the newest version, flags parsed to booleans."""
+def fact_procedure(procedures: DataFrame, dim_procedure: DataFrame, by_export: bool = False) -> DataFrame:
+    """One row per (report, procedure, time): the newest version, flags parsed to booleans.
+
+    Of tied versions the one exported last counts, or with ``by_export`` the one exported first, as
+    when exports are merged one after the other.
+    """
     code = blank_to_null("procedure_code")
     base = (procedures
             .where(F.col("pcr_number").isNotNull() & F.col("procedure_time").isNotNull()
@@ -258,7 +280,7 @@ def fact_procedure(procedures: DataFrame, dim_procedure: DataFrame) -> DataFrame
     keyed = base.join(dim_procedure.select(F.col("procedure_code").alias("__code"),
                                            "procedure_key"), "__code", "inner")
     chosen = top_one_per_key(keyed, PROCEDURE_KEY,
-                             [F.col("last_modified").desc(),
+                             [F.col("last_modified").desc(), *([F.col("exported_at").asc()] if by_export else []),
                               *version_tiebreak(PROCEDURES_STAGE_COLUMNS)])
     return (chosen.withColumn("successful", boolean_token("successful"))
             .withColumn("prior_to_ems", boolean_token("prior_to_ems"))

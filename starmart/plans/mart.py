@@ -1,26 +1,36 @@
 """Loading, validating and publishing the whole mart.
 
 ``promote`` merges a batch of staged rows into the mart as last published, or
-builds the mart when there is none. Every table is written as a new
-snapshot, the written tables are checked against the mart's declared
-constraints, and only then a manifest naming them is published, so readers
-switch to the new mart all at once or not at all. The manifest also holds
-the load's statistics, so a load and its log lines appear together.
+builds the mart when there is none. A load first stores the rows it changes,
+with their old and new values, and then rewrites the parts of the tables they
+fall in. What it wrote is checked against the mart's declared constraints, and
+only then a manifest naming all parts is published, so readers switch to the
+new mart all at once or not at all. The manifest also holds the load's
+statistics, so a load and its log lines appear together.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import normalize_code
 from starmart.operators import checks, snapshots
 from starmart.operators.keys import extend_dimension
-from starmart.operators.merge import ACTION, insert_if_absent, merge_reduced
+from starmart.operators.merge import ACTION, changed_rows, insert_if_absent
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
 from starmart.plans.versions import latest_incident_versions
-from starmart.sources.schemas import FACT_INCIDENT_COLUMNS, FACT_PROCEDURE_COLUMNS
+from starmart.sources.schemas import (DIM_DESTINATION_DDL, DIM_DISPOSITION_DDL, DIM_PROCEDURE_DDL, DIM_UNIT_DDL,
+                                      DIM_VITAL_TYPE_DDL, FACT_INCIDENT_DDL, FACT_PROCEDURE_DDL, FACT_VITAL_DDL,
+                                      ddl_columns)
 
 DIMENSION_KEYS = {
     "dim_unit": ("unit_key", ["unit_code"]),
@@ -34,7 +44,13 @@ FACT_KEYS = {
     "fact_vital": facts.VITAL_KEY,
     "fact_procedure": facts.PROCEDURE_KEY,
 }
+LAYOUTS = {name: " ".join(ddl.split()) for name, ddl in {
+    "dim_unit": DIM_UNIT_DDL, "dim_destination": DIM_DESTINATION_DDL, "dim_disposition": DIM_DISPOSITION_DDL,
+    "dim_vital_type": DIM_VITAL_TYPE_DDL, "dim_procedure": DIM_PROCEDURE_DDL, "fact_incident": FACT_INCIDENT_DDL,
+    "fact_vital": FACT_VITAL_DDL, "fact_procedure": FACT_PROCEDURE_DDL}.items()}
 STATISTICS = snapshots.COUNTS
+SLICE = "slice"
+T = TypeVar("T")
 
 
 class ConstraintViolation(RuntimeError):
@@ -88,26 +104,13 @@ def build_facts(d: dict[str, DataFrame], incidents: DataFrame, vitals: DataFrame
     }
 
 
-def merge_fact(name: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """A stored fact after newer rows of the batch won; adds ``_action``."""
-    if name == "fact_vital":
-        return facts.merge_vital_fact(stored, batch)
-    columns, fixed = {"fact_incident": (FACT_INCIDENT_COLUMNS, facts.INCIDENT_INSERT_ONLY),
-                      "fact_procedure": (FACT_PROCEDURE_COLUMNS, [])}[name]
-    keys = FACT_KEYS[name]
-    reduced = (batch.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("best"))
-               .withColumn("first", F.col("best")))
-    return merge_reduced(stored, reduced, keys, "last_modified", columns, fixed).select(
-        *columns, ACTION)
-
-
 def compare_members(stored: DataFrame, grown: DataFrame, key: str) -> DataFrame:
-    """Mark each member of a grown dimension as 'inserted', 'updated' or 'unchanged'."""
+    """A grown dimension with the ``old`` row of each member and an ``_action``, such as 'unchanged'."""
     row = F.struct(*[F.col(c) for c in grown.columns])
-    old = stored.select(F.col(key), F.struct(*[F.col(c) for c in grown.columns]).alias("__old"))
-    action = (F.when(F.col("__old").isNull(), "inserted")
-              .when(F.col("__old").eqNullSafe(row), "unchanged").otherwise("updated"))
-    return grown.join(old, key, "left").select(*grown.columns, action.alias(ACTION))
+    old = stored.select(F.col(key), F.struct(*[F.col(c) for c in grown.columns]).alias("old"))
+    action = (F.when(F.col("old").isNull(), "inserted")
+              .when(F.col("old").eqNullSafe(row), "unchanged").otherwise("updated"))
+    return grown.join(old, key, "left").select(*grown.columns, action.alias(ACTION), "old")
 
 
 # --------------------------------------------------------------------------- constraints
@@ -168,62 +171,210 @@ def materialize(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 # --------------------------------------------------------------------------- loads
 
-def _write(changes: DataFrame, table_root: str, load_id: int) -> tuple[str, dict[str, int]]:
-    """Write a table marked with ``_action``; the same pass counts what the load did to it."""
-    seen = Observation()
-    action = F.col(ACTION)
-    counted = changes.observe(seen, F.count(F.lit(1)).alias("n_after"),
-                              F.count_if(action == "inserted").alias("n_inserted"),
-                              F.count_if(action == "updated").alias("n_updated"))
-    path = snapshots.write_snapshot(counted.drop(ACTION), table_root, load_id)
-    n = seen.get
-    n["n_before"] = n["n_after"] - n["n_inserted"]
-    n["n_unchanged"] = n["n_before"] - n["n_updated"]
-    return path, n
+def month_slice(time: str) -> Column:
+    """The slice of a fact row: the month of its time, as 202511, or 'none'."""
+    c = F.col(time)
+    return F.coalesce((F.year(c) * 100 + F.month(c)).cast("string"), F.lit("none"))
+
+
+def _together(spark: SparkSession, tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent steps at the same time, so that small ones don't wait for each other."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        started = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
+        return {name: step.result() for name, step in started.items()}
+
+
+class _Load:
+    """One load of a mart: its folders are new ones, so a broken load leaves nothing that readers see."""
+
+    def __init__(self, spark: SparkSession, mart_root: str, load_id: int):
+        self.spark, self.root = spark, mart_root.rstrip("/")
+        self.attempt = f"v{load_id:08d}-r{uuid.uuid4().hex[:8]}"
+        self.stored = snapshots.published_tables(spark, mart_root)
+        self.tables: dict[str, snapshots.StoredTable] = {}
+        self.counts: dict[str, dict[str, int]] = {}
+
+    def write(self, name: str, changes: DataFrame, keys: list[str], time: str | None = None) -> snapshots.StoredTable:
+        """Apply changed rows (see ``changed_rows``) to a table, rewriting only the slices they fall in.
+
+        A stored row stays in its slice for good; a new one goes to the slice of its ``time``.
+        """
+        layout, before = LAYOUTS[name], self.stored.get(name)
+        columns, path = ddl_columns(layout), f"{self.root}/{name}/{self.attempt}"
+        own = month_slice(time) if time else F.lit("")
+        if before is None:
+            seen = Observation()
+            new = changes.select(*columns, own.alias(SLICE)).observe(seen, F.count(F.lit(1)).alias("n"))
+            self._save(new, path, time)
+            self._keep(name, snapshots.StoredTable(layout, self._slices(path, time)), 0, seen.get["n"], 0)
+            return self.tables[name]
+
+        stored_slice = F.col(f"old.{SLICE}") if time else F.lit(None)
+        change_path = f"{self.root}/_changes/{name}/{self.attempt}"
+        changes.select(F.coalesce(stored_slice, own).alias(SLICE), ACTION, F.struct(*columns).alias("new"),
+                       F.when(F.col("old").isNotNull(), F.struct(*[F.col(f"old.{c}") for c in columns])).alias("old")
+                       ).write.parquet(change_path)
+        changes = self.spark.read.parquet(change_path).where(F.col(ACTION) != "unchanged")
+        found = changes.groupBy(SLICE, ACTION).count().collect()
+        n = {action: sum(r["count"] for r in found if r[ACTION] == action) for action in ("inserted", "updated")}
+        n_before, slices = self._n_before(name), dict(before.slices)
+        if found:
+            touched = {r[SLICE] for r in found}
+            updated = changes.where(F.col(ACTION) == "updated").select("new.*").select(*keys)
+            kept = with_slices(self.spark, before, layout, touched).join(updated, keys, "left_anti")
+            self._save(kept.unionByName(changes.select("new.*", SLICE)), path, time)
+            slices |= self._slices(path, time)
+        self._keep(name, snapshots.StoredTable(layout, slices, change_path if found else None), n_before,
+                   n["inserted"], n["updated"])
+        return self.tables[name]
+
+    def _save(self, rows: DataFrame, path: str, time: str | None) -> None:
+        if time:
+            rows.hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(path)
+        else:
+            rows.drop(SLICE).write.parquet(path)
+
+    def _slices(self, path: str, time: str | None) -> dict[str, str]:
+        return snapshots.written_slices(self.spark, path) if time else {"": path}
+
+    def _n_before(self, name: str) -> int:
+        if not hasattr(self, "previous"):
+            latest = self.spark.read.parquet(snapshots.complete_snapshots(
+                self.spark, snapshots.manifest_root(self.root))[max(snapshots.versions(
+                    self.spark, snapshots.manifest_root(self.root)))])
+            self.previous = {r["table_name"]: r["n_after"] for r in latest.collect()}
+        return self.previous[name]
+
+    def _keep(self, name: str, table: snapshots.StoredTable, n_before: int, inserted: int, updated: int) -> None:
+        self.tables[name] = table
+        self.counts[name] = dict(n_before=n_before, n_inserted=inserted, n_updated=updated,
+                                 n_unchanged=n_before - updated, n_after=n_before + inserted)
+
+    def rewritten(self, name: str) -> DataFrame:
+        """The rows of the slices that this load wrote."""
+        table = self.tables[name]
+        return table.read(self.spark, [s for s, path in table.slices.items() if self.attempt in path])
+
+
+def with_slices(spark: SparkSession, table: snapshots.StoredTable, layout: str,
+                slices: Collection[str] | None = None) -> DataFrame:
+    """Stored rows with the slice that each lies in."""
+    found = F.regexp_extract(F.col("_metadata.file_path"), "/slice=([^/]*)/", 1)
+    if not any(slices is None or s in slices for s in table.slices):
+        return table.read(spark, slices, layout).withColumn(SLICE, F.lit(""))
+    return table.read(spark, slices, layout).withColumn(SLICE, found)
+
+
+def _stored_slices(spark: SparkSession, table: snapshots.StoredTable | None, layout: str,
+                   batch: DataFrame) -> DataFrame | None:
+    """Rows of the slices that hold a report of the batch; finding them reads one column."""
+    if table is None:
+        return None
+    keys = with_slices(spark, table, layout).select("pcr_number", SLICE)
+    held = keys.join(batch.select("pcr_number").distinct(), "pcr_number", "left_semi").select(SLICE).distinct()
+    return with_slices(spark, table, layout, {r[SLICE] for r in held.collect()})
+
+
+def _timed_slices(spark: SparkSession, table: snapshots.StoredTable | None, layout: str, staged: DataFrame,
+                  time: str) -> DataFrame | None:
+    """Rows of the slices in which the batch has times."""
+    if table is None:
+        return None
+    return with_slices(spark, table, layout, {r[0] for r in staged.select(month_slice(time)).distinct().collect()})
 
 
 def promote(spark: SparkSession, mart_root: str, incidents: DataFrame, vitals: DataFrame,
-            procedures: DataFrame, curation: DataFrame, catalog: DataFrame) -> DataFrame:
+            procedures: DataFrame, curation: DataFrame, catalog: DataFrame, load_id: int | None = None,
+            by_export: bool = False, tiebreak: Sequence[Column] = ()) -> DataFrame:
     """Merge staged rows into the mart and publish it if every constraint holds.
 
     A stored fact row is replaced only by a strictly newer version, so loading
-    the same rows again changes nothing. Dimensions are written before the facts that look them
-    up, so lookups broadcast by file size. On a violation nothing is published
-    and the previous mart stays current; each attempt writes under a number no
-    earlier attempt used, so a refused or broken load can simply be run again.
-    Incidents without a report number are left out.
+    the same rows again changes nothing. Facts lie in slices by month; a load
+    rewrites those in which it changes a row and takes over the files of all
+    others. Dimensions are written before the facts that look them up, so lookups broadcast by
+    file size, and only changed rows are looked up. Constraints are checked on what
+    was written. On a violation nothing is published and the previous mart
+    stays current; each attempt writes to folders of its own, so a refused or
+    broken load can simply be run again. Incidents without a report number are left out.
+
+    The staged rows are one batch, or with ``by_export`` a run of exports merged in order of
+    ``exported_at`` (``tiebreak``: see ``incident_candidates``). A given ``load_id`` is loaded once:
+    repeating it returns its log and changes nothing.
 
     Returns one row per mart table: table_name and the load's ``STATISTICS``.
     """
-    roots = {name: f"{mart_root.rstrip('/')}/{name}" for name in [*DIMENSION_KEYS, *FACT_KEYS]}
-    load_id = max(snapshots.next_version(spark, root)
-                  for root in [snapshots.manifest_root(mart_root), *roots.values()])
-    incidents = incidents.where(F.col("pcr_number").isNotNull())
-    stored = {name: spark.read.parquet(path)
-              for name, path in snapshots.published_tables(spark, mart_root).items()}
+    versions = snapshots.versions(spark, snapshots.manifest_root(mart_root))
+    load_id = load_id or max(versions, default=0) + 1
+    if load_id not in versions:
+        _merge(_Load(spark, mart_root, load_id), load_id, incidents.where(F.col("pcr_number").isNotNull()), vitals,
+               procedures, curation, catalog, by_export, tiebreak)
+    return load_log(spark, mart_root).where(F.col("load_id") == load_id).select("table_name", *STATISTICS)
+
+
+def _merge(load: _Load, load_id: int, incidents: DataFrame, vitals: DataFrame, procedures: DataFrame,
+           curation: DataFrame, catalog: DataFrame, by_export: bool, tiebreak: Sequence[Column]) -> None:
+    spark, stored = load.spark, load.stored
+    members = {name: stored[name].read(spark) for name in DIMENSION_KEYS if name in stored}
     grow = (incidents, catalog, curation, procedures)
-    grown = grow_dimensions(stored, *grow) if stored else build_dimensions(*grow)
-    written, counts = {}, {}
-
-    def write(name: str, changes: DataFrame) -> None:
-        written[name], counts[name] = _write(changes, roots[name], load_id)
-
-    for name, df in grown.items():
-        write(name, compare_members(stored[name], df, DIMENSION_KEYS[name][0]) if stored
-              else df.withColumn(ACTION, F.lit("inserted")))
-    current = {name: spark.read.parquet(path) for name, path in written.items()}
-    for name, df in build_facts(current, incidents, vitals, procedures).items():
-        write(name, merge_fact(name, stored[name], df) if stored
-              else df.withColumn(ACTION, F.lit("inserted")))
-    mart = {name: spark.read.parquet(path) for name, path in written.items()}
-    failed = [r["constraint_name"] for r in validate(mart).where("n_violations > 0").collect()]
+    grown = grow_dimensions(members, *grow) if members else build_dimensions(*grow)
+
+    def dimension(name: str) -> DataFrame:
+        key = DIMENSION_KEYS[name][0]
+        changes = compare_members(members[name], grown[name], key) if members else grown[name]
+        return load.write(name, changes, [key]).read(spark)
+
+    d = _together(spark, {name: partial(dimension, name) for name in DIMENSION_KEYS})
+
+    def incident_fact() -> None:
+        name = "fact_incident"
+        reduced = facts.incident_candidates(incidents, by_export, tiebreak)
+        old = _stored_slices(spark, stored.get(name), LAYOUTS[name], incidents)
+        changes = changed_rows(old, reduced, FACT_KEYS[name], "last_modified", facts.INCIDENT_COPIED,
+                               facts.INCIDENT_INSERT_ONLY)
+        keyed = facts.resolve_incident_keys(changes, d["dim_unit"], d["dim_destination"], d["dim_disposition"])
+        load.write(name, keyed, FACT_KEYS[name], "psap_call_time")
+
+    def timed_fact(name: str, staged: DataFrame, batch: DataFrame, time: str) -> None:
+        row = F.struct(*ddl_columns(LAYOUTS[name]))
+        reduced = batch.select(*FACT_KEYS[name], row.alias("best")).withColumn("first", F.col("best"))
+        old = _timed_slices(spark, stored.get(name), LAYOUTS[name], staged, time)
+        load.write(name, changed_rows(old, reduced, FACT_KEYS[name], "last_modified", ddl_columns(LAYOUTS[name])),
+                   FACT_KEYS[name], time)
+
+    def vital_fact() -> None:
+        extra = ("exported_at",) if by_export else ()
+        rows = facts.vital_measurements(vitals, d["dim_vital_type"], extra=extra)
+        batch = facts.merge_vital_batches(rows) if by_export else facts.fact_vital(rows)
+        timed_fact("fact_vital", vitals, batch, "vital_taken_time")
+
+    def procedure_fact() -> None:
+        batch = facts.fact_procedure(procedures, d["dim_procedure"], by_export)
+        timed_fact("fact_procedure", procedures, batch, "procedure_time")
+
+    _together(spark, {"fact_incident": incident_fact, "fact_vital": vital_fact, "fact_procedure": procedure_fact})
+    written = {name: load.rewritten(name) for name in FACT_KEYS}
+    failed = [r["constraint_name"] for r in validate({**d, **written}).where("n_violations > 0").collect()]
     if failed:
         raise ConstraintViolation(f"load {load_id} not published: {failed}")
-    snapshots.publish_manifest(spark, mart_root, load_id, written, counts)
-    return load_log(spark, mart_root).where(F.col("load_id") == load_id).select(
-        "table_name", *STATISTICS)
+    snapshots.publish_manifest(spark, load.root, load_id, load.tables, load.counts)
 
 
 def load_log(spark: SparkSession, mart_root: str) -> DataFrame:
-    """One row per published load and table: load_id, loaded_at, table_name, path, ``STATISTICS``."""
+    """One row per published load and table: load_id, loaded_at, table_name, ``STATISTICS`` and where it lies."""
     return snapshots.manifests(spark, mart_root)
+
+
+def table_changes(spark: SparkSession, mart_root: str, name: str, load_id: int | None = None) -> DataFrame:
+    """What a load (by default the latest) changed in a table: _action, ``new`` and ``old`` row.
+
+    ``_action`` is 'inserted' (``old`` is NULL) or 'updated'. A copy of the table as it was before,
+    with its ``old`` rows taken out and the ``new`` ones put in, is the table as it is after.
+    """
+    versions = snapshots.versions(spark, snapshots.manifest_root(mart_root))
+    load_id = load_id or max(versions)
+    table = snapshots.published_tables(spark, mart_root, load_id)[name]
+    if table.changes:
+        return spark.read.parquet(table.changes).where(F.col(ACTION) != "unchanged").drop(SLICE)
+    rows = table.read(spark) if load_id == min(versions) else table.read(spark, [])
+    row = F.struct(*[F.col(c) for c in rows.columns])
+    return rows.select(F.lit("inserted").alias(ACTION), row.alias("new"), F.when(F.lit(False), row).alias("old"))

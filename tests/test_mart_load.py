@@ -30,13 +30,11 @@ def promote(spark, root, staged, which="true"):
 def test_increment_keeps_keys_and_adds_up(spark, staged):
     root = new_work_dir(spark, "mart")
     promote(spark, root, staged, f"NOT {EARLY}")
-    first = snapshots.published_tables(spark, root)
-    before = {name: spark.read.parquet(path) for name, path in first.items()}
+    before = snapshots.read_published(spark, root)
 
     # Older exports come second: their members must get new keys above the stored ones.
     log = {r["table_name"]: r for r in promote(spark, root, staged, EARLY).collect()}
-    after = {name: spark.read.parquet(path)
-             for name, path in snapshots.published_tables(spark, root).items()}
+    after = snapshots.read_published(spark, root)
     for name, (key, natural) in mart.DIMENSION_KEYS.items():
         assert set(rows(before[name], key, *natural)) <= set(rows(after[name], key, *natural))
     for name, r in log.items():
@@ -46,7 +44,7 @@ def test_increment_keeps_keys_and_adds_up(spark, staged):
 
     again = promote(spark, root, staged, EARLY)
     assert again.where("n_inserted + n_updated > 0").count() == 0
-    assert mart.load_log(spark, root).count() == 3 * len(first)
+    assert mart.load_log(spark, root).count() == 3 * len(before)
 
 
 def test_refused_load_leaves_the_mart_and_can_be_repeated(spark, staged, monkeypatch):
@@ -63,7 +61,7 @@ def test_refused_load_leaves_the_mart_and_can_be_repeated(spark, staged, monkeyp
 
     monkeypatch.undo()
     assert promote(spark, root, staged).where("n_inserted + n_updated > 0").count() == 0
-    assert snapshots.published_tables(spark, root) != published
+    assert len(snapshots.versions(spark, snapshots.manifest_root(root))) == 2
 
 
 def test_edited_notes_survive(spark, staged):

@@ -378,3 +378,27 @@ def table_changes(spark: SparkSession, mart_root: str, name: str, load_id: int |
     rows = table.read(spark) if load_id == min(versions) else table.read(spark, [])
     row = F.struct(*[F.col(c) for c in rows.columns])
     return rows.select(F.lit("inserted").alias(ACTION), row.alias("new"), F.when(F.lit(False), row).alias("old"))
+
+
+def fact_changes(spark: SparkSession, mart_root: str, load_id: int | None = None) -> DataFrame:
+    """Every fact row that a load (by default the latest) inserted or replaced, with its versions before and after.
+
+    ``item`` is the type of a measurement or the code of a procedure, ``item_time`` its time.
+    """
+    version = snapshots.published_tables(spark, mart_root, load_id)
+    items = {"fact_vital": ("dim_vital_type", "vital_type_key", "vital_type_code", "vital_taken_time"),
+             "fact_procedure": ("dim_procedure", "procedure_key", "procedure_code", "procedure_time")}
+    out = None
+    for name in FACT_KEYS:
+        rows = table_changes(spark, mart_root, name, load_id)
+        item, time = F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz")
+        if name in items:
+            dim, key, code, time_column = items[name]
+            members = version[dim].read(spark).select(F.col(key).alias("key"), F.col(code).alias("code"))
+            rows = rows.join(members, F.col(f"new.{key}") == F.col("key"))
+            item, time = F.col("code"), F.col(f"new.{time_column}")
+        part = rows.select(F.lit(name).alias("table_name"), "new.pcr_number", item.alias("item"), time.alias("item_time"),
+                           F.col(ACTION).alias("change"), F.col("old.last_modified").alias("old_last_modified"),
+                           F.col("new.last_modified").alias("new_last_modified"))
+        out = part if out is None else out.unionByName(part)
+    return out

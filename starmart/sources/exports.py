@@ -15,10 +15,12 @@ a large share of the records.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.fields import csv_fields, fails_to_parse, has_bom, parse_typed, strip_bom
+from starmart.functions.fields import csv_fields, has_bom, parse_typed, strip_bom
 from starmart.sources.schemas import (INCIDENT_STAGE_DDL, PROCEDURES_STAGE_DDL, VITALS_STAGE_DDL,
                                       ddl_columns, ddl_types)
 
@@ -93,6 +95,15 @@ def files_without_column(export_lines: DataFrame, column: str = "pcr_number") ->
             .select("export_file"))
 
 
+def _compute_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that the optimizer doesn't copy into every later expression and filter that uses them."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def _parser(ddl_type: str) -> Callable[[Column], Column]:
+    return lambda c: parse_typed(c, ddl_type)
+
+
 def typed_records(export_lines: DataFrame, kind: str) -> DataFrame:
     """Data records of one kind, typed by header name, with the first rule each breaks.
 
@@ -100,32 +111,37 @@ def typed_records(export_lines: DataFrame, kind: str) -> DataFrame:
     ('field_count', 'missing_pcr', 'bad_value' or NULL when accepted),
     ``column_name`` and ``raw_value`` of the first failing typed field.
     """
-    ddl = KIND_LAYOUTS[kind]
-    types = ddl_types(ddl)
-    records = land_raw(export_lines.where(F.col("export_file").startswith(kind + "_")), 0)
-    heads = export_headers(export_lines.where(F.col("export_file").startswith(kind + "_")))
-    j = records.join(heads.select("export_file", "names"), "export_file", "left")
-    names, fields = F.col("names"), F.col("fields")
-    raw = {}
-    for c in types:
-        idx = F.array_position(names, F.lit(c)).cast("int")
-        raw[c] = F.when(idx > 0, F.try_element_at(fields, idx))
-    failing = [F.when(fails_to_parse(raw[c], t),
-                      F.struct(F.array_position(names, F.lit(c)).alias("pos"),
-                               F.lit(c).alias("column_name"), raw[c].alias("raw_value")))
-               for c, t in types.items() if t != "string"]
-    first_bad = F.array_min(F.filter(F.array(*failing), lambda x: x.isNotNull()))
-    count_ok = names.isNotNull() & (F.col("n_fields") == F.size(names))
-    reason = F.when(~count_ok, F.lit("field_count"))
+    types = ddl_types(KIND_LAYOUTS[kind])
+    lines = export_lines.where(F.col("export_file").startswith(kind + "_"))
+    # Where each staged column stands in a file's records: found once per file, 0 if it lacks the column.
+    places = F.transform(F.array(*map(F.lit, types)), lambda c: F.array_position("names", c).cast("int"))
+    heads = export_headers(lines).select("export_file", F.size("names").alias("n_names"), places.alias("places"))
+    fields = F.col("fields")
+    raw = F.transform("places", lambda p: F.when(p > 0, F.try_element_at(fields, p)))
+    rows = _compute_once(land_raw(lines, 0).join(heads, "export_file", "left"), {"raw": raw})
+    # Columns of one type are parsed by one expression, which keeps generated code small.
+    column, typed, failing = {}, {}, []
+    for t in dict.fromkeys(types.values()):
+        mine = [k for k, other in enumerate(types.values()) if other == t]
+        if t != "string":
+            typed[f"as_{len(typed)}"] = F.transform(F.array(*[F.get("raw", F.lit(k)) for k in mine]), _parser(t))
+        for i, k in enumerate(mine):
+            name = list(types)[k]
+            value = F.get("raw", F.lit(k))
+            column[name] = value if t == "string" else F.get(f"as_{len(typed) - 1}", F.lit(i))
+            if t != "string":
+                failing.append(F.when((value != F.lit("")) & column[name].isNull(), F.struct(
+                    F.get("places", F.lit(k)).alias("pos"), F.lit(name).alias("column_name"), value.alias("raw_value"))))
+    bad = F.array_min(F.filter(F.array(*failing), lambda x: x.isNotNull()))
+    reason = F.when(~F.coalesce(F.col("n_fields") == F.col("n_names"), F.lit(False)), F.lit("field_count"))
     if kind in PCR_REQUIRED:
-        reason = reason.when(raw["pcr_number"].isNull(), F.lit("missing_pcr"))
-    reason = reason.when(first_bad.isNotNull(), F.lit("bad_value"))
-    typed = [parse_typed(raw[c], t).alias(c) for c, t in types.items()]
-    return (j.select("line_id", "export_file", "line_no", *typed,
-                     reason.alias("reason"), first_bad.alias("__bad"))
-            .withColumn("column_name", F.when(F.col("reason") == "bad_value", F.col("__bad.column_name")))
-            .withColumn("raw_value", F.when(F.col("reason") == "bad_value", F.col("__bad.raw_value")))
-            .drop("__bad"))
+        reason = reason.when(column["pcr_number"].isNull(), F.lit("missing_pcr"))
+    reason = reason.when(F.col("bad").isNotNull(), F.lit("bad_value"))
+    is_bad = F.col("reason") == "bad_value"
+    return (_compute_once(_compute_once(rows, typed), {"bad": bad})
+            .select("line_id", "export_file", "line_no", *[column[c].alias(c) for c in types], reason.alias("reason"), "bad")
+            .withColumn("column_name", F.when(is_bad, F.col("bad.column_name")))
+            .withColumn("raw_value", F.when(is_bad, F.col("bad.raw_value"))).drop("bad"))
 
 
 def ingest_exports(export_lines: DataFrame, kind: str) -> DataFrame:

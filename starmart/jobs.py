@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as dims
 from starmart.operators import snapshots
-from starmart.plans import analytics, busy, facts, history, mart, quality, reports
+from starmart.plans import analytics, busy, facts, history, mart, providers, quality, reports
 from starmart.plans.versions import latest_incident_versions, latest_versions_first_exported
 from starmart.session import new_work_dir
 from starmart.sources import exports
@@ -65,6 +65,12 @@ def build_provider_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.provider_links(_latest(Tables(spark, tables_dir)))
 
 
+def merge_provider_links(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge all exports into the stored crew bridge (a new one without ``root``); lists current and dropped links."""
+    return providers.merge_provider_links(spark, root or new_work_dir(spark, "providers"),
+                                          Tables(spark, tables_dir).pcr_incidents)
+
+
 def provider_dimension(spark: SparkSession, tables_dir: str, stored: DataFrame | None = None) -> DataFrame:
     """Crew members of all report versions with stable keys; ``stored`` members keep theirs."""
     return dims.build_dim_provider(dims.crew_members(Tables(spark, tables_dir).pcr_incidents), stored)
@@ -158,6 +164,16 @@ def transport_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.transport_outcome(_latest(t), disp)
 
 
+def incident_report_subtotals(spark: SparkSession, tables_dir: str,
+                              attributes: tuple[str, ...] = reports.REPORT_ATTRIBUTES) -> DataFrame:
+    """Reports and response times by any of month, service level, destination and outcome, with all subtotals."""
+    t = Tables(spark, tables_dir)
+    latest = latest_versions_first_exported(t.pcr_incidents, [
+        "psap_call_time", "unit_arrival_time", "unit_code", "destination_code", "transport_disposition", "unit_disposition"])
+    rows = reports.report_attributes(latest, dims.destination_members(t.pcr_incidents), t.disposition_curation)
+    return reports.report_subtotals(rows, attributes)
+
+
 def unit_response_compliance(spark: SparkSession, tables_dir: str, target_s: int = 480) -> DataFrame:
     """Monthly share of responses within a target time, per unit."""
     incidents = Tables(spark, tables_dir).pcr_incidents

@@ -202,11 +202,12 @@ def changed_rows(stored: DataFrame | None, reduced: DataFrame, keys: Sequence[st
 
 
 def batch_actions(rows: DataFrame, keys: Sequence[str], version: str, batch: str,
-                  row_cols: Sequence[str], tiebreak: Sequence[Column] = ()) -> DataFrame:
+                  row_cols: Sequence[str], tiebreak: Sequence[Column] = (),
+                  keep_row: bool = False) -> DataFrame:
     """What each batch did to each key when ordered batches are merged newer-wins.
 
     One row per (key, batch) with ``_action`` 'inserted', 'updated' or
-    'unchanged'. The window runs over batch candidates, so a key holds at most
+    'unchanged', and with ``keep_row`` the batch's candidate as ``rep``. The window runs over batch candidates, so a key holds at most
     one row per batch however many rows it has.
     """
     from pyspark.sql import Window
@@ -222,4 +223,4 @@ def batch_actions(rows: DataFrame, keys: Sequence[str], version: str, batch: str
     action = (F.when(is_first, F.lit("inserted"))
               .when(~first_null & v.isNotNull() & (v > prev_max), F.lit("updated"))
               .otherwise(F.lit("unchanged")))
-    return reps.select(*keys, batch, action.alias(ACTION))
+    return reps.select(*keys, batch, action.alias(ACTION), *(["rep"] if keep_row else []))

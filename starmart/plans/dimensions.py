@@ -242,8 +242,3 @@ def crew_members(incidents: DataFrame) -> DataFrame:
     """Distinct ids (provider_id) in the crew lists of all report versions."""
     return incidents.select(F.explode(split_list("crew_member_id_list", CREW_DELIMITERS)).alias("provider_id")).distinct()
 
-
-def replace_links(stored: DataFrame, revised: DataFrame) -> DataFrame:
-    """Bridge rows after a load: a report in ``revised`` has all its stored links replaced."""
-    untouched = stored.join(revised.select("pcr_number").distinct(), "pcr_number", "left_anti")
-    return untouched.unionByName(revised)

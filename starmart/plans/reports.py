@@ -6,10 +6,12 @@ Spark's ``percentile`` (linear interpolation at 0-based position p*(n-1)).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import blank_to_null, normalize_code, postal_code, split_list
+from starmart.functions.text import blank_to_null, normalize_code, postal_code, service_level, split_list
 from starmart.functions.timing import hour_start, iso_weekday, month_start, whole_seconds
 
 # Standard response intervals: name -> (earlier milestone, later milestone).
@@ -187,10 +189,10 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
 
 
 
-def transport_outcome(latest: DataFrame, dim_disposition: DataFrame) -> DataFrame:
+def transport_outcome(latest: DataFrame, dim_disposition: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One outcome per report: the transport category unless it is missing or 'other',
     else the unit category, else 'other'. Labels match exactly (untrimmed, case-sensitive)."""
-    out = latest.select("pcr_number", "transport_disposition", "unit_disposition")
+    out = latest.select("pcr_number", "transport_disposition", "unit_disposition", *keep)
     for role, raw in (("transport", "transport_disposition"), ("unit", "unit_disposition")):
         side = (dim_disposition.where(F.col("source_type") == role)
                 .select(F.col("label_raw").alias(f"__{role}"), F.col("category").alias(f"{role}_category")))
@@ -198,4 +200,36 @@ def transport_outcome(latest: DataFrame, dim_disposition: DataFrame) -> DataFram
     t, u = F.col("transport_category"), F.col("unit_category")
     outcome = (F.when(t.isNotNull() & (t != F.lit("other")), t)
                .when(u.isNotNull(), u).otherwise(F.lit("other")))
-    return out.select("pcr_number", "transport_category", "unit_category", outcome.alias("outcome"))
+    return out.select("pcr_number", "transport_category", "unit_category", outcome.alias("outcome"), *keep)
+
+
+# What subtotals can be grouped by.
+REPORT_ATTRIBUTES = ("month", "service_level", "destination", "outcome")
+
+
+def report_attributes(latest: DataFrame, destination_codes: DataFrame, curation: DataFrame) -> DataFrame:
+    """Each report's call month, unit service level, destination, outcome and response time.
+
+    A destination counts if its raw code is a member's, else the report falls under '_UNK'. Labels
+    that nobody curated never decide an outcome, so the curated ones are enough.
+    """
+    codes = destination_codes.select(F.col("destination_code").alias("destination")).distinct()
+    outcomes = transport_outcome(latest, curation.dropDuplicates(["source_type", "label_raw"]),
+                                 keep=("psap_call_time", "unit_arrival_time", "unit_code", "destination_code"))
+    return outcomes.join(codes, F.col("destination_code") == F.col("destination"), "left").select(
+        month_start("psap_call_time").alias("month"), service_level(normalize_code("unit_code")).alias("service_level"),
+        F.coalesce("destination", F.lit("_UNK")).alias("destination"), "outcome",
+        whole_seconds(*INTERVALS["response_s"]).alias("response_s"))
+
+
+def report_subtotals(reports: DataFrame, attributes: Sequence[str] = REPORT_ATTRIBUTES) -> DataFrame:
+    """Counts and response times for every combination of attributes, down to the grand total, in one pass.
+
+    ``level`` names the attributes that a row is grouped by; the others are NULL.
+    """
+    r = F.col("response_s")
+    level = F.concat_ws(",", *[F.when(F.grouping(a) == 0, a) for a in attributes])
+    found = reports.cube(*attributes).agg(
+        level.alias("level"), F.count(F.lit(1)).alias("n_reports"), F.count(r).alias("n_responses"),
+        F.avg(r).alias("mean_response_s"), F.percentile(r, 0.9).alias("p90_response_s"))
+    return found.select("level", *attributes, "n_reports", "n_responses", "mean_response_s", "p90_response_s")

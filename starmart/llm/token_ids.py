@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from starmart.llm.words import spread
 
 VOCABULARY = "word_bpe_49k.json"
-MAX_WORDS = 600_000
+MAX_WORDS = 400_000
 GROUP_WORDS = 16
 _PUNCTUATION = string.punctuation
 _encoders: dict[str, WordEncoder] = {}
@@ -46,7 +46,7 @@ class WordEncoder(dict):
 
     def _reset(self) -> None:
         self.clear()
-        self.bodies: dict[str, np.ndarray] = {}
+        self.bodies: dict[str, bytes] = {}
         self.pending: list[str] = []
         self.ids, self.starts, self.used = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64), 0
 
@@ -63,29 +63,30 @@ class WordEncoder(dict):
                        np.uint32)
         cuts = np.flatnonzero(self.ends_word[ids]) + 1
         if len(cuts) == len(plain):  # one word end each, so the cuts are the words'
-            self.bodies.update(zip(plain, np.split(ids, cuts[:-1])))
+            raw, ends = ids.tobytes(), (4 * cuts).tolist()
+            self.bodies.update((p, raw[a:b]) for p, a, b in zip(plain, [0, *ends], ends))
             pieces = [p for p in pieces if p not in self.bodies]
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self.bodies.update((p, np.array(e.ids, np.uint32)) for p, e in zip(pieces, found))
+        self.bodies.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(pieces, found))
 
     def _fill(self) -> None:
-        """Encode the new pieces; a letter or digit ends a token, so punctuation after it stands alone."""
+        """Encode the new pieces; an ASCII letter or digit ends a token, so punctuation after it stands alone."""
         parts = []
         for piece in self.pending:
             body = piece.rstrip(_PUNCTUATION)
-            if len(body) == len(piece) or not body[-1:].isalnum() or "<|" in piece:
+            if len(body) == len(piece) or not (body[-1:].isascii() and body[-1:].isalnum()) or "<|" in piece:
                 parts.append((piece,))
             else:
                 parts.append((body, piece[len(body):]))
         self._encode(sorted({x for p in parts for x in p} - self.bodies.keys()))
-        new = [np.concatenate([self.bodies[x] for x in p]) if len(p) > 1 else self.bodies[p[0]] for p in parts]
-        sizes = np.array([len(x) for x in new], np.int64)
+        new = [b"".join([self.bodies[x] for x in p]) for p in parts]
+        sizes = np.array([len(x) // 4 for x in new], np.int64)
         first, end = len(self) - len(new), self.used + int(sizes.sum())
         while end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while len(self) + 1 > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.ids[self.used:end] = np.concatenate(new)
+        self.ids[self.used:end] = np.frombuffer(b"".join(new), np.uint32)
         self.starts[first + 1:len(self) + 1] = self.used + np.cumsum(sizes)
         self.used, self.pending = end, []
 

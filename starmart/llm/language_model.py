@@ -5,8 +5,8 @@ first word, how often the word occurs at all, and a constant. The weights depend
 first word occurs, and are learned by expectation-maximisation on deleted counts: every training
 token is predicted from the counts of all others.
 
-Counting and scoring never bring all counts together. Documents are cut into chunks of a few
-million tokens. A chunk asks for the corpus counts of its own distinct words and pairs, by ranges
+Counting and scoring never bring all counts together. Documents are cut into chunks of over
+a million tokens. A chunk asks for the corpus counts of its own distinct words and pairs, by ranges
 of their hashes; each range is summed over all chunks in one task and answered. A common word is
 one entry per chunk, whatever its frequency.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.llm.storage import Workspace, open_store
 from starmart.llm.words import SPACE, blocks, mix
 
-CHUNK_TOKENS = 3 << 20
+CHUNK_TOKENS = 3 << 19
 FOLDS, HELD_OUT_FOLD = 7, 2
 MAX_BUCKET = 48
 EM_STEPS = 60
@@ -151,13 +151,15 @@ def _evidence(n: int, v: int):
         at = np.flatnonzero(seen)
         first, second = (chunk.pairs[at] >> np.uint64(32)).astype(np.int64), (chunk.pairs[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         context = words[first] - 1
-        ratios = []
+        cells = _bucket(context)
         for count, total in ((pairs[at] - 1, np.maximum(context, 1)), (words[second] - 1, max(n - 1, 1))):
             ratio = count / total * (v + 1)
-            ratios.append(np.where(count > 0, np.round(4 * np.log2(np.maximum(ratio, 1e-30))), -999))
-        cells, place = np.unique(np.stack([_bucket(context), *ratios], 1), axis=0, return_inverse=True)
-        weight = np.bincount(place.reshape(-1), seen[at], len(cells)).astype(float)  # without training tokens it counts in integers
-        return pa.table({"bucket": cells[:, 0].astype(np.int64), "pair": cells[:, 1], "word": cells[:, 2], "weight": weight})
+            rounded = np.where(count > 0, np.round(4 * np.log2(np.maximum(ratio, 1e-30))), -999)
+            cells = cells << 11 | (rounded + 1_000).astype(np.int64)  # from -999 to 256, as counts are below 2^64
+        cells, place = np.unique(cells, return_inverse=True)
+        weight = np.bincount(place, seen[at], len(cells)).astype(float)  # without training tokens it counts in integers
+        return pa.table({"bucket": (cells >> 22).astype(np.int64), "pair": (cells >> 11 & 2047) - 1_000.0,
+                         "word": (cells & 2047) - 1_000.0, "weight": weight})
     return run
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import Workspace
-from starmart.llm.token_ids import encoded, id_lists, tokenizer_file
+from starmart.llm.token_ids import encoded, forget_words, id_lists, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 20_000
@@ -112,6 +112,7 @@ def _pieces(path: str, capacity: int, last: int):
 
 
 def _pack_group(rows: pa.Table) -> pa.Table:
+    forget_words()  # this worker may have encoded texts before; it needs the memory now
     lengths = rows.column("length").to_numpy()
     sequence = (rows.column("part").to_numpy() << 32) + pack(lengths)
     offset = pd.Series(lengths).groupby(sequence).cumsum().to_numpy() - lengths

@@ -10,12 +10,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starmart.llm.words import spread
 
 VOCABULARY = "word_bpe_49k.json"
-MAX_WORDS = 400_000
+MAX_WORDS = 300_000
 GROUP_WORDS = 16
 _PUNCTUATION = string.punctuation
 _encoders: dict[str, WordEncoder] = {}
@@ -121,17 +122,22 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
+def forget_words() -> None:
+    """Release the words that the process's encoders remember."""
+    for tool in _encoders.values():
+        tool._reset()
+
+
 def encoded(batches: Iterator[pa.RecordBatch], path: str, last: int | None,
             block_chars: int = 1 << 21) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """For batches of (id, text): runs of (ids of the rows, token ids, bounds of each text's tokens)."""
     tool = encoder(path)
     for batch in batches:
-        texts = batch.column(1).to_pylist()
-        start = size = 0
-        for i, text in enumerate(texts, 1):
-            size += len(text or "")
-            if size >= block_chars or i == len(texts):
-                yield batch.column(0).slice(start, i - start), *tool.encode(texts[start:i], last)
+        column, start, size = batch.column(1), 0, 0
+        for i, length in enumerate(pc.utf8_length(column).to_pylist(), 1):
+            size += length or 0
+            if size >= block_chars or i == len(column):
+                yield batch.column(0).slice(start, i - start), *tool.encode(column.slice(start, i - start).to_pylist(), last)
                 start, size = i, 0
 
 

@@ -210,7 +210,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     store, where = open_store(f"{space.path}/chunks")
     store.create_dir(where)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    range_bits = (max(1, texts.rdd.getNumPartitions()) - 1).bit_length()
+    range_bits = (4 * max(1, texts.rdd.getNumPartitions()) - 1).bit_length()
     asked = texts.mapInArrow(_ask(f"{space.path}/chunks", range_bits), "chunk string, part long, keys binary, counts binary")
     answers = space.save(asked.groupBy("part").applyInArrow(
         _answer, "chunk string, part long, totals binary, tokens long, distinct long"), "answers")

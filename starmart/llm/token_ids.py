@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from starmart.llm.words import spread
 
 VOCABULARY = "word_bpe_49k.json"
-MAX_WORDS = 600_000
+MAX_WORDS = 450_000
 GROUP_WORDS = 16
 _PUNCTUATION = string.punctuation
 _encoders: dict[str, WordEncoder] = {}

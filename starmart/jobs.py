@@ -9,16 +9,17 @@ to the driver.
 from __future__ import annotations
 
 import secrets
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as dims
 from starmart.operators import snapshots
-from starmart.plans import analytics, busy, facts, history, mart, providers, quality, reports
+from starmart.plans import analytics, busy, corrections, facts, flat, history, mart, providers, quality, reports
 from starmart.plans.versions import latest_incident_versions, latest_versions_first_exported
 from starmart.session import new_work_dir
-from starmart.sources import exports
+from starmart.sources import exports, strict
 from starmart.sources.tables import Tables
 
 
@@ -508,6 +509,11 @@ def quarantine_export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame
     return exports.quarantine_rejects(Tables(spark, tables_dir).export_lines)
 
 
+def load_exports_strict(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load export files by column position, each whole or not at all; one log row per file."""
+    return strict.load_exports_strict(Tables(spark, tables_dir).export_lines, root or new_work_dir(spark, "strict"))
+
+
 def check_export_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header drift of every export file against its staged layout."""
     return exports.check_export_headers(Tables(spark, tables_dir).export_lines)
@@ -552,6 +558,44 @@ def publish_mart_snapshot(spark: SparkSession, tables_dir: str,
     return paths.join(counts, "table_name")
 
 
+def apply_disposition_curation(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Pass curated disposition labels on to stored incidents; lists the reports whose disposition moved.
+
+    Without ``mart_root`` a new mart of incidents is loaded first.
+    """
+    t = Tables(spark, tables_dir)
+    root = mart_root or new_work_dir(spark, "mart")
+    if not mart_root:
+        mart.promote(spark, root, **_mart_inputs(t) | {"vitals": t.pcr_vitals.limit(0),
+                                                       "procedures": t.pcr_procedures.limit(0)})
+    return corrections.apply_curation(spark, root, t.disposition_curation)
+
+
+def withdraw_faulty_exports(spark: SparkSession, tables_dir: str, mart_root: str | None = None,
+                            since: datetime = datetime(2025, 6, 1), until: datetime = datetime(2025, 7, 1)) -> DataFrame:
+    """Take a period's exports back out of the mart; lists the fact rows removed or set back.
+
+    Without ``mart_root`` a new mart is loaded first.
+    """
+    t = Tables(spark, tables_dir)
+    root = mart_root or new_work_dir(spark, "mart")
+    if not mart_root:
+        mart.promote(spark, root, **_mart_inputs(t))
+    return corrections.withdraw_exports(spark, root, t.pcr_incidents, t.pcr_vitals, t.pcr_procedures, since, until)
+
+
+def build_analysis_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """One flat row per report from the whole mart, stored as a new snapshot under ``root`` and read back."""
+    t = Tables(spark, tables_dir)
+    types, codes = dims.build_dim_vital_type(t.vital_type_catalog), dims.build_dim_procedure(t.pcr_procedures)
+    table = flat.analysis_table(
+        t.pcr_incidents, dims.build_dim_destination(t.pcr_incidents), t.disposition_curation,
+        analytics.with_type_codes(facts.fact_vital(facts.vital_measurements(t.pcr_vitals, types)), types),
+        facts.fact_procedure(t.pcr_procedures, codes))
+    return spark.read.schema(table.schema).parquet(
+        snapshots.write_snapshot(table, root or new_work_dir(spark, "analysis")))
+
+
 # --------------------------------------------------------------------------- lists and privacy
 
 def explode_delimited_lists(spark: SparkSession, tables_dir: str) -> DataFrame:

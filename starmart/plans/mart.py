@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 from typing import TypeVar
 
@@ -184,7 +185,7 @@ def _together(spark: SparkSession, tasks: dict[str, Callable[[], T]]) -> dict[st
         return {name: step.result() for name, step in started.items()}
 
 
-class _Load:
+class Load:
     """One load of a mart: its folders are new ones, so a broken load leaves nothing that readers see."""
 
     def __init__(self, spark: SparkSession, mart_root: str, load_id: int):
@@ -197,7 +198,8 @@ class _Load:
     def write(self, name: str, changes: DataFrame, keys: list[str], time: str | None = None) -> snapshots.StoredTable:
         """Apply changed rows (see ``changed_rows``) to a table, rewriting only the slices they fall in.
 
-        A stored row stays in its slice for good; a new one goes to the slice of its ``time``.
+        A stored row stays in its slice for good; a new one goes to the slice of its ``time``. Rows whose
+        ``_action`` is 'removed' are taken out.
         """
         layout, before = LAYOUTS[name], self.stored.get(name)
         columns, path = ddl_columns(layout), f"{self.root}/{name}/{self.attempt}"
@@ -211,21 +213,24 @@ class _Load:
 
         stored_slice = F.col(f"old.{SLICE}") if time else F.lit(None)
         change_path = f"{self.root}/_changes/{name}/{self.attempt}"
-        changes.select(F.coalesce(stored_slice, own).alias(SLICE), ACTION, F.struct(*columns).alias("new"),
+        new = F.when(F.col(ACTION) != "removed", F.struct(*columns)).alias("new")
+        changes.select(F.coalesce(stored_slice, own).alias(SLICE), ACTION, new,
                        F.when(F.col("old").isNotNull(), F.struct(*[F.col(f"old.{c}") for c in columns])).alias("old")
                        ).write.parquet(change_path)
         changes = self.spark.read.parquet(change_path).where(F.col(ACTION) != "unchanged")
         found = changes.groupBy(SLICE, ACTION).count().collect()
-        n = {action: sum(r["count"] for r in found if r[ACTION] == action) for action in ("inserted", "updated")}
+        n = {action: sum(r["count"] for r in found if r[ACTION] == action)
+             for action in ("inserted", "updated", "removed")}
         n_before, slices = self._n_before(name), dict(before.slices)
         if found:
             touched = {r[SLICE] for r in found}
-            updated = changes.where(F.col(ACTION) == "updated").select("new.*").select(*keys)
-            kept = with_slices(self.spark, before, layout, touched).join(updated, keys, "left_anti")
-            self._save(kept.unionByName(changes.select("new.*", SLICE)), path, time)
-            slices |= self._slices(path, time)
+            replaced = changes.where(F.col("old").isNotNull()).select("old.*").select(*keys)
+            kept = with_slices(self.spark, before, layout, touched).join(replaced, keys, "left_anti")
+            new = changes.where(F.col("new").isNotNull()).select("new.*", SLICE)
+            self._save(kept.unionByName(new), path, time)
+            slices = {s: folder for s, folder in slices.items() if s not in touched} | self._slices(path, time)
         self._keep(name, snapshots.StoredTable(layout, slices, change_path if found else None), n_before,
-                   n["inserted"], n["updated"])
+                   n["inserted"], n["updated"], n["removed"])
         return self.tables[name]
 
     def _save(self, rows: DataFrame, path: str, time: str | None) -> None:
@@ -245,16 +250,28 @@ class _Load:
             self.previous = {r["table_name"]: r["n_after"] for r in latest.collect()}
         return self.previous[name]
 
-    def _keep(self, name: str, table: snapshots.StoredTable, n_before: int, inserted: int, updated: int) -> None:
+    def _keep(self, name: str, table: snapshots.StoredTable, n_before: int, inserted: int = 0, updated: int = 0,
+              removed: int = 0) -> None:
         self.tables[name] = table
         self.counts[name] = dict(n_before=n_before, n_inserted=inserted, n_updated=updated,
-                                 n_unchanged=n_before - updated, n_after=n_before + inserted)
+                                 n_unchanged=n_before - updated - removed, n_after=n_before + inserted - removed)
 
     def rewritten(self, name: str) -> DataFrame:
         """The rows of the slices that this load wrote."""
         table = self.tables[name]
         return table.read(self.spark, [s for s, path in table.slices.items() if self.attempt in path])
 
+    def publish(self, load_id: int) -> None:
+        """Check what was written and switch readers to it; tables that weren't written are taken over."""
+        for name in self.stored.keys() - self.tables.keys():
+            self._keep(name, replace(self.stored[name], changes=None), self._n_before(name))
+        members = {name: self.tables[name].read(self.spark) for name in DIMENSION_KEYS}
+        written = {name: self.rewritten(name) for name in FACT_KEYS}
+        failed = [r["constraint_name"] for r in validate({**members, **written}).where("n_violations > 0").collect()]
+        if failed:
+            raise ConstraintViolation(f"load {load_id} not published: {failed}")
+        snapshots.publish_manifest(self.spark, self.root, load_id, self.tables, self.counts)
+
 
 def with_slices(spark: SparkSession, table: snapshots.StoredTable, layout: str,
                 slices: Collection[str] | None = None) -> DataFrame:
@@ -265,7 +282,7 @@ def with_slices(spark: SparkSession, table: snapshots.StoredTable, layout: str,
     return table.read(spark, slices, layout).withColumn(SLICE, found)
 
 
-def _stored_slices(spark: SparkSession, table: snapshots.StoredTable | None, layout: str,
+def slices_of_reports(spark: SparkSession, table: snapshots.StoredTable | None, layout: str,
                    batch: DataFrame) -> DataFrame | None:
     """Rows of the slices that hold a report of the batch; finding them reads one column."""
     if table is None:
@@ -275,7 +292,7 @@ def _stored_slices(spark: SparkSession, table: snapshots.StoredTable | None, lay
     return with_slices(spark, table, layout, {r[SLICE] for r in held.collect()})
 
 
-def _timed_slices(spark: SparkSession, table: snapshots.StoredTable | None, layout: str, staged: DataFrame,
+def slices_of_times(spark: SparkSession, table: snapshots.StoredTable | None, layout: str, staged: DataFrame,
                   time: str) -> DataFrame | None:
     """Rows of the slices in which the batch has times."""
     if table is None:
@@ -306,12 +323,12 @@ def promote(spark: SparkSession, mart_root: str, incidents: DataFrame, vitals: D
     versions = snapshots.versions(spark, snapshots.manifest_root(mart_root))
     load_id = load_id or max(versions, default=0) + 1
     if load_id not in versions:
-        _merge(_Load(spark, mart_root, load_id), load_id, incidents.where(F.col("pcr_number").isNotNull()), vitals,
+        _merge(Load(spark, mart_root, load_id), load_id, incidents.where(F.col("pcr_number").isNotNull()), vitals,
                procedures, curation, catalog, by_export, tiebreak)
     return load_log(spark, mart_root).where(F.col("load_id") == load_id).select("table_name", *STATISTICS)
 
 
-def _merge(load: _Load, load_id: int, incidents: DataFrame, vitals: DataFrame, procedures: DataFrame,
+def _merge(load: Load, load_id: int, incidents: DataFrame, vitals: DataFrame, procedures: DataFrame,
            curation: DataFrame, catalog: DataFrame, by_export: bool, tiebreak: Sequence[Column]) -> None:
     spark, stored = load.spark, load.stored
     members = {name: stored[name].read(spark) for name in DIMENSION_KEYS if name in stored}
@@ -328,7 +345,7 @@ def _merge(load: _Load, load_id: int, incidents: DataFrame, vitals: DataFrame, p
     def incident_fact() -> None:
         name = "fact_incident"
         reduced = facts.incident_candidates(incidents, by_export, tiebreak)
-        old = _stored_slices(spark, stored.get(name), LAYOUTS[name], incidents)
+        old = slices_of_reports(spark, stored.get(name), LAYOUTS[name], incidents)
         changes = changed_rows(old, reduced, FACT_KEYS[name], "last_modified", facts.INCIDENT_COPIED,
                                facts.INCIDENT_INSERT_ONLY)
         keyed = facts.resolve_incident_keys(changes, d["dim_unit"], d["dim_destination"], d["dim_disposition"])
@@ -337,7 +354,7 @@ def _merge(load: _Load, load_id: int, incidents: DataFrame, vitals: DataFrame, p
     def timed_fact(name: str, staged: DataFrame, batch: DataFrame, time: str) -> None:
         row = F.struct(*ddl_columns(LAYOUTS[name]))
         reduced = batch.select(*FACT_KEYS[name], row.alias("best")).withColumn("first", F.col("best"))
-        old = _timed_slices(spark, stored.get(name), LAYOUTS[name], staged, time)
+        old = slices_of_times(spark, stored.get(name), LAYOUTS[name], staged, time)
         load.write(name, changed_rows(old, reduced, FACT_KEYS[name], "last_modified", ddl_columns(LAYOUTS[name])),
                    FACT_KEYS[name], time)
 
@@ -352,11 +369,7 @@ def _merge(load: _Load, load_id: int, incidents: DataFrame, vitals: DataFrame, p
         timed_fact("fact_procedure", procedures, batch, "procedure_time")
 
     _together(spark, {"fact_incident": incident_fact, "fact_vital": vital_fact, "fact_procedure": procedure_fact})
-    written = {name: load.rewritten(name) for name in FACT_KEYS}
-    failed = [r["constraint_name"] for r in validate({**d, **written}).where("n_violations > 0").collect()]
-    if failed:
-        raise ConstraintViolation(f"load {load_id} not published: {failed}")
-    snapshots.publish_manifest(spark, load.root, load_id, load.tables, load.counts)
+    load.publish(load_id)
 
 
 def load_log(spark: SparkSession, mart_root: str) -> DataFrame:
@@ -367,7 +380,7 @@ def load_log(spark: SparkSession, mart_root: str) -> DataFrame:
 def table_changes(spark: SparkSession, mart_root: str, name: str, load_id: int | None = None) -> DataFrame:
     """What a load (by default the latest) changed in a table: _action, ``new`` and ``old`` row.
 
-    ``_action`` is 'inserted' (``old`` is NULL) or 'updated'. A copy of the table as it was before,
+    ``_action`` is 'inserted' (``old`` is NULL), 'updated' or 'removed' (``new`` is NULL). A copy of the table as it was before,
     with its ``old`` rows taken out and the ``new`` ones put in, is the table as it is after.
     """
     versions = snapshots.versions(spark, snapshots.manifest_root(mart_root))
@@ -381,7 +394,7 @@ def table_changes(spark: SparkSession, mart_root: str, name: str, load_id: int |
 
 
 def fact_changes(spark: SparkSession, mart_root: str, load_id: int | None = None) -> DataFrame:
-    """Every fact row that a load (by default the latest) inserted or replaced, with its versions before and after.
+    """Every fact row that a load (by default the latest) inserted, replaced or removed, with both its versions.
 
     ``item`` is the type of a measurement or the code of a procedure, ``item_time`` its time.
     """
@@ -390,14 +403,14 @@ def fact_changes(spark: SparkSession, mart_root: str, load_id: int | None = None
              "fact_procedure": ("dim_procedure", "procedure_key", "procedure_code", "procedure_time")}
     out = None
     for name in FACT_KEYS:
-        rows = table_changes(spark, mart_root, name, load_id)
+        rows = table_changes(spark, mart_root, name, load_id).withColumn("row", F.coalesce("new", "old"))
         item, time = F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz")
         if name in items:
             dim, key, code, time_column = items[name]
             members = version[dim].read(spark).select(F.col(key).alias("key"), F.col(code).alias("code"))
-            rows = rows.join(members, F.col(f"new.{key}") == F.col("key"))
-            item, time = F.col("code"), F.col(f"new.{time_column}")
-        part = rows.select(F.lit(name).alias("table_name"), "new.pcr_number", item.alias("item"), time.alias("item_time"),
+            rows = rows.join(members, F.col(f"row.{key}") == F.col("key"))
+            item, time = F.col("code"), F.col(f"row.{time_column}")
+        part = rows.select(F.lit(name).alias("table_name"), "row.pcr_number", item.alias("item"), time.alias("item_time"),
                            F.col(ACTION).alias("change"), F.col("old.last_modified").alias("old_last_modified"),
                            F.col("new.last_modified").alias("new_last_modified"))
         out = part if out is None else out.unionByName(part)

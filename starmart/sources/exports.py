@@ -39,7 +39,7 @@ def export_kind(file_col: Column) -> Column:
     return F.nullif(F.regexp_extract(file_col, r"^(.*?)_site", 1), F.lit(""))
 
 
-def _prefix_kind(file_col: Column) -> Column:
+def prefix_kind(file_col: Column) -> Column:
     expr = None
     for kind in KIND_LAYOUTS:
         cond = file_col.startswith(kind + "_")
@@ -62,7 +62,7 @@ def export_headers(export_lines: DataFrame) -> DataFrame:
     """One header per export file: kind, byte-order mark flag and column names."""
     heads = (export_lines.where(F.col("line_no") == 0)
              .groupBy("export_file").agg(F.min("line_text").alias("header")))
-    return heads.select("export_file", _prefix_kind(F.col("export_file")).alias("kind"),
+    return heads.select("export_file", prefix_kind(F.col("export_file")).alias("kind"),
                         has_bom(F.col("header")).alias("has_bom"),
                         csv_fields(strip_bom(F.col("header"))).alias("names"))
 
@@ -104,21 +104,30 @@ def _parser(ddl_type: str) -> Callable[[Column], Column]:
     return lambda c: parse_typed(c, ddl_type)
 
 
-def typed_records(export_lines: DataFrame, kind: str) -> DataFrame:
+def typed_records(export_lines: DataFrame, kind: str, by_position: bool = False) -> DataFrame:
     """Data records of one kind, typed by header name, with the first rule each breaks.
 
+    With ``by_position`` headers are not read: the n-th field fills the n-th staged column, and
+    quoted empty text in a typed column breaks a rule too.
+
     Output: line_id, export_file, line_no, the staged columns, ``reason``
     ('field_count', 'missing_pcr', 'bad_value' or NULL when accepted),
     ``column_name`` and ``raw_value`` of the first failing typed field.
     """
     types = ddl_types(KIND_LAYOUTS[kind])
     lines = export_lines.where(F.col("export_file").startswith(kind + "_"))
-    # Where each staged column stands in a file's records: found once per file, 0 if it lacks the column.
-    places = F.transform(F.array(*map(F.lit, types)), lambda c: F.array_position("names", c).cast("int"))
-    heads = export_headers(lines).select("export_file", F.size("names").alias("n_names"), places.alias("places"))
+    records = land_raw(lines, 0)
+    if by_position:
+        records = records.select("*", F.lit(len(types)).alias("n_names"),
+                                 F.sequence(F.lit(1), F.lit(len(types))).alias("places"))
+    else:
+        # Where each staged column stands in a file's records: found once per file, 0 if it lacks the column.
+        places = F.transform(F.array(*map(F.lit, types)), lambda c: F.array_position("names", c).cast("int"))
+        heads = export_headers(lines).select("export_file", F.size("names").alias("n_names"), places.alias("places"))
+        records = records.join(heads, "export_file", "left")
     fields = F.col("fields")
     raw = F.transform("places", lambda p: F.when(p > 0, F.try_element_at(fields, p)))
-    rows = _compute_once(land_raw(lines, 0).join(heads, "export_file", "left"), {"raw": raw})
+    rows = _compute_once(records, {"raw": raw})
     # Columns of one type are parsed by one expression, which keeps generated code small.
     column, typed, failing = {}, {}, []
     for t in dict.fromkeys(types.values()):
@@ -130,7 +139,8 @@ def typed_records(export_lines: DataFrame, kind: str) -> DataFrame:
             value = F.get("raw", F.lit(k))
             column[name] = value if t == "string" else F.get(f"as_{len(typed) - 1}", F.lit(i))
             if t != "string":
-                failing.append(F.when((value != F.lit("")) & column[name].isNull(), F.struct(
+                filled = value.isNotNull() if by_position else value != F.lit("")
+                failing.append(F.when(filled & column[name].isNull(), F.struct(
                     F.get("places", F.lit(k)).alias("pos"), F.lit(name).alias("column_name"), value.alias("raw_value"))))
     bad = F.array_min(F.filter(F.array(*failing), lambda x: x.isNotNull()))
     reason = F.when(~F.coalesce(F.col("n_fields") == F.col("n_names"), F.lit(False)), F.lit("field_count"))

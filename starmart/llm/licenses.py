@@ -1,12 +1,13 @@
 """Find license notices in documents by an exact set-similarity search against templates.
 
 A block matches a template when it holds at least ``MIN_CONTAINED`` of the template's distinct
-words. Blocks are all lines and, as notices are often wrapped, all runs of words a quarter longer
-than the template, across lines. Templates are ordered by how often each word occurs in the corpus, rarest first.
-That order gives three exact filters before the sets are compared: a matching block must hold
-one of the template's few rarest words (prefix), have enough words (length), and have enough
-words left after the first common one (position). Runs are compared only in texts that hold enough of a
-template's words, and only from one of these words on.
+words, and among them those that name the license, as notices of different licenses can differ in
+little else. Blocks are all lines and, as notices are often wrapped, all runs of words a quarter
+longer than the template, across lines. Templates are ordered by how often each word occurs in the
+corpus, rarest first. That order gives three exact filters before the sets are compared: a matching
+block must hold one of the template's few rarest words (prefix), have enough words (length), and
+have enough words left after the first common one (position). Runs are compared only in texts that
+hold enough of a template's words, and only from one of these words on.
 
 Next to that, exact phrases are counted. Words are runs of ASCII digits, ASCII letters (A-Z
 lower-cased) and all characters beyond ASCII.
@@ -24,17 +25,23 @@ from starmart.llm.expressions import let, listed, quoted
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 MIN_CONTAINED = 0.8
-# Notices as projects put them into files; each text is one template of its label.
+# Notices as projects put them into files: label, the words that name the license, text.
 TEMPLATES = [
-    ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
-    ("apache", "You may not use this file except in compliance with the License."),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc", "Licensed under CC BY 4.0."),
+    ("mit", "mit", "Released under the MIT License."),
+    ("mit", "", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("apache", "apache", "Licensed under the Apache License, Version 2.0."),
+    ("apache", "", "You may not use this file except in compliance with the License."),
+    ("gpl", "gnu general public", "This work is licensed under the GNU General Public License, version 3."),
+    ("gpl", "", "This program is free software: you can redistribute it and/or modify it"),
+    ("gpl", "gnu general public", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("lgpl", "gnu lesser", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "gnu affero", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("bsd", "", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("mpl", "mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("epl", "eclipse", "made available under the terms of the Eclipse Public License"),
+    ("isc", "", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    ("unlicense", "", "This is free and unencumbered software released into the public domain."),
+    ("cc", "cc by", "Licensed under CC BY 4.0."),
 ]
 _BREAK = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 _WORD = "[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -57,14 +64,15 @@ def word_frequencies(docs: DataFrame, words: list[str]) -> dict[str, int]:
     return {r["word"]: r["count"] for r in rows}
 
 
-def _template_array(templates: list[tuple[str, str]], frequencies: dict[str, int]) -> str:
+def _template_array(templates: list[tuple[str, str, str]], frequencies: dict[str, int]) -> str:
     """SQL array of the templates: words rarest first, the prefix to look for, the words needed, a run's length."""
     rows = []
-    for label, text in templates:
+    for label, name, text in templates:
         words = sorted(template_words(text), key=lambda w: (frequencies.get(w, 0), w))
         need = math.ceil(MIN_CONTAINED * len(words) - 1e-9)
         span = math.ceil(1.25 * len(re.findall(_WORD, text)))
-        rows.append(f"named_struct('label', {quoted(label)}, 'words', array({listed(words)}), "
+        rows.append(f"named_struct('label', {quoted(label)}, 'name', cast(array({listed(name.split())}) AS array<string>), "
+                    f"'words', array({listed(words)}), "
                     f"'prefix', array({listed(words[:len(words) - need + 1])}), 'need', {need}, 'span', {span})")
     return f"array({', '.join(rows)})"
 
@@ -74,7 +82,7 @@ def _matches(templates: str, order: list[str]) -> str:
     after = ("least(size(x.words) - array_position(x.words, element_at(c, 1)), "
              "size(b) - array_position(b, element_at(c, 1)))")
     one = let("c", "array_intersect(x.words, b)",
-              f"IF(size(c) = 0 OR 1 + {after} < x.need OR size(c) < x.need, null, "
+              f"IF(size(c) = 0 OR 1 + {after} < x.need OR size(c) < x.need OR size(array_except(x.name, c)) > 0, null, "
               "named_struct('label', x.label, 'share', size(c) / size(x.words)))")
     in_order = f"filter(array({listed(order)}), w -> array_contains(a, w))"
     of_block = let("b", in_order, (
@@ -86,13 +94,14 @@ def _matches(templates: str, order: list[str]) -> str:
 def _wrapped_matches(templates: str) -> str:
     """SQL of the (label, containment) pairs that runs of the words ``v`` reach."""
     starts = "filter(sequence(1, size(v)), i -> array_contains(x.words, v[i - 1]))"
-    most = f"array_max(transform({starts}, i -> size(array_intersect(x.words, slice(v, i, x.span)))))"
+    held = let("c", "array_intersect(x.words, slice(v, i, x.span))", "IF(size(array_except(x.name, c)) = 0, size(c), 0)")
+    most = f"array_max(transform({starts}, i -> {held}))"
     one = let("n", most, "IF(n < x.need, null, named_struct('label', x.label, 'share', n / size(x.words)))")
     return (f"filter(transform(filter({templates}, x -> size(array_intersect(x.words, v)) >= x.need), x -> {one}), "
             "m -> m IS NOT NULL)")
 
 
-def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
+def license_notices(docs: DataFrame, templates: list[tuple[str, str, str]] | None = None,
                     phrases: dict[str, str] | None = None) -> DataFrame:
     """License labels of every document.
 
@@ -102,11 +111,11 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     score (largest share of a template found in one block, 0 if none matches).
     """
     templates, phrases = templates or TEMPLATES, phrases or PHRASES
-    vocabulary = sorted({w for _, text in templates for w in template_words(text)})
+    vocabulary = sorted({w for _, _, text in templates for w in template_words(text)})
     frequencies = word_frequencies(docs, vocabulary)
     order = sorted(vocabulary, key=lambda w: (frequencies.get(w, 0), w))
     array = _template_array(templates, frequencies)
-    prefixes = sorted({w for _, text in templates for w in sorted(
+    prefixes = sorted({w for _, _, text in templates for w in sorted(
         template_words(text), key=lambda w: (frequencies.get(w, 0), w))[
             :len(template_words(text)) - math.ceil(MIN_CONTAINED * len(template_words(text)) - 1e-9) + 1]})
 

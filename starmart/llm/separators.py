@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import Workspace, open_store
+from starmart.llm.storage import Workspace, open_store, spread
 from starmart.llm.token_ids import encoded, tokenizer_file
 
 SEPARATOR = 0xFFFF
@@ -79,7 +79,7 @@ def document_lengths(files: DataFrame, block_tokens: int = BLOCK_TOKENS, separat
     belong to no document.
     """
     blocks = files.select("file").distinct().mapInArrow(_cut(block_tokens), "file string, start long")
-    found = (blocks.repartition("file", "start")
+    found = (spread(blocks, "file", "start")
              .mapInArrow(_scan(block_tokens, separator), "file string, start long, ends array<long>"))
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.select(

@@ -21,6 +21,11 @@ class Workspace:
         return self.spark.read.schema(frame.schema).parquet(f"{self.path}/{name}")
 
 
+def spread(frame: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out to as many tasks as shuffles have: few small rows can name a lot to read."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a URI (file, hdfs, s3, gs, ...) and the path within it; runs inside tasks."""
     return pafs.FileSystem.from_uri(uri if "://" in uri else uri.replace("file:", "", 1))

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import Workspace, open_store
+from starmart.llm.storage import Workspace, open_store, spread
 from starmart.llm.token_ids import encoded, id_lists, tokenizer_file, with_checksums
 
 HEADER = struct.Struct("<4s5I")
@@ -173,7 +173,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_token_files(segments: DataFrame) -> DataFrame:
     """Decode segments in parallel: doc_id, start (tokens before it in all files), n_tokens, ids."""
-    return segments.repartition("file", "at").mapInArrow(
+    return spread(segments, "file", "at").mapInArrow(
         _read, "doc_id long, start long, n_tokens long, ids array<int>")
 
 

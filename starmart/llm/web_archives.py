@@ -1,16 +1,22 @@
 """Web archives in ZIP packages: write pages as WARC records and read them without extraction.
 
-A package holds ``archive/data.warc.gz``, where every record is a gzip member of its own, and
-``indexes/index.cdxj``, one line per record with its place. Both are stored uncompressed in the
-ZIP file, so a record can be read by its byte range. The reader finds the members from the ZIP
-directory at the end of the file, in its classic and 64-bit forms; a package without an index is
-read from the start of its archive member.
+A package written here holds ``archive/data.warc.gz``, where every record is a gzip member of its
+own, and ``indexes/index.cdxj``, one line per record with its place. Both are stored uncompressed
+in the ZIP file, so a record can be read by its byte range.
+
+The reader takes any package of this kind: it finds all stored archives (``.warc``, ``.warc.gz``) and
+indexes (``.cdx``, ``.cdxj``, also gzipped) from the ZIP directory at the end of the file, in its classic
+and 64-bit forms. Indexes only tell where an archive can be cut for reading in parallel, so
+records that they leave out are read too; an archive without an index is read by one task, record by record.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
+import posixpath
+import re
 import struct
 import uuid
 import zipfile
@@ -23,13 +29,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import Workspace, open_store
+from starmart.llm.storage import Workspace, open_store, spread
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 MIN_REVISIT_BYTES = 100
 CHUNK_BYTES = 4 << 20
+PIECE_BYTES = 64 << 10
 _RECORD_ID = "urn:starmart:page:"
-_DATE = "2024-01-01T00:00:00Z"
+_DATE, _INDEX_DATE = "2024-01-01T00:00:00Z", "20240101000000"
 
 
 class Member(NamedTuple):
@@ -105,7 +112,8 @@ def _write(folder: str):
                         packer = zlib.compressobj(1, wbits=31)
                         packed = packer.compress(_record(page_id, url, payload or b"", digest, refers_to)) + packer.flush()
                         archive.write(packed)
-                        lines.append(f"{quote(url or '', safe=':/?')} {json.dumps({'offset': at, 'length': len(packed)})}\n")
+                        place = {"offset": str(at), "length": str(len(packed)), "filename": ARCHIVE.rpartition("/")[2]}
+                        lines.append(f"{quote(url or '', safe=':/?')} {_INDEX_DATE} {json.dumps(place)}\n")
                         at += len(packed)
             package.writestr(INDEX, "".join(lines))
         yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([len(lines)], pa.int64())], ["file", "n_records"])
@@ -130,67 +138,149 @@ def write_archives(pages: DataFrame, space: Workspace) -> DataFrame:
                       .mapInArrow(_write(f"{space.path}/archives"), "file string, n_records long"), "packages")
 
 
+def _record_offsets(file: BinaryIO, members: list[Member]) -> dict[str, list[int]]:
+    """Where indexed records start, by the name of their archive ('' if the index names none)."""
+    found: dict[str, list[int]] = {}
+    for m in members:
+        if re.search(r"\.cdxj?(\.gz)?$", m.name):
+            file.seek(m.start)
+            index = file.read(m.size)
+            for line in (gzip.decompress(index) if m.name.endswith(".gz") else index).splitlines():
+                fields = json.loads(line[line.index(b"{"):]) if b"{" in line else {}
+                if "offset" in fields:
+                    found.setdefault(posixpath.basename(fields.get("filename", "")), []).append(int(fields["offset"]))
+    return found
+
+
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte ranges of whole records, of about ``CHUNK_BYTES`` each."""
+    """Byte ranges of whole records, of about ``CHUNK_BYTES`` each, in all archives of the packages."""
     for batch in batches:
         for name in batch.column(0).to_pylist():
             store, where = open_store(name)
             with store.open_input_file(where) as file:
-                members = {m.name: m for m in stored_members(file, file.size())}
-                archive, cuts = members[ARCHIVE], [0]
-                if INDEX in members:
-                    file.seek(members[INDEX].start)
-                    for line in file.read(members[INDEX].size).splitlines():
-                        offset = json.loads(line.partition(b" ")[2])["offset"]
-                        if offset - cuts[-1] >= CHUNK_BYTES:
-                            cuts.append(offset)
-            bounds = [archive.start + c for c in cuts] + [archive.start + archive.size]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(cuts)), pa.array(bounds[:-1], pa.int64()), pa.array(bounds[1:], pa.int64())],
-                ["file", "start", "stop"])
-
-
-def read_record(record: bytes) -> dict:
-    """Page id, payload length and digest, type and target of a revisit; a wrong digest is an error."""
-    head, _, body = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = body[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    length = int(http.decode().partition("Content-Length: ")[2].partition("\r\n")[0])
-    digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["WARC-Type"]
-    if kind == "response" and (len(payload) != length or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    ids = [fields.get(f, "<>").strip("<>").removeprefix(_RECORD_ID) for f in ("WARC-Record-ID", "WARC-Refers-To")]
-    page_id, refers_to = (int(i) if i else None for i in ids)
-    return {"page_id": page_id, "payload_bytes": length, "payload_digest": digest, "record_type": kind,
-            "refers_to": refers_to}
-
-
-_COLUMNS = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                      ("record_type", pa.string()), ("refers_to", pa.int64())])
-
-
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, start, stop in zip(*(c.to_pylist() for c in batch.columns)):
-            store, where = open_store(name)
-            with store.open_input_file(where) as file:
-                file.seek(start)
-                data, rows = file.read(stop - start), []
-            while data:
-                member = zlib.decompressobj(wbits=31)
-                rows.append(read_record(member.decompress(data)))
-                data = member.unused_data
-            yield pa.RecordBatch.from_pylist(rows, _COLUMNS)
+                members = stored_members(file, file.size())
+                offsets = _record_offsets(file, members)
+            archives = [m for m in members if re.search(r"\.warc(\.gz)?$", m.name)]
+            for m in archives:
+                cuts = [0]
+                unnamed = offsets.get("", []) if len(archives) == 1 else []
+                for offset in sorted(offsets.get(posixpath.basename(m.name), unnamed)):
+                    if offset - cuts[-1] >= CHUNK_BYTES:
+                        cuts.append(offset)
+                rows = [(name, m.start + a, m.start + b, m.name.endswith(".gz")) for a, b in zip(cuts, [*cuts[1:], m.size])]
+                yield pa.RecordBatch.from_pylist([dict(zip(("file", "start", "stop", "packed"), r)) for r in rows])
+
+
+def _unpacked(file: BinaryIO, stop: int) -> Iterator[bytes]:
+    """Contents of the gzip members up to ``stop``; small pieces are read, as the rest of one is copied per member."""
+    piece, member, parts = b"", zlib.decompressobj(wbits=31), []
+    while piece or (piece := file.read(min(PIECE_BYTES, stop - file.tell()))):
+        parts.append(member.decompress(piece))
+        piece = member.unused_data
+        if member.eof:
+            yield b"".join(parts)
+            member, parts = zlib.decompressobj(wbits=31), []
+    if any(parts):
+        raise ValueError("an archive ends within a record")
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name; the first line is no field."""
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in lines}
+
 
+def _records(file: BinaryIO, stop: int, packed: bool) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of every record up to ``stop``."""
+    if packed:
+        for data in _unpacked(file, stop):
+            at = 0
+            while (cut := data.find(b"\r\n\r\n", at)) >= 0:
+                fields = _fields(data[at:cut])
+                at = cut + 4 + int(fields["content-length"])
+                yield fields, data[cut + 4:at]
+                at += 4
+        return
+    at = file.tell()
+    while at < stop:
+        head = b""
+        while b"\r\n\r\n" not in head:
+            more = file.read(min(PIECE_BYTES, stop - file.tell()))
+            if not more:
+                raise ValueError("an archive ends within a record")
+            head += more
+        cut = head.index(b"\r\n\r\n")
+        fields = _fields(head[:cut])
+        file.seek(at + cut + 4)
+        yield fields, file.read(int(fields["content-length"]))
+        at = file.tell() + 4
+        file.seek(at)
 
-def read_archives(packages: DataFrame) -> DataFrame:
-    """Records of packages (column file): page_id, payload_bytes, payload_digest, record_type, refers_to."""
-    ranges = packages.select("file").mapInArrow(_locate, "file string, start long, stop long")
-    return ranges.repartition("file", "start").mapInArrow(
-        _read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+
+def read_record(fields: dict[str, str], block: bytes) -> dict:
+    """A record's ids, type, address and payload (without HTTP header); a wrong SHA-256 digest is an error."""
+    kind, payload, length = fields["warc-type"], block, None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        length = _fields(http).get("content-length")
+    digest = fields.get("warc-payload-digest")
+    if kind == "revisit":
+        payload = None
+    else:
+        length, found = len(payload), f"sha256:{hashlib.sha256(payload).hexdigest()}"
+        if digest and digest.startswith("sha256:") and digest != found:
+            raise ValueError(f"damaged record {fields['warc-record-id']}")
+        digest = found
+    ids = {name: fields[f].strip("<>") if f in fields else None
+           for name, f in (("record_id", "warc-record-id"), ("refers_to", "warc-refers-to"))}
+    return {**ids, "record_type": kind, "target_uri": fields.get("warc-target-uri"), "payload": payload,
+            "payload_bytes": None if length is None else int(length), "payload_digest": digest}
+
+
+_COLUMNS = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()),
+                      ("refers_to", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
+                      ("payload", pa.binary())])
+
+
+def _read(payloads: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, start, stop, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                store, where = open_store(name)
+                with store.open_input_file(where) as file:
+                    file.seek(start)
+                    rows, held = [], 0
+                    for record in _records(file, stop, packed):
+                        row = read_record(*record)
+                        if not payloads:
+                            row["payload"] = None
+                        rows.append(row)
+                        held += len(row["payload"] or b"") + 500
+                        if held >= CHUNK_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, _COLUMNS)
+                            rows, held = [], 0
+                yield pa.RecordBatch.from_pylist(rows, _COLUMNS)
+    return run
+
+
+def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:
+    """All records of the archives in ``packages`` (column file), of any type.
+
+    Returns record_id, record_type, target_uri, refers_to, payload_bytes, payload_digest and payload.
+    A revisit has no payload; its length and digest are those that it states. Other digests are
+    'sha256:' and hex digits, taken anew. Without ``payloads`` that column is left NULL.
+    """
+    ranges = packages.select("file").mapInArrow(_locate, "file string, start long, stop long, packed boolean")
+    return spread(ranges, "file", "start").mapInArrow(
+        _read(payloads), "record_id string, record_type string, target_uri string, refers_to string, "
+        "payload_bytes long, payload_digest string, payload binary")
 
 
 def round_trip(pages: DataFrame) -> DataFrame:
     """Write ``pages`` (page_id, url, html; null html: empty) as archives and list what they hold."""
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    return read_archives(write_archives(pages, Workspace(pages.sparkSession, "archives")))
+    records = read_archives(write_archives(pages, Workspace(pages.sparkSession, "archives")), payloads=False)
+    page, target = (F.substring_index(c, ":", -1).try_cast("long") for c in ("record_id", "refers_to"))
+    return records.select(page.alias("page_id"), "payload_bytes",
+                          F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
+                          target.alias("refers_to"))

@@ -1,6 +1,7 @@
 """Text operators against plain Python versions, on small rows with odd cases."""
 
 import collections
+import gzip
 import hashlib
 import itertools
 import math
@@ -17,7 +18,7 @@ from starmart.llm import token_codec, web_archives
 from starmart.llm.contamination import benchmark_hits
 from starmart.llm.divergence import quality
 from starmart.llm.language_model import held_out, score_texts
-from starmart.llm.licenses import license_notices
+from starmart.llm.licenses import PHRASES, TEMPLATES, license_notices
 from starmart.llm.near_duplicates import near_duplicates, superminhash
 from starmart.llm.packing import _best_fit, pack, pack_documents
 from starmart.llm.pseudonyms import pseudonymize
@@ -199,6 +200,33 @@ def test_wrapped_license_notices(spark):
     assert found == {i: label for i, (label, _) in enumerate(notices)}
 
 
+def test_license_labels_match_every_block(spark):
+    # Made-up mixtures: notices whole, wrapped, shortened or with words between, and phrases close to them.
+    rng, texts = random.Random(5), ["released under the GPL license", "Released under the license of the city council",
+                                    "Released\nunder the MIT", "GNU Lesser General\nPublic License"]
+    for _ in range(150):
+        parts = []
+        for _, _, notice in rng.sample(TEMPLATES, 2):
+            found = [w for w in notice.split() if rng.random() > rng.choice((0, 0.1, 0.3))]
+            parts += [w + rng.choice((" ", " ", " ", " x ", "\n")) for w in found] + [sentence(rng.random(), rng.randrange(9)), "\n"]
+        texts.append("".join(parts))
+
+    def labels(text):
+        v, found = words(text, ALNUM), set()
+        found |= {label for phrase, label in PHRASES.items() if f" {phrase} " in f" {' '.join(v)} "}
+        for label, name, notice in TEMPLATES:
+            wanted = words(notice, ALNUM)
+            span = math.ceil(1.25 * len(wanted))
+            blocks = [words(line, ALNUM) for line in text.split("\n")] + [v[i:i + span] for i in range(len(v))]
+            if any(set(name.split()) <= set(b) and 10 * len(set(wanted) & set(b)) >= 8 * len(set(wanted)) for b in blocks):
+                found.add(label)
+        return ",".join(sorted(found))
+
+    found = by_id(license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "labels")
+    assert found == {i: labels(text) for i, text in enumerate(texts)}
+    assert [found[i] for i in range(4)] == ["", "", "mit", "gpl"]
+
+
 def test_pseudonyms_keep_formats_and_link_equal_values(spark):
     # All personal data here is made up for the test.
     rows = [(1, "card 4111 1111 1111 1111, again 4111111111111111.", "a"), (2, "+1 (212) 555-0123 or 10.0.0.7", "b"),
@@ -277,6 +305,38 @@ def test_web_archives_round_trip(spark):
     assert web_archives.round_trip(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("suffix", [".warc", ".warc.gz"])
+def test_packages_of_other_tools(spark, tmp_path, suffix):
+    # Made-up records: several archives, UUID ids, other types and digests, and an index that leaves some out.
+    def record(kind, number, block, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number:032x}>", *more,
+                f"content-length: {len(block)}"]
+        data = "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+        return gzip.compress(data) if suffix.endswith("gz") else data
+
+    http = ("Content-Type: application/http;msgtype=response", "WARC-Payload-Digest: sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ")
+    large = b"long\r\n\r\n" * 30_000
+    first = [record("warcinfo", 1, b"software: made up\r\n"), record("request", 2, b"GET / HTTP/1.1\r\n\r\n", http[0]),
+             record("response", 3, b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + large, *http)]
+    second = [record("revisit", 4, b"", http[1], f"WARC-Refers-To: <urn:uuid:{3:032x}>"), record("resource", 5, b"")]
+    places = [sum(map(len, first[:k])) for k in (2, 1)]
+    index = "".join(f'com,example)/ 20240101000000 {{"offset": "{at}", "filename": "a{suffix}"}}\n' for at in places)
+    with zipfile.ZipFile(tmp_path / "a.wacz", "w") as z:
+        z.writestr("datapackage.json", "{}")
+        z.writestr(f"archive/a{suffix}", b"".join(first))
+        z.writestr(f"archive/b{suffix}", b"".join(second))
+        z.writestr("indexes/index.cdx.gz", gzip.compress(b"!meta 0 {}\n" + index.encode()))
+    found = web_archives.read_archives(spark.createDataFrame([(str(tmp_path / "a.wacz"),)], "file string")).collect()
+    assert {(int(r["record_id"][-2:], 16), r["record_type"], r["payload"] and bytes(r["payload"])) for r in found} == {
+        (1, "warcinfo", b"software: made up\r\n"), (2, "request", b""), (3, "response", large), (4, "revisit", None),
+        (5, "resource", b"")}
+    revisit, = (r for r in found if r["record_type"] == "revisit")
+    assert revisit["refers_to"].endswith("03") and revisit["payload_digest"].startswith("sha1:")
+    with open(tmp_path / "a.wacz", "rb") as file:
+        assert sorted(web_archives._record_offsets(file, web_archives.stored_members(
+            file, (tmp_path / "a.wacz").stat().st_size))[f"a{suffix}"]) == sorted(places)
+
+
 def test_archives_keep_all_payloads_of_one_page(spark):
     a, b, c = ("<p>" + x * 100 for x in "abc")
     frame = spark.createDataFrame([(1, "u", a), (2, "u", b), (3, "u", a), (3, "u", b), (3, "u", c)],

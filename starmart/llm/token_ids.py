@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from starmart.llm.words import spread
 
 VOCABULARY = "word_bpe_49k.json"
-MAX_WORDS = 450_000
+MAX_WORDS = 500_000
 GROUP_WORDS = 16
 _PUNCTUATION = string.punctuation
 _encoders: dict[str, WordEncoder] = {}
@@ -47,7 +47,6 @@ class WordEncoder(dict):
 
     def _reset(self) -> None:
         self.clear()
-        self.bodies: dict[str, bytes] = {}
         self.pending: list[str] = []
         self.ids, self.starts, self.used = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64), 0
 
@@ -56,33 +55,40 @@ class WordEncoder(dict):
         self.pending.append(piece)
         return slot
 
-    def _encode(self, pieces: list[str]) -> None:
-        """Encode distinct pieces; plain words go in groups, which the library handles faster."""
+    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of distinct pieces; plain words go in groups, which the library handles faster."""
         plain = [p for p in pieces if p.isascii() and p.isalpha()]
         groups = [" ".join(plain[i:i + GROUP_WORDS]) for i in range(0, len(plain), GROUP_WORDS)]
         ids = np.array([i for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False) for i in e.ids],
                        np.uint32)
-        cuts = np.flatnonzero(self.ends_word[ids]) + 1
+        cuts, found = np.flatnonzero(self.ends_word[ids]) + 1, {}
         if len(cuts) == len(plain):  # one word end each, so the cuts are the words'
             raw, ends = ids.tobytes(), (4 * cuts).tolist()
-            self.bodies.update((p, raw[a:b]) for p, a, b in zip(plain, [0, *ends], ends))
-            pieces = [p for p in pieces if p not in self.bodies]
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self.bodies.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(pieces, found))
+            found = {p: raw[a:b] for p, a, b in zip(plain, [0, *ends], ends)}
+            pieces = [p for p in pieces if p not in found]
+        others = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return found | {p: np.array(e.ids, np.uint32).tobytes() for p, e in zip(pieces, others)}
 
     def _fill(self) -> None:
         """Encode the new pieces; an ASCII letter or digit ends a token, so punctuation after it stands alone."""
-        parts = []
-        for piece in self.pending:
+        parts: list[tuple[int, int] | None] = []
+        first = len(self) - len(self.pending)
+        for piece in self.pending:  # grows on the way: both parts of a piece become pieces themselves
             body = piece.rstrip(_PUNCTUATION)
             if len(body) == len(piece) or not (body[-1:].isascii() and body[-1:].isalnum()) or "<|" in piece:
-                parts.append((piece,))
+                parts.append(None)
             else:
-                parts.append((body, piece[len(body):]))
-        self._encode(sorted({x for p in parts for x in p} - self.bodies.keys()))
-        new = [b"".join([self.bodies[x] for x in p]) for p in parts]
+                parts.append((self[body], self[piece[len(body):]]))
+        found = self._encode([p for p, slots in zip(self.pending, parts) if slots is None])
+
+        def known(slot: int) -> bytes:
+            if slot >= first:
+                return found[self.pending[slot - first]]
+            return self.ids[self.starts[slot]:self.starts[slot + 1]].tobytes()
+
+        new = [known(slots[0]) + known(slots[1]) if slots else found[p] for p, slots in zip(self.pending, parts)]
         sizes = np.array([len(x) // 4 for x in new], np.int64)
-        first, end = len(self) - len(new), self.used + int(sizes.sum())
+        end = self.used + int(sizes.sum())
         while end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while len(self) + 1 > len(self.starts):
@@ -123,9 +129,10 @@ def encoder(path: str) -> WordEncoder:
 
 
 def forget_words() -> None:
-    """Release the words that the process's encoders remember."""
+    """Release the words that the process's encoders remember, and Arrow's free memory."""
     for tool in _encoders.values():
         tool._reset()
+    pa.default_memory_pool().release_unused()
 
 
 def encoded(batches: Iterator[pa.RecordBatch], path: str, last: int | None,
@@ -139,6 +146,7 @@ def encoded(batches: Iterator[pa.RecordBatch], path: str, last: int | None,
             if size >= block_chars or i == len(column):
                 yield batch.column(0).slice(start, i - start), *tool.encode(column.slice(start, i - start).to_pylist(), last)
                 start, size = i, 0
+    pa.default_memory_pool().release_unused()  # the process may wait for long before it gets more work
 
 
 def id_lists(ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

@@ -18,6 +18,7 @@ from starmart.llm.words import spread
 VOCABULARY = "word_bpe_49k.json"
 MAX_WORDS = 500_000
 GROUP_WORDS = 16
+ENCODED_AT_ONCE = 16_384
 _PUNCTUATION = string.punctuation
 _encoders: dict[str, WordEncoder] = {}
 
@@ -79,7 +80,9 @@ class WordEncoder(dict):
                 parts.append(None)
             else:
                 parts.append((self[body], self[piece[len(body):]]))
-        found = self._encode([p for p, slots in zip(self.pending, parts) if slots is None])
+        whole, found = [p for p, slots in zip(self.pending, parts) if slots is None], {}
+        for at in range(0, len(whole), ENCODED_AT_ONCE):  # the library's results take far more memory than the ids
+            found.update(self._encode(whole[at:at + ENCODED_AT_ONCE]))
 
         def known(slot: int) -> bytes:
             if slot >= first:

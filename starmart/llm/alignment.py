@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -63,6 +63,16 @@ def split_words(text: str | None) -> list[str]:
     return _CUT.split(text) if _UNEVEN.search(text) else text.split(" ")
 
 
+def join_words(words: list[str], size: int) -> list[str]:
+    """Texts of up to ``size`` words with a space before each. A word that ends in a space ends its text, as
+    the piece model would join that space with the next word's."""
+    ends = [i for i, w in enumerate(words, 1) if w.endswith(" ")]
+    texts = []
+    for start, end in pairwise([0, *ends, len(words)]):
+        texts += [" " + " ".join(words[i:min(i + size, end)]) for i in range(start, end, size)]
+    return texts
+
+
 class TokenBytes:
     """The bytes of every token of a vocabulary, so that many ids are spelt at once."""
 
@@ -133,7 +143,7 @@ class WordAligner(dict):
 
     def _align(self, words: list[str], size: int) -> None:
         """Align words, ``size`` at a time in one text; those that aren't spelt exactly are tried alone."""
-        texts = [" " + " ".join(words[i:i + size]) for i in range(0, len(words), size)]
+        texts = join_words(words, size)
         raw = np.frombuffer("".join(texts).encode(), np.uint8)
         a, a_ends, b, b_ends = self._tokens(texts, raw)
         if not (np.array_equal(self.a_bytes.spell(a), raw) and np.array_equal(self.b_bytes.spell(b), raw)):

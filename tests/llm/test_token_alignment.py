@@ -57,3 +57,10 @@ def test_alignment_matches_a_walk_over_the_bytes(spark):
     assert want[7] == (0, 0, 0, 0, 0, 0, "") and want[6][0] > 0
     assert got == want
     assert aligned_tokens(docs.limit(0)).count() == 0
+
+
+def test_words_before_a_closing_space_keep_their_tokens(spark):
+    texts = ["end. ", "\n ", "next", "  ", "> ", "　 ", "last"]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: tuple(r)[1:] for r in aligned_tokens(docs).collect()}
+    assert got == dict(enumerate(aligned(texts)))

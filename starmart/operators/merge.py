@@ -70,7 +70,7 @@ def upsert_keep_non_null(target: DataFrame, batch: DataFrame, keys: Sequence[str
     return j.select(*out)
 
 
-def _ordinal(batch: Column, dtype: str) -> Column:
+def batch_ordinal(batch: Column, dtype: str) -> Column:
     """A number that orders batches, from a timestamp_ntz, timestamp or numeric batch id."""
     if dtype == "timestamp_ntz":
         return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), batch)
@@ -106,7 +106,7 @@ def reduce_batches(rows: DataFrame, keys: Sequence[str], version: str, batch: st
     """
     dtype = dict(rows.dtypes)[batch]
     reps = batch_representatives(rows, keys, version, batch, row_cols, tiebreak)
-    order = _ordinal(F.col(batch), dtype)
+    order = batch_ordinal(F.col(batch), dtype)
     best_rank = F.when(F.col("rep_version").isNotNull(), F.struct(F.col("rep_version"), -order))
     return reps.groupBy(*keys).agg(
         F.max_by(F.col("rep"), -order).alias("first"),

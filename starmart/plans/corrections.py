@@ -147,7 +147,7 @@ def withdraw_exports(spark: SparkSession, mart_root: str, incidents: DataFrame,
             again = facts.fact_incident(latest, d["dim_unit"], d["dim_destination"], d["dim_disposition"])
             stored = mart.slices_of_reports(spark, table, layout, gone)
         else:
-            again = (facts.fact_vital(facts.vital_measurements(rest, d["dim_vital_type"])) if name == "fact_vital"
+            again = (facts.vital_fact_rows(rest, d["dim_vital_type"]) if name == "fact_vital"
                      else facts.fact_procedure(rest, d["dim_procedure"]))
             stored = mart.slices_of_times(spark, table, layout, gone, time)
         stored = stored.join(concerned, keys, "left_semi")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions.gcs import gcs_score
 from starmart.functions.text import blank_to_null, boolean_text, boolean_token, normalize_code
 from starmart.operators.dedup import top_one_per_key
-from starmart.operators.merge import (batch_actions, fold_into_empty, merge_reduced,
+from starmart.operators.merge import (batch_actions, batch_ordinal, fold_into_empty, merge_reduced,
                                       reduce_batches)
 from starmart.operators.reshape import unpivot_structs
 from starmart.plans.dimensions import UNKNOWN_CODE
@@ -202,6 +202,12 @@ def vital_measure_specs(unparsed: str = "worst") -> list[tuple[Column, Column]]:
     return specs
 
 
+def _timed_vitals(vitals: DataFrame) -> DataFrame:
+    """Wide rows with a report number and a time; a missing version becomes the time."""
+    return (vitals.where(F.col("pcr_number").isNotNull() & F.col("vital_taken_time").isNotNull())
+            .withColumn("last_modified", F.coalesce("last_modified", "vital_taken_time")))
+
+
 def vital_measurements(vitals: DataFrame, dim_vital_type: DataFrame,
                        extra: tuple[str, ...] = (), unparsed: str = "worst") -> DataFrame:
     """Long measurements from wide vital-sign rows, before one is chosen per key.
@@ -211,8 +217,7 @@ def vital_measurements(vitals: DataFrame, dim_vital_type: DataFrame,
     after trimming) are dropped, and only codes of the vital type dimension
     are kept. ``extra`` columns (such as lineage) are carried along.
     """
-    base = (vitals.where(F.col("pcr_number").isNotNull() & F.col("vital_taken_time").isNotNull())
-            .withColumn("last_modified", F.coalesce("last_modified", "vital_taken_time")))
+    base = _timed_vitals(vitals)
     ids = ["pcr_number", "vital_taken_time", "last_modified", *extra]
     long = unpivot_structs(base, ids, vital_measure_specs(unparsed))
     long = long.where(F.col("value_numeric").isNotNull() | blank_to_null("value_text").isNotNull())
@@ -249,6 +254,41 @@ def merge_vital_batches(measurements: DataFrame, batch: str = "exported_at") ->
     return chosen.withColumn("recorded_by", F.lit(None).cast("string")).select(*FACT_VITAL_COLUMNS)
 
 
+def vital_fact_rows(vitals: DataFrame, dim_vital_type: DataFrame, batch: str | None = None) -> DataFrame:
+    """The vital fact straight from wide rows: what ``fact_vital`` or, with ``batch``, ``merge_vital_batches``
+    chooses from their measurements.
+
+    Rows of one report and time are brought together while they are wide, and each measurement is
+    chosen in one pass over them, so neither a shuffle nor a sort holds a row per measurement.
+    """
+    order = [F.col("last_modified")]
+    if batch:
+        order += [F.col(batch).isNull(), -batch_ordinal(F.col(batch), dict(vitals.dtypes)[batch])]
+    keys = ["pcr_number", "vital_taken_time"]
+    specs = vital_measure_specs()
+    measured = _timed_vitals(vitals).repartition(*keys).select(
+        *keys, F.struct(*order).alias("version"), "last_modified",
+        *[F.when(present, m).alias(f"m{i}") for i, (present, m) in enumerate(specs)])
+    best = []
+    for i in range(len(specs)):
+        m = F.col(f"m{i}")
+        text, number = m["value_text"], m["value_numeric"]
+        # The order of ``measurement_rank``, greatest first.
+        rank = F.struct("version", number.isNotNull(), F.trim(text), text.alias("value_text"),
+                        number.alias("value_numeric"), m["qualifiers"].isNull(), m["qualifiers"].alias("qualifiers"),
+                        m["scale_name"].isNull(), m["scale_name"].alias("scale_name"), m["unit"].alias("unit"),
+                        m["vital_type_code"].alias("vital_type_code"), F.col("last_modified").alias("last_modified"))
+        best.append(F.max(F.when(number.isNotNull() | blank_to_null(text).isNotNull(), rank)).alias(f"m{i}"))
+    chosen = measured.groupBy(*keys).agg(*best)
+    fields = ["vital_type_code", "last_modified", "value_numeric", "value_text", "unit", "scale_name", "qualifiers"]
+    found = F.array(*[F.when(F.col(f"m{i}").isNotNull(), F.struct(*[F.col(f"m{i}.{f}").alias(f) for f in fields]))
+                      for i in range(len(specs))])
+    types = F.broadcast(dim_vital_type.select("vital_type_code", "vital_type_key"))
+    return (chosen.select(*keys, F.inline(F.filter(found, lambda x: x.isNotNull())))
+            .join(types, "vital_type_code").withColumn("recorded_by", F.lit(None).cast("string"))
+            .select(*FACT_VITAL_COLUMNS))
+
+
 def merge_vital_fact(state: DataFrame, batch_fact: DataFrame) -> DataFrame:
     """Merge one batch's vital fact rows into the stored fact, newer versions winning.
 

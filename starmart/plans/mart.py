@@ -100,7 +100,7 @@ def build_facts(d: dict[str, DataFrame], incidents: DataFrame, vitals: DataFrame
     return {
         "fact_incident": facts.fact_incident(latest, d["dim_unit"], d["dim_destination"],
                                              d["dim_disposition"]),
-        "fact_vital": facts.fact_vital(facts.vital_measurements(vitals, d["dim_vital_type"])),
+        "fact_vital": facts.vital_fact_rows(vitals, d["dim_vital_type"]),
         "fact_procedure": facts.fact_procedure(procedures, d["dim_procedure"]),
     }
 
@@ -359,9 +359,7 @@ def _merge(load: Load, load_id: int, incidents: DataFrame, vitals: DataFrame, pr
                    FACT_KEYS[name], time)
 
     def vital_fact() -> None:
-        extra = ("exported_at",) if by_export else ()
-        rows = facts.vital_measurements(vitals, d["dim_vital_type"], extra=extra)
-        batch = facts.merge_vital_batches(rows) if by_export else facts.fact_vital(rows)
+        batch = facts.vital_fact_rows(vitals, d["dim_vital_type"], "exported_at" if by_export else None)
         timed_fact("fact_vital", vitals, batch, "vital_taken_time")
 
     def procedure_fact() -> None:

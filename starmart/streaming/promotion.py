@@ -115,8 +115,7 @@ def apply_vital_batch(batch: DataFrame, batch_id: int, state_root: str,
     version = batch_id + 1
     if version in snapshots.complete_snapshots(spark, f"{state_root}/fact_vital"):
         return
-    measurements = facts.vital_measurements(batch, dim_vital_type, extra=("exported_at",))
-    batch_fact = facts.merge_vital_batches(measurements)
+    batch_fact = facts.vital_fact_rows(batch, dim_vital_type, "exported_at")
     fact = _state(spark, f"{state_root}/fact_vital", version)
     fact = _empty(spark, FACT_VITAL_DDL) if fact is None else fact
     merged = facts.merge_vital_fact(fact, batch_fact).drop("_action")

@@ -76,6 +76,21 @@ def test_vital_choice_rules(spark):
     assert got[("P4", "pain_score")]["value_text"] == "0"
 
 
+def test_choice_from_wide_rows_equals_choice_among_measurements(spark):
+    hours = [T0 + dt.timedelta(hours=h) for h in range(2)]
+    rows = [dict(pcr_number="P1", vital_taken_time=T0, last_modified=modified, exported_at=exported, export_file="f",
+                 heart_rate=rate, avpu=text, gcs_eye=text, gcs_qualifier_list=qualifier)
+            for modified, exported, (rate, text, qualifier) in product(
+                [None, *hours], [None, *hours], [(9, " ", None), (10, "4 ", "a"), (None, "4", None)])]
+    dim = vital_dim(spark)
+    for reports in (1, 9):
+        vitals = vitals_df(spark, [r | {"pcr_number": f"P{i % reports}"} for i, r in enumerate(rows)])
+        long = facts.vital_measurements(vitals, dim, ("exported_at",))
+        for want, batch in ((facts.fact_vital(long), None), (facts.merge_vital_batches(long), "exported_at")):
+            got = facts.vital_fact_rows(vitals, dim, batch).collect()
+            assert got and sorted(map(str, got)) == sorted(map(str, want.collect()))
+
+
 def incidents_df(spark, rows):
     cols = ddl_columns(INCIDENT_STAGE_DDL) + ["export_file", "exported_at"]
     return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows],

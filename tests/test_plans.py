@@ -26,3 +26,9 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     df.collect()
     text = plan(df)
     assert "shift" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name", ["load_fact_vital", "merge_vital_exports"])
+def test_vital_rows_are_shuffled_and_sorted_while_wide(spark, sf001, name):
+    above, unpivot, _ = plan(getattr(jobs, name)(spark, sf001)).partition("Generate")
+    assert unpivot and "Exchange hashpartitioning" not in above and "Sort" not in above

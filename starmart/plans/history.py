@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.timing import whole_seconds
-from starmart.plans.analytics import previous_in_series
+from starmart.functions.timing import hour_start, whole_seconds
 from starmart.plans.versions import latest_versions_first_exported
 from starmart.sources.schemas import INCIDENT_STAGE_DDL, ddl_types
 
@@ -57,19 +56,25 @@ def report_timeline(incidents: DataFrame, vitals: DataFrame, procedures: DataFra
     none = F.lit(None).cast("string")
     times = F.array(*[F.struct(F.col(c).alias("event_time"), F.lit("milestone").alias("source"),
                                F.lit(c).alias("event"), none.alias("detail")) for c in MILESTONE_TIMES])
-    milestones = latest.select("pcr_number", "psap_call_time", F.inline(times)).where(
-        F.col("event_time").isNotNull())
+    milestones = latest.select("pcr_number", F.inline(times)).where(F.col("event_time").isNotNull())
     care = vitals.select("pcr_number", F.col("vital_taken_time").alias("event_time"),
                          F.lit("vital").alias("source"), F.col("vital_type_code").alias("event"),
                          F.col("value_text").alias("detail")).unionByName(
         procedures.select("pcr_number", F.col("procedure_time").alias("event_time"),
                           F.lit("procedure").alias("source"), F.col("procedure_code").alias("event"),
                           F.col("member_description").alias("detail")))
-    events = milestones.unionByName(
-        care.join(latest.select("pcr_number", "psap_call_time"), "pcr_number"))
-    moments = previous_in_series(events.select("pcr_number", "event_time").distinct(),
-                                 ["pcr_number"], "event_time", [])
-    return events.join(moments, ["pcr_number", "event_time"]).select(
-        "pcr_number", "event_time", "source", "event", "detail",
-        whole_seconds("psap_call_time", "event_time").alias("seconds_since_call"),
-        whole_seconds("prev_event_time", "event_time").alias("seconds_since_previous"))
+    events = milestones.unionByName(care).withColumn("hour", hour_start("event_time"))
+    # Events move once, to the hour of their report; between hours only each hour's last time does.
+    hours = events.groupBy("pcr_number", "hour").agg(F.max("event_time").alias("last_time"))
+    hours = hours.select("pcr_number", "hour", F.lag("last_time").over(
+        Window.partitionBy("pcr_number").orderBy("hour")).alias("earlier")).join(
+        latest.select("pcr_number", "psap_call_time"), "pcr_number")
+    before = F.lag("event_time").over(Window.partitionBy("pcr_number", "hour").orderBy("event_time"))
+    # Of the events at one time only the first follows another time, if any does.
+    previous = F.min("before").over(Window.partitionBy("pcr_number", "hour", "event_time"))
+    return (events.withColumn("before", before).withColumn("previous", previous).join(hours, ["pcr_number", "hour"])
+            .withColumn("previous", F.when(F.col("previous") < F.col("event_time"), F.col("previous"))
+                        .otherwise(F.col("earlier")))
+            .select("pcr_number", "event_time", "source", "event", "detail",
+                    whole_seconds("psap_call_time", "event_time").alias("seconds_since_call"),
+                    whole_seconds("previous", "event_time").alias("seconds_since_previous")))

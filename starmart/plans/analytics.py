@@ -1,8 +1,8 @@
 """Clinical and workload analytics over the facts: vital-sign series, procedures, crews, sketches.
 
 Per-report series use aggregations with map-side combining (``min_by`` and
-``max_by``) where they can. Where an ordered neighbour is needed (trends),
-the series is split into hourly slices first, so a report with a very
+``max_by``) where they can. Long series are worked on in hourly slices first,
+of which little moves on to the report, so a report with a very
 large series (such as the shared placeholder report for device uploads)
 is spread over many tasks instead of landing in one.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import blank_to_null, normalize_code, postal_code, split_list
-from starmart.functions.timing import hour_start, month_start, whole_minutes
+from starmart.functions.timing import month_start, whole_minutes
 
 # --------------------------------------------------------------------------- vitals
 
@@ -47,44 +47,31 @@ def vitals_at_handoff(vitals: DataFrame, latest: DataFrame) -> DataFrame:
                     .alias("minutes_before_handoff")))
 
 
-def previous_in_series(df: DataFrame, keys: list[str], ts: str, cols: list[str]) -> DataFrame:
-    """Attach the previous row's ``ts`` and ``cols`` within each ``keys`` series ordered by ``ts``.
-
-    Adds ``prev_<ts>`` and ``prev_<col>`` (NULL for the first row). The series
-    is cut into clock-hour slices: neighbours inside a slice come from a
-    window over the slice, and a slice's first row takes the last row of the
-    nearest earlier slice from a window over per-slice summaries, one row
-    per slice. No task ever holds a whole long series.
-    """
-    sl = "__slice"
-    base = df.withColumn(sl, hour_start(ts))
-    w_in = Window.partitionBy(*keys, sl).orderBy(ts)
-    local = base.select("*", *[F.lag(c).over(w_in).alias(f"__lp_{c}") for c in [ts, *cols]])
-    last = (base.groupBy(*keys, sl)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in [ts, *cols]]), ts).alias("__last")))
-    w_sl = Window.partitionBy(*keys).orderBy(sl)
-    carry = last.select(*keys, sl, F.lag("__last").over(w_sl).alias("__carry"))
-    joined = local.join(carry, [*keys, sl], "left")
-    first_in_slice = F.col(f"__lp_{ts}").isNull()
-    out = joined
-    for c in [ts, *cols]:
-        out = out.withColumn(f"prev_{c}", F.when(first_in_slice, F.col(f"__carry.{c}"))
-                             .otherwise(F.col(f"__lp_{c}")))
-    return out.drop(sl, "__carry", *[f"__lp_{c}" for c in [ts, *cols]])
+def by_report(hourly: DataFrame) -> DataFrame:
+    """Bring rows of a report's clock hours together by report; each ``hour`` moves as one row, its rows packed."""
+    rows = F.struct(*[c for c in hourly.columns if c not in ("pcr_number", "hour")])
+    return (hourly.groupBy("pcr_number", "hour").agg(F.collect_list(rows).alias("rows"))
+            .repartition("pcr_number").select("pcr_number", "hour", F.inline("rows")))
 
 
 def vital_trends(vitals: DataFrame) -> DataFrame:
-    """Change between consecutive numeric measurements of one type within a report."""
-    numeric = vitals.where(F.col("value_numeric").isNotNull()).select(
-        "pcr_number", "vital_type_code", "vital_taken_time", "value_numeric")
-    prev = previous_in_series(numeric, ["pcr_number", "vital_type_code"], "vital_taken_time",
-                              ["value_numeric"])
-    return (prev.where(F.col("prev_vital_taken_time").isNotNull())
-            .select("pcr_number", "vital_type_code", "vital_taken_time",
-                    F.col("prev_vital_taken_time").alias("previous_time"),
-                    (F.col("value_numeric") - F.col("prev_value_numeric")).cast("decimal(18,4)")
+    """Change between consecutive numeric measurements of one type within a report.
+
+    ``vitals`` carry the clock ``hour`` of their time. Neighbours within an hour are compared there;
+    between hours only the first and last measurement of each type move.
+    """
+    series = ["pcr_number", "vital_type_code"]
+    point = F.struct("vital_taken_time", "value_numeric")
+    numeric = vitals.where(F.col("value_numeric").isNotNull()).select(*series, "hour", point.alias("point"))
+    within = numeric.withColumn("previous", F.lag("point").over(
+        Window.partitionBy(*series, "hour").orderBy("point.vital_taken_time")))
+    ends = by_report(numeric.groupBy(*series, "hour").agg(F.min("point").alias("point"), F.max("point").alias("last")))
+    between = ends.withColumn("previous", F.lag("last").over(Window.partitionBy(*series).orderBy("hour"))).drop("last")
+    return (within.unionByName(between).where(F.col("previous").isNotNull())
+            .select(*series, "point.vital_taken_time", F.col("previous.vital_taken_time").alias("previous_time"),
+                    (F.col("point.value_numeric") - F.col("previous.value_numeric")).cast("decimal(18,4)")
                     .alias("delta"),
-                    whole_minutes("prev_vital_taken_time", "vital_taken_time").alias("minutes_between")))
+                    whole_minutes("previous.vital_taken_time", "point.vital_taken_time").alias("minutes_between")))
 
 
 def vital_type_monthly_summary(vitals: DataFrame) -> DataFrame:

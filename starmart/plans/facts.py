@@ -254,31 +254,34 @@ def merge_vital_batches(measurements: DataFrame, batch: str = "exported_at") ->
     return chosen.withColumn("recorded_by", F.lit(None).cast("string")).select(*FACT_VITAL_COLUMNS)
 
 
-def vital_fact_rows(vitals: DataFrame, dim_vital_type: DataFrame, batch: str | None = None) -> DataFrame:
+def vital_fact_rows(vitals: DataFrame, dim_vital_type: DataFrame, batch: str | None = None,
+                    together: dict[str, Column] | None = None) -> DataFrame:
     """The vital fact straight from wide rows: what ``fact_vital`` or, with ``batch``, ``merge_vital_batches``
     chooses from their measurements.
 
     Rows of one report and time are brought together while they are wide, and each measurement is
     chosen in one pass over them, so neither a shuffle nor a sort holds a row per measurement.
+    With ``together``, named expressions of report and time, all rows that agree in these are
+    brought together, and the result has them as columns: later steps by them need no shuffle.
     """
     order = [F.col("last_modified")]
     if batch:
         order += [F.col(batch).isNull(), -batch_ordinal(F.col(batch), dict(vitals.dtypes)[batch])]
-    keys = ["pcr_number", "vital_taken_time"]
+    together = together or {}
+    keys = list(dict.fromkeys([*together, "pcr_number", "vital_taken_time"]))
     specs = vital_measure_specs()
-    measured = _timed_vitals(vitals).repartition(*keys).select(
-        *keys, F.struct(*order).alias("version"), "last_modified",
-        *[F.when(present, m).alias(f"m{i}") for i, (present, m) in enumerate(specs)])
+    measured = (_timed_vitals(vitals).withColumns(together).repartition(*(together or keys))
+                .withColumn("version", F.struct(*order)))
     best = []
-    for i in range(len(specs)):
-        m = F.col(f"m{i}")
+    for i, (present, m) in enumerate(specs):
         text, number = m["value_text"], m["value_numeric"]
         # The order of ``measurement_rank``, greatest first.
         rank = F.struct("version", number.isNotNull(), F.trim(text), text.alias("value_text"),
                         number.alias("value_numeric"), m["qualifiers"].isNull(), m["qualifiers"].alias("qualifiers"),
                         m["scale_name"].isNull(), m["scale_name"].alias("scale_name"), m["unit"].alias("unit"),
                         m["vital_type_code"].alias("vital_type_code"), F.col("last_modified").alias("last_modified"))
-        best.append(F.max(F.when(number.isNotNull() | blank_to_null(text).isNotNull(), rank)).alias(f"m{i}"))
+        filled = present & (number.isNotNull() | blank_to_null(text).isNotNull())
+        best.append(F.max(F.when(filled, rank)).alias(f"m{i}"))
     chosen = measured.groupBy(*keys).agg(*best)
     fields = ["vital_type_code", "last_modified", "value_numeric", "value_text", "unit", "scale_name", "qualifiers"]
     found = F.array(*[F.when(F.col(f"m{i}").isNotNull(), F.struct(*[F.col(f"m{i}.{f}").alias(f) for f in fields]))
@@ -286,7 +289,7 @@ def vital_fact_rows(vitals: DataFrame, dim_vital_type: DataFrame, batch: str | N
     types = F.broadcast(dim_vital_type.select("vital_type_code", "vital_type_key"))
     return (chosen.select(*keys, F.inline(F.filter(found, lambda x: x.isNotNull())))
             .join(types, "vital_type_code").withColumn("recorded_by", F.lit(None).cast("string"))
-            .select(*FACT_VITAL_COLUMNS))
+            .select(*FACT_VITAL_COLUMNS, *[c for c in together if c not in FACT_VITAL_COLUMNS]))
 
 
 def merge_vital_fact(state: DataFrame, batch_fact: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Plan shape: no Python in the hot path, one scan for the unpivot, pruned and pushed-down scans."""
 
+import re
+
 import pytest
 
 from starmart import jobs
@@ -32,3 +34,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_vital_rows_are_shuffled_and_sorted_while_wide(spark, sf001, name):
     above, unpivot, _ = plan(getattr(jobs, name)(spark, sf001)).partition("Generate")
     assert unpivot and "Exchange hashpartitioning" not in above and "Sort" not in above
+
+
+@pytest.mark.parametrize("name", ["vital_trends"])
+def test_series_of_a_report_are_not_shuffled_row_by_row(spark, sf001, name):
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan(getattr(jobs, name)(spark, sf001)))
+    moved = [k for k in keys if "pcr_number" in k]
+    assert moved and not any("vital_type_code" in k or "column_name" in k for k in moved)

@@ -18,14 +18,14 @@ def report_field_changes(incidents: DataFrame) -> DataFrame:
     """Fields of a report that held more than one value, with the first and last exported one.
 
     NULL is a value like others; text is compared exactly. Values that share an
-    export time are settled by the greatest text. Each distinct value is
-    combined before the shuffle, so a report with very many rows stays small.
+    export time are settled by the greatest text. Rows are brought together by
+    report while they hold all fields, so no shuffle has a row per field.
     """
     types = {c: t for c, t in ddl_types(INCIDENT_STAGE_DDL).items()
              if c not in ("pcr_number", "last_modified")}
     fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                        for c in types])
-    values = (incidents.select("pcr_number", "exported_at", F.inline(fields))
+    values = (incidents.repartition("pcr_number").select("pcr_number", "exported_at", F.inline(fields))
               .groupBy("pcr_number", "column_name", "value")
               .agg(F.min("exported_at").alias("first_at"), F.max("exported_at").alias("last_at")))
     age = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),

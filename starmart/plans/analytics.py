@@ -25,10 +25,15 @@ def with_type_codes(fact_vital: DataFrame, dim_vital_type: DataFrame) -> DataFra
 
 
 def first_vitals_per_report(vitals: DataFrame) -> DataFrame:
-    """The first measurement of each type per report, with the number of measurements."""
+    """The first measurement of each type per report, with the number of measurements.
+
+    ``vitals`` carry the clock ``hour`` of their time; each hour is summed up before it moves.
+    """
     first = F.min_by(F.struct("vital_taken_time", "value_numeric", "value_text"), "vital_taken_time")
-    return (vitals.groupBy("pcr_number", "vital_type_code")
-            .agg(first.alias("f"), F.count(F.lit(1)).alias("n_measurements"))
+    hourly = (vitals.groupBy("pcr_number", "hour", "vital_type_code")
+              .agg(first.alias("f"), F.count(F.lit(1)).alias("n")))
+    return (by_report(hourly).groupBy("pcr_number", "vital_type_code")
+            .agg(F.min_by("f", "f.vital_taken_time").alias("f"), F.sum("n").alias("n_measurements"))
             .select("pcr_number", "vital_type_code", "f.vital_taken_time", "f.value_numeric",
                     "f.value_text", "n_measurements"))
 

@@ -36,7 +36,7 @@ def test_vital_rows_are_shuffled_and_sorted_while_wide(spark, sf001, name):
     assert unpivot and "Exchange hashpartitioning" not in above and "Sort" not in above
 
 
-@pytest.mark.parametrize("name", ["vital_trends", "report_field_changes"])
+@pytest.mark.parametrize("name", ["vital_trends", "first_vitals_per_report", "report_field_changes"])
 def test_series_of_a_report_are_not_shuffled_row_by_row(spark, sf001, name):
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan(getattr(jobs, name)(spark, sf001)))
     moved = [k for k in keys if "pcr_number" in k]

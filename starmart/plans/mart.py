@@ -178,6 +178,12 @@ def month_slice(time: str) -> Column:
     return F.coalesce((F.year(c) * 100 + F.month(c)).cast("string"), F.lit("none"))
 
 
+def slice_shares(spark: SparkSession, time: str) -> dict[str, Column]:
+    """A row's slice and its share of it, by report: a year's shares are about as many as shuffles have partitions."""
+    shares = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 12)
+    return {SLICE: month_slice(time), "share": F.pmod(F.hash("pcr_number"), F.lit(shares))}
+
+
 def _together(spark: SparkSession, tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent steps at the same time, so that small ones don't wait for each other."""
     with ThreadPoolExecutor(len(tasks)) as pool:
@@ -195,11 +201,13 @@ class Load:
         self.tables: dict[str, snapshots.StoredTable] = {}
         self.counts: dict[str, dict[str, int]] = {}
 
-    def write(self, name: str, changes: DataFrame, keys: list[str], time: str | None = None) -> snapshots.StoredTable:
+    def write(self, name: str, changes: DataFrame, keys: list[str], time: str | None = None,
+              gathered: bool = False) -> snapshots.StoredTable:
         """Apply changed rows (see ``changed_rows``) to a table, rewriting only the slices they fall in.
 
         A stored row stays in its slice for good; a new one goes to the slice of its ``time``. Rows whose
-        ``_action`` is 'removed' are taken out.
+        ``_action`` is 'removed' are taken out. Rows of a new table that are ``gathered`` by slice already
+        are written where they are.
         """
         layout, before = LAYOUTS[name], self.stored.get(name)
         columns, path = ddl_columns(layout), f"{self.root}/{name}/{self.attempt}"
@@ -207,7 +215,7 @@ class Load:
         if before is None:
             seen = Observation()
             new = changes.select(*columns, own.alias(SLICE)).observe(seen, F.count(F.lit(1)).alias("n"))
-            self._save(new, path, time)
+            self._save(new, path, time, gathered)
             self._keep(name, snapshots.StoredTable(layout, self._slices(path, time)), 0, seen.get["n"], 0)
             return self.tables[name]
 
@@ -233,9 +241,9 @@ class Load:
                    n["inserted"], n["updated"], n["removed"])
         return self.tables[name]
 
-    def _save(self, rows: DataFrame, path: str, time: str | None) -> None:
+    def _save(self, rows: DataFrame, path: str, time: str | None, gathered: bool = False) -> None:
         if time:
-            rows.hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(path)
+            (rows if gathered else rows.hint("rebalance", SLICE)).write.partitionBy(SLICE).parquet(path)
         else:
             rows.drop(SLICE).write.parquet(path)
 
@@ -351,16 +359,19 @@ def _merge(load: Load, load_id: int, incidents: DataFrame, vitals: DataFrame, pr
         keyed = facts.resolve_incident_keys(changes, d["dim_unit"], d["dim_destination"], d["dim_disposition"])
         load.write(name, keyed, FACT_KEYS[name], "psap_call_time")
 
-    def timed_fact(name: str, staged: DataFrame, batch: DataFrame, time: str) -> None:
+    def timed_fact(name: str, staged: DataFrame, batch: DataFrame, time: str, gathered: bool = False) -> None:
         row = F.struct(*ddl_columns(LAYOUTS[name]))
         reduced = batch.select(*FACT_KEYS[name], row.alias("best")).withColumn("first", F.col("best"))
         old = slices_of_times(spark, stored.get(name), LAYOUTS[name], staged, time)
         load.write(name, changed_rows(old, reduced, FACT_KEYS[name], "last_modified", ddl_columns(LAYOUTS[name])),
-                   FACT_KEYS[name], time)
+                   FACT_KEYS[name], time, gathered)
 
     def vital_fact() -> None:
-        batch = facts.vital_fact_rows(vitals, d["dim_vital_type"], "exported_at" if by_export else None)
-        timed_fact("fact_vital", vitals, batch, "vital_taken_time")
+        # The rows of a new table are gathered by slice before they are split into measurements.
+        new = "fact_vital" not in stored
+        batch = facts.vital_fact_rows(vitals, d["dim_vital_type"], "exported_at" if by_export else None,
+                                      slice_shares(spark, "vital_taken_time") if new else None)
+        timed_fact("fact_vital", vitals, batch, "vital_taken_time", new)
 
     def procedure_fact() -> None:
         batch = facts.fact_procedure(procedures, d["dim_procedure"], by_export)

@@ -11,7 +11,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import busy, dimensions as dims, facts
+from starmart.plans import busy, dimensions as dims, facts, mart
 from starmart.sources import exports
 from starmart.sources.schemas import INCIDENT_STAGE_DDL, LINEAGE_DDL, VITALS_STAGE_DDL, ddl_columns
 
@@ -91,6 +91,18 @@ def test_choice_from_wide_rows_equals_choice_among_measurements(spark):
             assert got and sorted(map(str, got)) == sorted(map(str, want.collect()))
 
 
+def test_new_measurements_are_gathered_by_slice_while_wide(spark):
+    rows = [dict(pcr_number=f"P{i % 7}", vital_taken_time=T0 + dt.timedelta(days=i), exported_at=T0, export_file="f",
+                 heart_rate=i, spo2=i) for i in range(90)]
+    vitals, dim = vitals_df(spark, rows), vital_dim(spark)
+    got = facts.vital_fact_rows(vitals, dim, together=mart.slice_shares(spark, "vital_taken_time"))
+    placed = got.withColumn("place", F.spark_partition_id())
+    places = placed.groupBy(mart.SLICE, "share").agg(F.countDistinct("place").alias("n")).collect()
+    assert len({r[mart.SLICE] for r in places}) >= 3 and {r["n"] for r in places} == {1}
+    want = facts.vital_fact_rows(vitals, dim)
+    assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
 def incidents_df(spark, rows):
     cols = ddl_columns(INCIDENT_STAGE_DDL) + ["export_file", "exported_at"]
     return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows],

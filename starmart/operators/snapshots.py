@@ -58,7 +58,7 @@ def snapshot_path(table_root: str, version: int) -> str:
     return f"{table_root.rstrip('/')}/v{version:08d}"
 
 
-def write_once(df: DataFrame, table_root: str, version: int) -> str:
+def write_once(df: DataFrame, table_root: str, version: int, partition_by: Collection[str] = ()) -> str:
     """Write snapshot ``version`` unless a complete one exists; safe to repeat after a failure.
 
     A folder left incomplete by a failed attempt is not touched; the new
@@ -73,7 +73,7 @@ def write_once(df: DataFrame, table_root: str, version: int) -> str:
     path = snapshot_path(table_root, version)
     if any(name == f"v{version:08d}" for name, _ in _fs_list(spark, table_root)):
         path = f"{path}-r{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 

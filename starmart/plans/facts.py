@@ -254,53 +254,92 @@ def merge_vital_batches(measurements: DataFrame, batch: str = "exported_at") ->
     return chosen.withColumn("recorded_by", F.lit(None).cast("string")).select(*FACT_VITAL_COLUMNS)
 
 
-def vital_fact_rows(vitals: DataFrame, dim_vital_type: DataFrame, batch: str | None = None,
-                    together: dict[str, Column] | None = None) -> DataFrame:
-    """The vital fact straight from wide rows: what ``fact_vital`` or, with ``batch``, ``merge_vital_batches``
-    chooses from their measurements.
+def chosen_measurements(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                        keep: Sequence[Column] = ()) -> DataFrame:
+    """Per key of wide vital-sign rows the best measurement of each type, in an array ``measurements``.
 
-    Rows of one report and time are brought together while they are wide, and each measurement is
-    chosen in one pass over them, so neither a shuffle nor a sort holds a row per measurement.
-    With ``together``, named expressions of report and time, all rows that agree in these are
-    brought together, and the result has them as columns: later steps by them need no shuffle.
+    The greatest ``order`` wins, then the order of ``measurement_rank``. ``keep`` are further
+    aggregates. Each measurement is chosen in one pass over the wide rows.
     """
-    order = [F.col("last_modified")]
-    if batch:
-        order += [F.col(batch).isNull(), -batch_ordinal(F.col(batch), dict(vitals.dtypes)[batch])]
-    together = together or {}
-    keys = list(dict.fromkeys([*together, "pcr_number", "vital_taken_time"]))
-    specs = vital_measure_specs()
-    measured = (_timed_vitals(vitals).withColumns(together).repartition(*(together or keys))
-                .withColumn("version", F.struct(*order)))
-    best = []
+    specs, best = vital_measure_specs(), []
+    rows = rows.withColumn("version", F.struct(*order))
     for i, (present, m) in enumerate(specs):
         text, number = m["value_text"], m["value_numeric"]
         # The order of ``measurement_rank``, greatest first.
         rank = F.struct("version", number.isNotNull(), F.trim(text), text.alias("value_text"),
                         number.alias("value_numeric"), m["qualifiers"].isNull(), m["qualifiers"].alias("qualifiers"),
                         m["scale_name"].isNull(), m["scale_name"].alias("scale_name"), m["unit"].alias("unit"),
-                        m["vital_type_code"].alias("vital_type_code"), F.col("last_modified").alias("last_modified"))
+                        m["vital_type_code"].alias("vital_type_code"), F.col("last_modified").alias("last_modified"),
+                        F.col("vital_taken_time").alias("taken"))
         filled = present & (number.isNotNull() | blank_to_null(text).isNotNull())
         best.append(F.max(F.when(filled, rank)).alias(f"m{i}"))
-    chosen = measured.groupBy(*keys).agg(*best)
-    fields = ["vital_type_code", "last_modified", "value_numeric", "value_text", "unit", "scale_name", "qualifiers"]
+    fields = ["vital_type_code", "last_modified", "value_numeric", "value_text", "unit", "scale_name", "qualifiers", "taken"]
     found = F.array(*[F.when(F.col(f"m{i}").isNotNull(), F.struct(*[F.col(f"m{i}.{f}").alias(f) for f in fields]))
                       for i in range(len(specs))])
+    chosen = rows.groupBy(*keys).agg(*best, *keep)
+    return chosen.select(*[c for c in chosen.columns if c not in {f"m{i}" for i in range(len(specs))}],
+                         F.filter(found, lambda x: x.isNotNull()).alias("measurements"))
+
+
+def measurement_rows(chosen: DataFrame, dim_vital_type: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+    """Vital fact rows from the ``measurements`` of each report and time."""
     types = F.broadcast(dim_vital_type.select("vital_type_code", "vital_type_key"))
-    return (chosen.select(*keys, F.inline(F.filter(found, lambda x: x.isNotNull())))
+    return (chosen.select(*[c for c in chosen.columns if c != "measurements"], F.inline("measurements"))
             .join(types, "vital_type_code").withColumn("recorded_by", F.lit(None).cast("string"))
             .select(*FACT_VITAL_COLUMNS, *[c for c in together if c not in FACT_VITAL_COLUMNS]))
 
 
-def merge_vital_fact(state: DataFrame, batch_fact: DataFrame) -> DataFrame:
-    """Merge one batch's vital fact rows into the stored fact, newer versions winning.
+def _version_order(vitals: DataFrame, batch: str | None) -> list[Column]:
+    order = [F.col("last_modified")]
+    if batch:
+        order += [F.col(batch).isNull(), -batch_ordinal(F.col(batch), dict(vitals.dtypes)[batch])]
+    return order
 
-    Adds ``_action``. The batch's ``last_modified`` is never NULL (it defaults to the time).
+
+def vital_fact_rows(vitals: DataFrame, dim_vital_type: DataFrame, batch: str | None = None,
+                    together: dict[str, Column] | None = None) -> DataFrame:
+    """The vital fact straight from wide rows: what ``fact_vital`` or, with ``batch``, ``merge_vital_batches``
+    chooses from their measurements.
+
+    Rows of one report and time are brought together while they are wide, and each measurement is
+    chosen in one pass over them, so neither a shuffle nor a sort holds a row per measurement.
+    With ``together``, named expressions of report and time, all rows that agree in these are
+    brought together, and the result has them as columns: later steps by them need no shuffle.
     """
-    cols = FACT_VITAL_COLUMNS
-    reduced = (batch_fact.select(*VITAL_KEY, F.struct(*[F.col(c) for c in cols]).alias("best"))
-               .withColumn("first", F.col("best")))
-    return merge_reduced(state, reduced, VITAL_KEY, "last_modified", cols).select(*cols, "_action")
+    together = together or {}
+    keys = list(dict.fromkeys([*together, "pcr_number", "vital_taken_time"]))
+    rows = _timed_vitals(vitals).withColumns(together).repartition(*(together or keys))
+    return measurement_rows(chosen_measurements(rows, keys, _version_order(vitals, batch)), dim_vital_type, list(together))
+
+
+def last_measurements(vitals: DataFrame, ends: DataFrame, end: str) -> DataFrame:
+    """Per report of ``ends`` (pcr_number and the time ``end``) the last measurement of each type up to that time.
+
+    They are the vital fact's, chosen from wide rows: no row per measurement is joined or shuffled.
+    """
+    rows = _timed_vitals(vitals).join(ends, "pcr_number").where(F.col("vital_taken_time") <= F.col(end))
+    order = [F.col("vital_taken_time"), F.col("last_modified")]
+    chosen = chosen_measurements(rows, ["pcr_number"], order, [F.max(end).alias(end)])
+    return chosen.select("pcr_number", end, F.inline("measurements")).withColumnRenamed("taken", "vital_taken_time")
+
+
+def merge_measurements(stored: DataFrame, vitals: DataFrame, batch: str, together: dict[str, Column]) -> DataFrame:
+    """Merge wide vital-sign rows into stored ``measurements`` per report and time, newer versions winning.
+
+    Both sides are brought together by ``together`` in one shuffle of wide rows. A stored
+    measurement is replaced only by a strictly newer one.
+    """
+    rows = _timed_vitals(vitals).unionByName(stored, allowMissingColumns=True)
+    keys = list(dict.fromkeys([*together, "pcr_number", "vital_taken_time"]))
+    rows = rows.withColumns(together).repartition(*together)
+    merged = chosen_measurements(rows.withColumnRenamed("measurements", "held"), keys, _version_order(vitals, batch),
+                                 [F.max("held").alias("held")])
+    newer = F.expr("""filter(measurements, b -> NOT exists(held, s ->
+        s.vital_type_code = b.vital_type_code AND s.last_modified >= b.last_modified))""")
+    kept = F.expr("filter(held, s -> NOT exists(newer, b -> b.vital_type_code = s.vital_type_code))")
+    return (merged.withColumn("newer", F.when(F.col("held").isNull(), F.col("measurements")).otherwise(newer))
+            .select(*keys, F.when(F.col("held").isNull(), F.col("newer")).otherwise(F.concat(kept, "newer"))
+                    .alias("measurements")))
 
 
 # --------------------------------------------------------------------------- procedures

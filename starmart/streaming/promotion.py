@@ -16,6 +16,8 @@ apply in the order they arrive.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,9 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.operators import snapshots
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
+from starmart.plans.mart import SLICE, month_slice, slice_shares
 from starmart.plans.quality import chronology_flags
-from starmart.sources.schemas import (FACT_INCIDENT_DDL, FACT_VITAL_DDL, INCIDENT_STAGE_DDL,
-                                      LINEAGE_DDL, VITALS_STAGE_DDL)
+from starmart.sources.schemas import (FACT_INCIDENT_DDL, INCIDENT_STAGE_DDL, LINEAGE_DDL,
+                                      VITALS_STAGE_DDL)
 
 
 def staged_schema(ddl: str) -> str:
@@ -108,27 +111,40 @@ def load_log(spark: SparkSession, state_root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- vitals
 
-def apply_vital_batch(batch: DataFrame, batch_id: int, state_root: str,
-                      dim_vital_type: DataFrame) -> None:
-    """Merge one micro-batch of wide vital-sign rows into the vital fact."""
+# One row per report and time; the rows of a month lie together.
+HELD_VITALS_DDL = ("pcr_number string, vital_taken_time timestamp_ntz, measurements array<struct<"
+                   "vital_type_code: string, last_modified: timestamp_ntz, value_numeric: decimal(18,4), value_text: string, "
+                   "unit: string, scale_name: string, qualifiers: string, taken: timestamp_ntz>>")
+
+
+def _held_vitals(spark: SparkSession, root: str, below: int | None = None,
+                 months: Collection[str] | None = None) -> DataFrame:
+    """Stored measurements of all or some months, each month from the latest snapshot that wrote it."""
+    found: dict[str, str] = {}
+    for version, path in sorted(snapshots.complete_snapshots(spark, root).items()):
+        if below is None or version < below:
+            found |= snapshots.written_slices(spark, path)
+    return snapshots.StoredTable(HELD_VITALS_DDL, found).read(spark, months)
+
+
+def apply_vital_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
+    """Merge one micro-batch of wide vital-sign rows into the stored measurements of its months."""
     spark = batch.sparkSession
-    version = batch_id + 1
-    if version in snapshots.complete_snapshots(spark, f"{state_root}/fact_vital"):
+    version, root = batch_id + 1, f"{state_root}/fact_vital"
+    if version in snapshots.complete_snapshots(spark, root):
         return
-    batch_fact = facts.vital_fact_rows(batch, dim_vital_type, "exported_at")
-    fact = _state(spark, f"{state_root}/fact_vital", version)
-    fact = _empty(spark, FACT_VITAL_DDL) if fact is None else fact
-    merged = facts.merge_vital_fact(fact, batch_fact).drop("_action")
-    snapshots.write_once(merged, f"{state_root}/fact_vital", version)
+    months = {r[0] for r in batch.select(month_slice("vital_taken_time")).distinct().collect()}
+    merged = facts.merge_measurements(_held_vitals(spark, root, version, months), batch, "exported_at",
+                                      slice_shares(spark, "vital_taken_time"))
+    snapshots.write_once(merged.drop("share"), root, version, [SLICE])
 
 
 def promote_vital_stream(spark: SparkSession, source_dir: str, state_root: str,
                          checkpoint: str, dim_vital_type: DataFrame) -> DataFrame:
     """Process every vital-sign export file not yet seen, then return the vital fact."""
-    dim = dim_vital_type.checkpoint(eager=True)
     _run(_source(spark, source_dir, VITALS_STAGE_DDL),
-         lambda df, bid: apply_vital_batch(df, bid, state_root, dim), checkpoint)
-    return snapshots.read_latest(spark, f"{state_root}/fact_vital")
+         lambda df, bid: apply_vital_batch(df, bid, state_root), checkpoint)
+    return facts.measurement_rows(_held_vitals(spark, f"{state_root}/fact_vital"), dim_vital_type)
 
 
 # --------------------------------------------------------------------------- live counts and alerts

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import blank_to_null, normalize_code, postal_code, split_list
 from starmart.functions.timing import month_start, whole_minutes
+from starmart.plans.facts import last_measurements
 
 # --------------------------------------------------------------------------- vitals
 
@@ -38,18 +39,13 @@ def first_vitals_per_report(vitals: DataFrame) -> DataFrame:
                     "f.value_text", "n_measurements"))
 
 
-def vitals_at_handoff(vitals: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per report and type, the last measurement at or before transfer of care."""
+def vitals_at_handoff(vitals: DataFrame, dim_vital_type: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per report and type, the last measurement at or before transfer of care, from staged vital signs."""
     toc = latest.where(F.col("unit_toc_time").isNotNull()).select("pcr_number", "unit_toc_time")
-    rows = (vitals.join(toc, "pcr_number", "inner")
-            .where(F.col("vital_taken_time") <= F.col("unit_toc_time")))
-    last = F.max_by(F.struct("vital_taken_time", "value_numeric", "value_text", "unit_toc_time"),
-                    "vital_taken_time")
-    return (rows.groupBy("pcr_number", "vital_type_code").agg(last.alias("l"))
-            .select("pcr_number", "vital_type_code", "l.vital_taken_time", "l.value_numeric",
-                    "l.value_text",
-                    whole_minutes(F.col("l.vital_taken_time"), F.col("l.unit_toc_time"))
-                    .alias("minutes_before_handoff")))
+    types = F.broadcast(dim_vital_type.select("vital_type_code"))
+    return (last_measurements(vitals, toc, "unit_toc_time").join(types, "vital_type_code")
+            .select("pcr_number", "vital_type_code", "vital_taken_time", "value_numeric", "value_text",
+                    whole_minutes("vital_taken_time", "unit_toc_time").alias("minutes_before_handoff")))
 
 
 def by_report(hourly: DataFrame) -> DataFrame:

@@ -41,3 +41,8 @@ def test_series_of_a_report_are_not_shuffled_row_by_row(spark, sf001, name):
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan(getattr(jobs, name)(spark, sf001)))
     moved = [k for k in keys if "pcr_number" in k]
     assert moved and not any("vital_type_code" in k or "column_name" in k for k in moved)
+
+
+def test_handoff_vitals_are_joined_and_shuffled_while_wide(spark, sf001):
+    above, unpivot, _ = plan(jobs.vitals_at_handoff(spark, sf001)).partition("Generate")
+    assert unpivot and "Exchange hashpartitioning" not in above and "SortMergeJoin" not in above

@@ -42,15 +42,26 @@ def outside(col: str, allowed: Sequence[str]) -> Column:
     return ~F.col(col).isin(*allowed)
 
 
-def unique(name: str, df: DataFrame, keys: Sequence[str]) -> Constraint:
-    """No two rows share a key without NULLs; each of the rows that do is a violation."""
+def unique(name: str, df: DataFrame, keys: Sequence[str], few: str | None = None) -> Constraint:
+    """No two rows share a key without NULLs; each of the rows that do is a violation.
+
+    ``few`` names a key column of few different whole numbers, such as a dimension key. Rows are
+    then looked at by the other columns first, with a bit for each of its values, and are grouped by
+    the whole key only if somewhere there are fewer bits than rows.
+    """
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     repeated = complete & (F.col("__n") > 1)
-    return Constraint(name, df, df.join(sizes.where(repeated).drop("__n"), list(keys), "left_semi"),
-                      counts=_weighted(sizes, repeated))
+    counts = _weighted(sizes, repeated)
+    if few:
+        bit = F.expr(f"shiftleft(1L, CAST(pmod({few}, 64) AS INT))")
+        seen = df.groupBy(*[k for k in keys if k != few]).agg(F.count(few).alias("__n"), F.bit_or(bit).alias("__bits"))
+        doubtful = seen.where(F.col("__n") > F.bit_count("__bits")).select(F.count(F.lit(1)) > 0).scalar()
+        sizes_in_doubt = df.where(doubtful).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+        counts = _weighted(sizes_in_doubt, repeated).withColumn("n_checked", df.select(F.count(F.lit(1))).scalar())
+    return Constraint(name, df, df.join(sizes.where(repeated).drop("__n"), list(keys), "left_semi"), counts=counts)
 
 
 def references(name: str, df: DataFrame, col: str, parent: DataFrame, key: str) -> Constraint:

@@ -123,8 +123,8 @@ def mart_constraints(m: dict[str, DataFrame]) -> list[checks.Constraint]:
     def rule(kind: str, table: str, col: str, broken: Column) -> None:
         out.append(checks.row_rule(f"{kind}:{table}.{col}", m[table], broken))
 
-    def unique(table: str, key: list[str]) -> None:
-        out.append(checks.unique(f"unique:{table}.{','.join(key)}", m[table], key))
+    def unique(table: str, key: list[str], few: str | None = None) -> None:
+        out.append(checks.unique(f"unique:{table}.{','.join(key)}", m[table], key, few))
 
     for table, (surrogate, natural) in DIMENSION_KEYS.items():
         for c in [surrogate, *natural]:
@@ -133,7 +133,7 @@ def mart_constraints(m: dict[str, DataFrame]) -> list[checks.Constraint]:
         unique(table, natural)
     for c in [*facts.VITAL_KEY, "last_modified"]:
         rule("not_null", "fact_vital", c, checks.missing(c))
-    unique("fact_vital", facts.VITAL_KEY)
+    unique("fact_vital", facts.VITAL_KEY, few="vital_type_key")
     unique("fact_incident", ["pcr_number"])
     for table, col, allowed in (
             ("dim_unit", "service_level", dims.SERVICE_LEVELS),

@@ -151,7 +151,7 @@ def qa_disposition_conflicts(latest: DataFrame, dim_disposition: DataFrame) -> D
 
 
 def qa_contact_contradictions(latest: DataFrame, curation: DataFrame,
-                              fact_vital: DataFrame) -> DataFrame:
+                              measurements: DataFrame) -> DataFrame:
     """'No patient contact' reports that record a contact time or vital signs."""
     labels = F.broadcast(
         curation.where((F.col("source_type") == "unit") & (F.col("slug") == "no_contact"))
@@ -159,7 +159,7 @@ def qa_contact_contradictions(latest: DataFrame, curation: DataFrame,
     scope = latest.join(labels, F.col("unit_disposition") == F.col("__label"), "left_semi")
     with_contact = (scope.where(F.col("unit_pt_contact_time").isNotNull())
                     .select("pcr_number", F.lit("contact_time_recorded").alias("rule")))
-    with_vitals = (scope.join(fact_vital.select("pcr_number").distinct(), "pcr_number", "left_semi")
+    with_vitals = (scope.join(measurements.select("pcr_number").distinct(), "pcr_number", "left_semi")
                    .select("pcr_number", F.lit("vitals_recorded").alias("rule")))
     return with_contact.unionByName(with_vitals)
 
@@ -310,6 +310,12 @@ def code_variant_report(incidents: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- summary
 
+# What the rules that ``qa_flag_summary`` counts read of a report, besides its number.
+FLAGGED_COLUMNS = (*MILESTONE_CHAIN, *[c for c in (
+    "psap_call_time", "unit_pt_contact_time", "unit_code", "primary_impression_code", "destination_code",
+    "transport_disposition", "unit_disposition") if c not in MILESTONE_CHAIN])
+
+
 def qa_flag_summary(latest: DataFrame, flags: dict[str, DataFrame]) -> DataFrame:
     """Flags per rule and month of the report's call.
 

@@ -46,3 +46,11 @@ def test_series_of_a_report_are_not_shuffled_row_by_row(spark, sf001, name):
 def test_handoff_vitals_are_joined_and_shuffled_while_wide(spark, sf001):
     above, unpivot, _ = plan(jobs.vitals_at_handoff(spark, sf001)).partition("Generate")
     assert unpivot and "Exchange hashpartitioning" not in above and "SortMergeJoin" not in above
+
+
+def test_quality_summary_shares_the_latest_versions(spark, sf001):
+    df = jobs.qa_flag_summary(spark, sf001)
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert not re.search(r"Exchange hashpartitioning\([^)]*vital_taken_time", final)

@@ -12,8 +12,9 @@ statistics, so a load and its log lines appear together.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 from typing import TypeVar
@@ -191,6 +192,18 @@ def _together(spark: SparkSession, tasks: dict[str, Callable[[], T]]) -> dict[st
         return {name: step.result() for name, step in started.items()}
 
 
+@contextmanager
+def unsorted_slices(spark: SparkSession, most: int = 24) -> Iterator[None]:
+    """Let a task write up to ``most`` slices side by side instead of sorting its rows by slice first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Load:
     """One load of a mart: its folders are new ones, so a broken load leaves nothing that readers see."""
 
@@ -377,7 +390,8 @@ def _merge(load: Load, load_id: int, incidents: DataFrame, vitals: DataFrame, pr
         batch = facts.fact_procedure(procedures, d["dim_procedure"], by_export)
         timed_fact("fact_procedure", procedures, batch, "procedure_time")
 
-    _together(spark, {"fact_incident": incident_fact, "fact_vital": vital_fact, "fact_procedure": procedure_fact})
+    with unsorted_slices(spark):
+        _together(spark, {"fact_incident": incident_fact, "fact_vital": vital_fact, "fact_procedure": procedure_fact})
     load.publish(load_id)
 
 

@@ -89,3 +89,11 @@ def test_constraints_count_violations(spark):
     assert {c.name: c.violations.count() for c in rules} == {n: bad for n, (_, bad) in got.items()}
     empty = [checks.row_rule("a", df.limit(0), checks.missing("k")), checks.unique("b", df.limit(0), ["k"])]
     assert {tuple(r) for r in checks.summarize(empty).collect()} == {("a", 0, 0), ("b", 0, 0)}
+
+
+def test_slices_are_written_unsorted_only_during_a_load(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with mart.unsorted_slices(spark, 5):
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name) == before

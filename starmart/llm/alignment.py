@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import Workspace
+from starmart.llm.token_ids import byte_values
 from starmart.llm.words import spread
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -48,14 +49,6 @@ _RESULT = """doc_id long, n_a long, n_b long, n_groups long, n_links long, n_bes
              groups string"""
 
 
-def byte_values() -> dict[str, int]:
-    """The characters by which a byte-level vocabulary writes bytes: printable ones stand for
-    themselves, the others for code points from 256 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 def split_words(text: str | None) -> list[str]:
     """The parts of a text between its cuts; all but the first had a space before them."""
     if not text:

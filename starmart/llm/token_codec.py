@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import Workspace, open_store, spread
-from starmart.llm.token_ids import encoded, id_lists, tokenizer_file, with_checksums
+from starmart.llm.token_ids import encoded, forget_words, id_lists, tokenizer_file, with_checksums
 
 HEADER = struct.Struct("<4s5I")
 MAGIC = b"TKS1"
@@ -54,12 +54,15 @@ def _frequencies(counts: np.ndarray) -> np.ndarray:
 
 def encode(doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """One segment; ``ids`` are the documents' tokens (uint32), at least one, one after the other."""
-    symbols, tokens, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    freq = _frequencies(counts)
+    counts = np.bincount(ids)  # as long as the vocabulary at most
+    symbols = np.flatnonzero(counts)
+    numbers = np.zeros(len(counts), np.uint32)
+    numbers[symbols] = np.arange(len(symbols))
+    freq = _frequencies(counts[symbols])
     low = np.cumsum(freq) - freq
     n_blocks = -(-len(ids) // BLOCK_TOKENS)
-    grid = np.zeros(n_blocks * BLOCK_TOKENS, np.int64)
-    grid[:len(ids)] = tokens
+    grid = np.zeros(n_blocks * BLOCK_TOKENS, np.uint32)
+    grid[:len(ids)] = numbers[ids]
     grid = np.ascontiguousarray(grid.reshape(n_blocks, BLOCK_TOKENS).T)
     state = np.full(n_blocks, _LOW)
     words, out = np.empty(grid.shape, np.uint32), np.empty(grid.shape, bool)
@@ -158,6 +161,7 @@ def write_token_files(docs: DataFrame, space: Workspace, path: str | None = None
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_words()  # this worker may have encoded texts before; others work beside it now
     for batch in batches:
         for row in batch.to_pylist():
             store, where = open_store(row["file"])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import string
+import unicodedata
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +19,24 @@ from starmart.llm.words import spread
 
 VOCABULARY = "word_bpe_49k.json"
 MAX_WORDS = 500_000
-GROUP_WORDS = 16
 ENCODED_AT_ONCE = 16_384
 _PUNCTUATION = string.punctuation
 _encoders: dict[str, WordEncoder] = {}
 
 
+def byte_values() -> dict[str, int]:
+    """The characters by which a byte-level vocabulary writes bytes: printable ones stand for
+    themselves, the others for code points from 256 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
+def _normal(piece: str) -> str:
+    """The tokenizer's normal form: composed, and each character in lower case for itself."""
+    return piece.lower() if piece.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", piece)))
+
+
 def tokenizer_file(name: str = VOCABULARY) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
@@ -41,64 +55,66 @@ class WordEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.merges = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_values().items()}
         self._reset()
 
     def _reset(self) -> None:
         self.clear()
         self.pending: list[str] = []
-        self.ids, self.starts, self.used = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64), 0
+        self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
+        self.starts, self.sizes = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int32)
 
     def __missing__(self, piece: str) -> int:
         slot = self[piece] = len(self)
         self.pending.append(piece)
         return slot
 
-    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of distinct pieces; plain words go in groups, which the library handles faster."""
-        plain = [p for p in pieces if p.isascii() and p.isalpha()]
-        groups = [" ".join(plain[i:i + GROUP_WORDS]) for i in range(0, len(plain), GROUP_WORDS)]
-        ids = np.array([i for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False) for i in e.ids],
-                       np.uint32)
-        cuts, found = np.flatnonzero(self.ends_word[ids]) + 1, {}
-        if len(cuts) == len(plain):  # one word end each, so the cuts are the words'
-            raw, ends = ids.tobytes(), (4 * cuts).tolist()
-            found = {p: raw[a:b] for p, a, b in zip(plain, [0, *ends], ends)}
-            pieces = [p for p in pieces if p not in found]
-        others = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return found | {p: np.array(e.ids, np.uint32).tobytes() for p, e in zip(pieces, others)}
+    def _keep(self, slots: Sequence[int], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Store the ids of some slots, which lie one after the other."""
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.starts[slots] = self.used + np.cumsum(sizes) - sizes
+        self.sizes[slots] = sizes
+        self.used += len(ids)
 
     def _fill(self) -> None:
-        """Encode the new pieces; an ASCII letter or digit ends a token, so punctuation after it stands alone."""
-        parts: list[tuple[int, int] | None] = []
-        first = len(self) - len(self.pending)
-        for piece in self.pending:  # grows on the way: both parts of a piece become pieces themselves
+        """Encode the new pieces.
+
+        One of letters only is a single word, which the library's merges take as it is. A letter or
+        digit ends a token, so ASCII punctuation after it stands alone. All others go through the
+        whole tokenizer.
+        """
+        first, merge = len(self) - len(self.pending), self.merges.tokenize
+        slots, others, pairs, ids, ends = [], [], array("q"), array("I"), [0]
+        for slot, piece in enumerate(self.pending, first):  # grows on the way: both parts of a pair become pieces
+            word = _normal(piece)
+            if word.isalpha():
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(self.letters)
+                ids.extend([token.id for token in merge(word)])
+                ends.append(len(ids))
+                slots.append(slot)
+                continue
             body = piece.rstrip(_PUNCTUATION)
-            if len(body) == len(piece) or not (body[-1:].isascii() and body[-1:].isalnum()) or "<|" in piece:
-                parts.append(None)
+            if len(body) == len(piece) or not _normal(body[-1:])[-1:].isalnum() or "<|" in piece:
+                others.append(slot)
             else:
-                parts.append((self[body], self[piece[len(body):]]))
-        whole, found = [p for p, slots in zip(self.pending, parts) if slots is None], {}
-        for at in range(0, len(whole), ENCODED_AT_ONCE):  # the library's results take far more memory than the ids
-            found.update(self._encode(whole[at:at + ENCODED_AT_ONCE]))
-
-        def known(slot: int) -> bytes:
-            if slot >= first:
-                return found[self.pending[slot - first]]
-            return self.ids[self.starts[slot]:self.starts[slot + 1]].tobytes()
-
-        new = [known(slots[0]) + known(slots[1]) if slots else found[p] for p, slots in zip(self.pending, parts)]
-        sizes = np.array([len(x) // 4 for x in new], np.int64)
-        end = self.used + int(sizes.sum())
-        while end > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self) + 1 > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.ids[self.used:end] = np.frombuffer(b"".join(new), np.uint32)
-        self.starts[first + 1:len(self) + 1] = self.used + np.cumsum(sizes)
-        self.used, self.pending = end, []
+                pairs.extend((slot, self[body], self[piece[len(body):]]))
+        for at in range(0, len(others), ENCODED_AT_ONCE):  # the library's results take far more memory than the ids
+            lot = [self.pending[slot - first] for slot in others[at:at + ENCODED_AT_ONCE]]
+            for e in self.tokenizer.encode_batch_fast(lot, add_special_tokens=False):
+                ids.extend(e.ids)
+                ends.append(len(ids))
+        while len(self) > len(self.starts):
+            self.starts, self.sizes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes))
+        self._keep(slots + others, np.frombuffer(ids, np.uint32), np.diff(ends))
+        if pairs:
+            whole, parts = np.split(np.frombuffer(pairs, np.int64).reshape(-1, 3), [1], axis=1)
+            sizes = self.sizes[parts]
+            self._keep(whole[:, 0], self.ids[spread(self.starts[parts].ravel(), sizes.ravel())], sizes.sum(axis=1))
+        self.pending = []
 
     def encode(self, texts: list[str | None], last: int | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, each ended by the id ``last`` if given, and their bounds."""
@@ -115,7 +131,7 @@ class WordEncoder(dict):
         if self.pending:
             self._fill()
         flat = np.concatenate(slots) if slots else np.zeros(0, np.int64)
-        sizes = self.starts[flat + 1] - self.starts[flat]
+        sizes = self.sizes[flat]
         ids = self.ids[spread(self.starts[flat], sizes)]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
         if last is not None:
@@ -158,6 +174,7 @@ def id_lists(ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_words()
     for batch in batches:
         at = batch.schema.get_field_index("ids")
         lists = batch.column(at)

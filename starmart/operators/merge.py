@@ -175,11 +175,13 @@ def changed_rows(stored: DataFrame | None, reduced: DataFrame, keys: Sequence[st
 
     Only these come out: keys and ``row_cols`` as they are after the merge, ``_action`` ('inserted'
     or 'updated') and ``old``, the stored row (a struct; NULL for new keys, absent without ``stored``).
+    A batch without ``first`` is a single one, of which ``best`` is inserted too.
     The stored table is on the outer side of no join, so a small batch is broadcast to it; the
     changed rows are checkpointed, so later steps start from them alone.
     """
     keys = list(keys)
-    first_null = F.col(f"first.{version}").isNull()
+    first = "first" if "first" in reduced.columns else "best"
+    first_null = F.col(f"{first}.{version}").isNull()
     inserted = F.lit(True)
     rows = reduced
     if stored is not None:
@@ -192,8 +194,8 @@ def changed_rows(stored: DataFrame | None, reduced: DataFrame, keys: Sequence[st
     for c in row_cols:
         if c in keys:
             continue
-        new = F.col(f"first.{c}") if c in insert_only else F.when(
-            first_null, F.col(f"first.{c}")).otherwise(F.col(f"best.{c}"))
+        new = F.col(f"{first}.{c}") if c in insert_only else F.when(
+            first_null, F.col(f"{first}.{c}")).otherwise(F.col(f"best.{c}"))
         if stored is not None:
             new = F.when(inserted, new).otherwise(F.col(f"old.{c}" if c in insert_only else f"best.{c}"))
         out.append(new.alias(c))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.gcs import gcs_score
 from starmart.functions.text import blank_to_null, boolean_text, boolean_token, normalize_code
-from starmart.operators.dedup import top_one_per_key
+from starmart.operators.dedup import gather, top_one_per_key
 from starmart.operators.merge import (batch_actions, batch_ordinal, fold_into_empty, merge_reduced,
                                       reduce_batches)
 from starmart.operators.reshape import unpivot_structs
@@ -31,6 +31,8 @@ from starmart.sources.schemas import (FACT_INCIDENT_COLUMNS, FACT_PROCEDURE_COLU
 # Staged columns copied into the incident fact (shift and the crew list are dropped).
 INCIDENT_COPIED = [c for c in INCIDENT_STAGE_COLUMNS if c not in ("shift", "crew_member_id_list")]
 INCIDENT_KEYS = ["unit_key", "destination_key", "transport_disp_key", "unit_disp_key"]
+# What choosing among a report's versions reads.
+VERSION_COLUMNS = [*INCIDENT_COPIED, "exported_at", "export_file"]
 # Inserted with the report and never updated afterwards.
 INCIDENT_INSERT_ONLY = ["incident_number"]
 
@@ -124,7 +126,7 @@ def incident_candidates(incidents: DataFrame, by_export: bool = False,
                         tiebreak: Sequence[Column] = ()) -> DataFrame:
     """What a merge needs of each report in a batch: its ``first`` and ``best`` version (see ``reduce_batches``).
 
-    The batch counts as one export, of whose tied versions the one exported first counts. With
+    The batch counts as one export with just a ``best`` version; of tied ones the one exported first counts. With
     ``by_export`` it is several exports, merged in order of ``exported_at``; of tied versions in one
     of them, that with the greatest ``tiebreak`` counts.
     """
@@ -132,8 +134,8 @@ def incident_candidates(incidents: DataFrame, by_export: bool = False,
     if by_export:
         return reduce_batches(rows, ["pcr_number"], "last_modified", "exported_at", INCIDENT_COPIED,
                               [*tiebreak, row_digest(INCIDENT_COPIED)])
-    latest = latest_versions_first_exported(rows, [c for c in INCIDENT_COPIED if c not in ("pcr_number", "last_modified")])
-    return latest.select("pcr_number", F.struct(*INCIDENT_COPIED).alias("best")).withColumn("first", F.col("best"))
+    latest = latest_versions_first_exported(gather(rows.select(*VERSION_COLUMNS), "pcr_number"), [c for c in INCIDENT_COPIED if c not in ("pcr_number", "last_modified")])
+    return latest.select("pcr_number", F.struct(*INCIDENT_COPIED).alias("best"))
 
 
 # --------------------------------------------------------------------------- vitals
@@ -308,7 +310,7 @@ def vital_fact_rows(vitals: DataFrame, dim_vital_type: DataFrame, batch: str | N
     """
     together = together or {}
     keys = list(dict.fromkeys([*together, "pcr_number", "vital_taken_time"]))
-    rows = _timed_vitals(vitals).withColumns(together).repartition(*(together or keys))
+    rows = gather(_timed_vitals(vitals).withColumns(together), *(together or keys))
     return measurement_rows(chosen_measurements(rows, keys, _version_order(vitals, batch)), dim_vital_type, list(together))
 
 
@@ -361,7 +363,7 @@ def fact_procedure(procedures: DataFrame, dim_procedure: DataFrame, by_export: b
             .withColumn("last_modified", F.coalesce("last_modified", "procedure_time")))
     keyed = base.join(dim_procedure.select(F.col("procedure_code").alias("__code"),
                                            "procedure_key"), "__code", "inner")
-    chosen = top_one_per_key(keyed, PROCEDURE_KEY,
+    chosen = top_one_per_key(gather(keyed, "pcr_number"), PROCEDURE_KEY,
                              [F.col("last_modified").desc(), *([F.col("exported_at").asc()] if by_export else []),
                               *version_tiebreak(PROCEDURES_STAGE_COLUMNS)])
     return (chosen.withColumn("successful", boolean_token("successful"))

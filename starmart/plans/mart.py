@@ -374,7 +374,7 @@ def _merge(load: Load, load_id: int, incidents: DataFrame, vitals: DataFrame, pr
 
     def timed_fact(name: str, staged: DataFrame, batch: DataFrame, time: str, gathered: bool = False) -> None:
         row = F.struct(*ddl_columns(LAYOUTS[name]))
-        reduced = batch.select(*FACT_KEYS[name], row.alias("best")).withColumn("first", F.col("best"))
+        reduced = batch.select(*FACT_KEYS[name], row.alias("best"))
         old = slices_of_times(spark, stored.get(name), LAYOUTS[name], staged, time)
         load.write(name, changed_rows(old, reduced, FACT_KEYS[name], "last_modified", ddl_columns(LAYOUTS[name])),
                    FACT_KEYS[name], time, gathered)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from starmart import jobs
+from starmart.plans import facts
+from starmart.sources.tables import Tables
 
 
 def plan(df):
@@ -54,3 +56,11 @@ def test_quality_summary_shares_the_latest_versions(spark, sf001):
     final = plan(df).split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final
     assert not re.search(r"Exchange hashpartitioning\([^)]*vital_taken_time", final)
+
+
+def test_versions_are_gathered_in_small_parts_and_sorted_once(spark, sf001):
+    above, gathered, below = plan(facts.incident_candidates(Tables(spark, sf001).pcr_incidents)).partition(
+        "REPARTITION_BY_NUM")
+    assert gathered and "Sort" in above and "Sort" not in below
+    for load in (jobs.load_fact_vital, jobs.load_fact_procedure):
+        assert "REPARTITION_BY_NUM" in plan(load(spark, sf001))
